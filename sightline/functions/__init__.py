@@ -16,6 +16,7 @@ from sightline.functions.text import (
     delete_chars,
     digits_only,
     first_word,
+    parse_decimal,
     squash_space,
     strip_escapes,
     strip_noise,
@@ -39,6 +40,7 @@ __all__ = [
     "key_id",
     "key_type",
     "nth",
+    "parse_decimal",
     "ref_id",
     "ref_target_key",
     "remainder_ratio",

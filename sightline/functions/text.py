@@ -43,11 +43,17 @@ def digits_only(c: Column) -> Column:
 
 def first_word(c: Column) -> Column:
     """First run of non-white-space characters after trimming; NULL for NULL or blank text."""
-    w = F.regexp_extract(c, r"^\s*(\S+)", 1)
+    w = F.regexp_extract(c, r"(?U)^\s*(\S+)", 1)
     return F.when(w != "", w)
 
 
 def squash_space(c: Column) -> Column:
     """Lower case, every run of white space (ideographic space included) one space, trimmed."""
-    spaced = F.regexp_replace(F.lower(c), r"[\s　 ]+", " ")
+    spaced = F.regexp_replace(F.lower(c), r"(?U)\s+", " ")
     return F.regexp_replace(spaced, r"^ | $", "")
+
+
+def parse_decimal(c: Column) -> Column:
+    """Text read as a decimal number after trimming outer white space; NULL when it does not parse."""
+    t = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), t.try_cast("double"))

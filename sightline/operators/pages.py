@@ -53,7 +53,7 @@ def page_entries(parsed: Column) -> Column:
         lambda k, i: F.struct(
             i.alias("key_pos"),
             k.alias("entity_key"),
-            F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"].alias("payload"),
+            F.try_element_at(F.filter(entries, lambda e: e["key"] == k), F.lit(-1))["value"].alias("payload"),
         ),
     )
 

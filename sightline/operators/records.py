@@ -36,15 +36,17 @@ def route_exact(entities: DataFrame, key: str) -> DataFrame:
     return entities.filter(F.col("entity_key") == key)
 
 
-def hospital_records(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def hospital_records(pages: DataFrame, keep: list[str] | None = None, with_key_pos: bool = False) -> DataFrame:
     """One typed record per page row and ``HospitalBase:`` key.
 
-    Output: ``keep`` (default dump_file, page_pos), ``entity_key``, then the 26 record columns.
+    Output: ``keep`` (default dump_file, page_pos), ``key_pos`` if asked, ``entity_key``,
+    then the 26 record columns.
     """
     keep = PAGE_ID if keep is None else keep
     ents = route_hospitals(unpivot_entities(pages, keep))
     parsed = hospital_payload(F.col("payload"))
-    return ents.select(*keep, "entity_key", *hospital_columns(parsed))
+    pos = ["key_pos"] if with_key_pos else []
+    return ents.select(*keep, *pos, "entity_key", *hospital_columns(parsed))
 
 
 def root_member(payload: Column, member: str = S.ROOT_MEMBER) -> tuple[Column, Column]:
