@@ -231,3 +231,19 @@ def listings_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     e = _elements(spark, data_dir).filter(F.col("id").isNotNull())
     pairs = e.select("id", first_word(F.col("road_address")).alias("city")).distinct()
     return pairs.groupBy("city").agg(F.count(F.lit(1)).alias("n_ids"))
+
+
+HEAVY_SHARE = 0.01
+
+
+def approx_top_keywords(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
+    """Keywords that make up at least ``share`` of all keyword occurrences, with their counts.
+
+    Counts are aggregated partially on the map side, so a task holds one counter per
+    distinct keyword it has seen and spills beyond memory; the total is a scalar
+    subquery over the same counts. The counts are exact, which is within any error bound.
+    """
+    occ = _elements(spark, data_dir).select(F.explode("keywords").alias("keyword")).filter(F.col("keyword").isNotNull())
+    counts = occ.groupBy("keyword").agg(F.count(F.lit(1)).alias("est_count"))
+    total = counts.select(F.sum("est_count")).scalar()
+    return counts.filter(F.col("est_count") >= F.lit(share) * total)

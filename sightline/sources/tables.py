@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that must write intermediate tables or streaming checkpoints put them there, so
-    that any executor can reach them. Raises when the session names none.
+    Jobs that write intermediate tables, streaming checkpoints or ``checkpoint()`` data put
+    them there, so that any executor can reach them. Only a local-mode session without the
+    setting gets a fresh folder of its own; on a cluster a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        current = sc.getCheckpointDir()
+        root = current.rsplit("/", 1)[0] if current else None
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for working tables")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for working tables")
+        root = tempfile.mkdtemp(prefix="sightline-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
