@@ -188,14 +188,16 @@ def approx_distinct_listings_per_dump(spark: SparkSession, data_dir: str, rsd: f
     return per_dump.filter("_any_valid").select("dump_file", F.col("est_ids").cast("bigint"), "n_rows")
 
 
-_TYPE_OF_SCHEMA = (
-    F.when(F.col("_t").startswith("OBJECT"), "object")
-    .when(F.col("_t").startswith("ARRAY"), "array")
-    .when(F.col("_t") == "STRING", "string")
-    .when(F.col("_t") == "BOOLEAN", "boolean")
-    .when(F.col("_t") == "VOID", "null")
-    .otherwise("number")
-)
+def json_type(schema: Column) -> Column:
+    """JSON type name from a variant's schema text."""
+    return (
+        F.when(schema.startswith("OBJECT"), "object")
+        .when(schema.startswith("ARRAY"), "array")
+        .when(schema == "STRING", "string")
+        .when(schema == "BOOLEAN", "boolean")
+        .when(schema == "VOID", "null")
+        .otherwise("number")
+    )
 
 
 def leaf_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +211,7 @@ def leaf_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     v = v.filter(F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT"))
     members = v.select(F.explode(F.from_json(F.to_json("v"), "map<string,variant>")).alias("field", "value"))
     typed = members.select("field", F.schema_of_variant("value").alias("_t"))
-    return typed.groupBy("field", _TYPE_OF_SCHEMA.alias("json_type")).agg(F.count(F.lit(1)).alias("n"))
+    return typed.groupBy("field", json_type(F.col("_t")).alias("json_type")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def review_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
