@@ -247,3 +247,140 @@ def approx_top_keywords(spark: SparkSession, data_dir: str, share: float = HEAVY
     counts = occ.groupBy("keyword").agg(F.count(F.lit(1)).alias("est_count"))
     total = counts.select(F.sum("est_count")).scalar()
     return counts.filter(F.col("est_count") >= F.lit(share) * total)
+
+
+# Reference SQL (DuckDB dialect) for the reports, used by the tests as an oracle.
+_ELEMENTS = "(SELECT chunk_id, unnest(hospital) AS h FROM listing_chunks)"
+_ENTRIES = "list_filter(list_prepend(h.homepages.\"repr\", coalesce(h.homepages.etc, [])), lambda x: x IS NOT NULL)"
+
+CHUNK_INVENTORY_SQL = """
+SELECT chunk_id, chunk_file, arrived_at,
+       CAST(coalesce(len(hospital), 0) AS INTEGER) AS n_hospital,
+       CAST(coalesce(len(root), 0) AS INTEGER) AS n_root,
+       CAST(coalesce(len(list_filter(hospital, lambda x: x.id IS NULL)), 0) AS INTEGER) AS n_null_id,
+       CAST(coalesce(len(list_distinct(list_filter(list_transform(hospital, lambda x: x.id), lambda i: i IS NOT NULL))), 0) AS INTEGER) AS n_distinct_ids
+FROM listing_chunks
+"""
+
+FLATTEN_ROOT_COUNTERS_SQL = """
+SELECT chunk_id, regexp_extract(r.hospital.base.__ref, 'HospitalBase:([A-Za-z0-9_]+)', 1) AS root_id,
+       r.hospital.fsasReviews.total AS fsas_reviews_count, r.hospital.kinQna.answerCount AS kin_qna_count
+FROM (SELECT chunk_id, unnest(root) AS r FROM listing_chunks)
+"""
+
+ROOT_LISTING_KEY_AUDIT_SQL = f"""
+WITH hk AS (SELECT chunk_id, h.id AS key FROM {_ELEMENTS} WHERE h.id IS NOT NULL),
+rk AS (SELECT chunk_id, root_id AS key FROM ({FLATTEN_ROOT_COUNTERS_SQL}) WHERE root_id IS NOT NULL AND root_id <> ''),
+c AS (
+    SELECT chunk_id, key, sum(nh) AS nh, sum(nr) AS nr FROM (
+        SELECT chunk_id, key, 1 AS nh, 0 AS nr FROM hk UNION ALL SELECT chunk_id, key, 0, 1 FROM rk
+    ) GROUP BY chunk_id, key
+)
+SELECT chunk_id, CASE WHEN nr = 0 THEN 'hospital' ELSE 'root' END AS side, key, CAST(greatest(nh, nr) AS BIGINT) AS n
+FROM c WHERE nh = 0 OR nr = 0
+"""
+
+_FIELDS = [
+    "id", "name", "category", "category_code", "category_code_list", "category_count", "description",
+    "road_address", "road", "rcode", "virtual_phone", "phone", "payment_info", "conveniences", "review_setting",
+    "keywords", "booking_business_id", "booking_display_name", "visitor_reviews_score", "visitor_reviews_total",
+    "visitor_reviews_text_review_total", "images", "homepages", "booking_url", "talktalk_url", "coordinate",
+]
+FIELD_COVERAGE_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS field, count(*) AS n_records, count(h.{f}) AS n_filled, "
+    f"CAST(count(h.{f}) AS DOUBLE) / count(*) AS filled_share FROM {_ELEMENTS}"
+    for f in _FIELDS
+)
+
+CHUNK_REDELIVERY_AUDIT_SQL = """
+SELECT chunk_file, count(*) AS n_copies, count(DISTINCT arrived_at) AS n_distinct_arrivals,
+       min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival,
+       count(DISTINCT (chunk_id, root, hospital)) = 1 AS same_content
+FROM listing_chunks GROUP BY chunk_file HAVING count(*) >= 2
+"""
+
+BLOG_EXPOSED_LISTINGS_SQL = f"""
+SELECT h.id AS id,
+       bool_or(coalesce(list_contains(list_transform({_ENTRIES}, lambda x: x.type), '블로그'), false)) AS is_blog_exposed,
+       CAST(max(len({_ENTRIES})) AS INTEGER) AS n_homepages
+FROM {_ELEMENTS} WHERE h.id IS NOT NULL GROUP BY h.id
+"""
+
+PAYMENT_METHOD_COUNTS_SQL = f"""
+SELECT m AS method, count(DISTINCT id) AS n_ids
+FROM (SELECT h.id AS id, unnest(h.payment_info) AS m FROM {_ELEMENTS})
+WHERE id IS NOT NULL AND m IS NOT NULL GROUP BY m
+"""
+
+CONVENIENCE_COUNTS_SQL = f"""
+SELECT m AS convenience, count(DISTINCT id) AS n_ids
+FROM (SELECT h.id AS id, unnest(h.conveniences) AS m FROM {_ELEMENTS})
+WHERE id IS NOT NULL AND m IS NOT NULL GROUP BY m
+"""
+
+_HOMEPAGE_ROWS = f"(SELECT h.id AS id, unnest({_ENTRIES}) AS x FROM {_ELEMENTS} WHERE h.id IS NOT NULL)"
+
+HOMEPAGE_TYPE_COUNTS_SQL = f"""
+SELECT x.type AS type, count(DISTINCT id) AS n_ids, count(DISTINCT id) FILTER (WHERE x.isDeadUrl) AS n_dead_ids
+FROM {_HOMEPAGE_ROWS} GROUP BY x.type
+"""
+
+DEAD_HOMEPAGE_URLS_SQL = f"""
+SELECT x.url AS url, count(DISTINCT id) AS n_ids, count(DISTINCT id) FILTER (WHERE x.isDeadUrl) AS n_dead_ids
+FROM {_HOMEPAGE_ROWS} WHERE x.url IS NOT NULL GROUP BY x.url
+HAVING count(DISTINCT id) FILTER (WHERE x.isDeadUrl) > 0
+"""
+
+_ID_KEYWORDS = f"""(SELECT DISTINCT id, k AS keyword FROM (SELECT h.id AS id, unnest(h.keywords) AS k FROM {_ELEMENTS})
+                  WHERE id IS NOT NULL AND k IS NOT NULL)"""
+
+TOP_KEYWORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_ids DESC, keyword) AS INTEGER) AS rank, keyword, n_ids
+FROM (SELECT keyword, count(*) AS n_ids FROM {_ID_KEYWORDS} GROUP BY keyword)
+ORDER BY n_ids DESC, keyword LIMIT 20
+"""
+
+TOP_KEYWORDS_PER_CATEGORY_SQL = f"""
+WITH cats AS (SELECT DISTINCT h.id AS id, h.category AS category FROM {_ELEMENTS} WHERE h.id IS NOT NULL AND h.category IS NOT NULL),
+counts AS (SELECT c.category, k.keyword, count(*) AS n_ids FROM cats c JOIN {_ID_KEYWORDS} k ON c.id = k.id GROUP BY 1, 2),
+ranked AS (SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY n_ids DESC, keyword) AS INTEGER) AS rank, keyword, n_ids FROM counts)
+SELECT * FROM ranked WHERE rank <= 3
+"""
+
+SHARED_CONTACT_NUMBERS_SQL = f"""
+WITH nums AS (
+    SELECT DISTINCT id, d AS digits FROM (
+        SELECT h.id AS id, regexp_replace(h.phone, '[^0-9]', '', 'g') AS d FROM {_ELEMENTS}
+        UNION ALL SELECT h.id, regexp_replace(h.virtual_phone, '[^0-9]', '', 'g') FROM {_ELEMENTS}
+    ) WHERE id IS NOT NULL AND d IS NOT NULL AND d <> ''
+)
+SELECT digits, count(*) AS n_ids, list_sort(list(id)) AS ids FROM nums GROUP BY digits HAVING count(*) >= 2
+"""
+
+_ID_CODES = f"""(SELECT DISTINCT id, c AS code FROM (SELECT h.id AS id, unnest(h.category_code_list) AS c FROM {_ELEMENTS})
+               WHERE id IS NOT NULL AND c IS NOT NULL)"""
+
+CATEGORY_CODE_PAIRS_SQL = f"""
+SELECT a.code AS code_a, b.code AS code_b, count(*) AS n_ids
+FROM {_ID_CODES} a JOIN {_ID_CODES} b ON a.id = b.id AND a.code < b.code GROUP BY 1, 2
+"""
+
+KEYWORD_PAIRS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_ids DESC, keyword_a, keyword_b) AS INTEGER) AS rank, keyword_a, keyword_b, n_ids
+FROM (SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, count(*) AS n_ids
+      FROM {_ID_KEYWORDS} a JOIN {_ID_KEYWORDS} b ON a.id = b.id AND a.keyword < b.keyword GROUP BY 1, 2)
+ORDER BY n_ids DESC, keyword_a, keyword_b LIMIT 20
+"""
+
+LISTINGS_PER_CITY_SQL = f"""
+SELECT city, count(*) AS n_ids FROM (
+    SELECT DISTINCT h.id AS id, nullif(regexp_extract(h.road_address, '^[\\s\\p{{Z}}]*([^\\s\\p{{Z}}]+)', 1), '') AS city
+    FROM {_ELEMENTS} WHERE h.id IS NOT NULL
+) GROUP BY city
+"""
+
+APPROX_TOP_KEYWORDS_SQL = f"""
+WITH occ AS (SELECT k AS keyword FROM (SELECT unnest(h.keywords) AS k FROM {_ELEMENTS}) WHERE k IS NOT NULL),
+counts AS (SELECT keyword, count(*) AS est_count FROM occ GROUP BY keyword)
+SELECT keyword, est_count FROM counts WHERE est_count >= 0.01 * (SELECT count(*) FROM occ)
+"""

@@ -77,3 +77,23 @@ def export_id_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     names = F.array_compact(F.array(*[F.when(differs(n), F.lit(n)) for n in S.LISTING_NAMES]))
     return per.select("id", F.col("n_versions").cast("bigint"), names.alias("differing_columns"))
+
+
+# Reference SQL (DuckDB dialect), used by the tests as an oracle.
+_TEXT_COLUMNS = ", ".join(S.LISTING_NAMES)
+MERGE_LISTING_EXPORTS_SQL = f"SELECT DISTINCT {_TEXT_COLUMNS} FROM listing_exports"
+
+
+def _typed_sql(name: str) -> str:
+    if name in _INT64:
+        return f"CASE WHEN regexp_full_match({name}, '[+-]?[0-9]+') THEN TRY_CAST({name} AS BIGINT) END AS {name}"
+    if name in _INT32:
+        return f"CASE WHEN regexp_full_match({name}, '[+-]?[0-9]+') THEN TRY_CAST({name} AS INTEGER) END AS {name}"
+    if name in _DOUBLE:
+        return f"TRY_CAST({name} AS DOUBLE) AS {name}"
+    if name in _BOOL:
+        return f"CASE {name} WHEN 'true' THEN TRUE WHEN 'false' THEN FALSE END AS {name}"
+    return name
+
+
+CONVERT_EXPORTS_PARQUET_SQL = "SELECT export_file, " + ", ".join(_typed_sql(n) for n in S.LISTING_NAMES) + " FROM listing_exports"

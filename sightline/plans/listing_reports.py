@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.plans.listing import merged_listings
+from sightline.plans.listing import MERGED_LISTINGS_SQL, merged_listings
 
 
 def _share(num: str, den: str):
@@ -120,3 +120,58 @@ def approx_description_length_quantiles(spark: SparkSession, data_dir: str, accu
         F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in QUANTILES]).alias("q"), F.col("v").alias("value"))).alias("z"), "n"
     )
     return rows.select(F.col("z.q").cast("double").alias("q"), F.col("z.value").cast("int").alias("value"), "n")
+
+
+# Reference SQL (DuckDB dialect) for the reports, over the merged listing table.
+_M = f"({MERGED_LISTINGS_SQL}) m"
+
+CATEGORY_REVIEW_SUMMARY_SQL = f"""
+SELECT category, count(*) AS n_rows, count(DISTINCT id) AS n_ids, avg(visitor_reviews_score) AS avg_score,
+       CAST(coalesce(sum(visitor_reviews_total), 0) AS BIGINT) AS sum_reviews,
+       CAST(coalesce(sum(visitor_reviews_text_review_total), 0) AS BIGINT) AS sum_text_reviews
+FROM {_M} GROUP BY category
+"""
+
+ZERO_PAY_SHARE_BY_CATEGORY_SQL = f"""
+SELECT category, count(*) AS n_rows, count(is_zero_pay) AS n_known, count(*) FILTER (WHERE is_zero_pay) AS n_zero_pay,
+       CAST(count(*) FILTER (WHERE is_zero_pay) AS DOUBLE) / nullif(count(is_zero_pay), 0) AS share
+FROM {_M} GROUP BY category
+"""
+
+MOBILE_PHONE_SHARE_BY_CATEGORY_SQL = f"""
+SELECT category, count(*) AS n_rows, count(is_smart_phone) AS n_known, count(*) FILTER (WHERE is_smart_phone) AS n_mobile,
+       CAST(count(*) FILTER (WHERE is_smart_phone) AS DOUBLE) / nullif(count(is_smart_phone), 0) AS share
+FROM {_M} GROUP BY category
+"""
+
+BOOKING_AND_CHAT_SHARE_BY_CATEGORY_SQL = f"""
+SELECT category, count(*) AS n_rows, count(booking_business_id) AS n_booking, count(talktalk_url) AS n_chat,
+       CAST(count(booking_business_id) AS DOUBLE) / count(*) AS booking_share,
+       CAST(count(talktalk_url) AS DOUBLE) / count(*) AS chat_share
+FROM {_M} GROUP BY category
+"""
+
+PHOTO_REVIEW_RATIO_BY_CATEGORY_SQL = f"""
+SELECT category, count(*) AS n_rows, count(photo_review_ratio) AS n_ratio, avg(photo_review_ratio) AS avg_ratio,
+       count(*) FILTER (WHERE photo_review_ratio < 0) AS n_negative
+FROM {_M} GROUP BY category
+"""
+
+DESCRIPTION_LENGTH_BY_CATEGORY_SQL = f"""
+SELECT category, count(*) AS n_rows, count(*) FILTER (WHERE description_length > 0) AS n_described,
+       count(*) FILTER (WHERE description_length = 0) AS n_empty, avg(description_length) AS avg_length,
+       CAST(max(description_length) AS INTEGER) AS max_length
+FROM {_M} GROUP BY category
+"""
+
+IMAGES_COUNT_HISTOGRAM_SQL = f"""
+SELECT images_count, count(*) AS n_rows, count(DISTINCT id) AS n_ids FROM {_M} GROUP BY images_count
+"""
+
+ROOT_COUNTER_ROLLUP_SQL = f"""
+SELECT category, count(*) AS n_rows,
+       count(*) FILTER (WHERE fsas_reviews_count IS NOT NULL OR kin_qna_count IS NOT NULL) AS n_with_root,
+       CAST(coalesce(sum(fsas_reviews_count), 0) AS BIGINT) AS sum_fsas,
+       CAST(coalesce(sum(kin_qna_count), 0) AS BIGINT) AS sum_kin
+FROM {_M} GROUP BY category
+"""
