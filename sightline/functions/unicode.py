@@ -11,11 +11,12 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from sightline.functions.text import squash_space
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC form of each text; NULL stays NULL."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
