@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightline.sources.tables import stage
+
 
 def _partitions(df: DataFrame, n: int | None) -> int:
     if n:
@@ -27,7 +29,8 @@ def ordinal_starts(keys: DataFrame, order: list[str], weight: str, n_partitions:
     n = _partitions(keys, n_partitions)
     ranged = keys.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     running = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_local_end", F.sum(weight).over(running))
+    # Staged, so that the totals and the join below see one and the same partitioning.
+    local = stage(ranged.withColumn("_local_end", F.sum(weight).over(running)))
     totals = local.groupBy("_part").agg(F.max("_local_end").alias("_total"))
     # One row per partition: a global window here sorts at most n rows.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

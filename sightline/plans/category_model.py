@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators.envelopes import hospital_elements
-from sightline.sources import read_table
+from sightline.sources import read_spread
 
 TOKEN_GAPS = r"(?U)[^\p{L}\p{N}]+"
 NUM_FEATURES = 1 << 16
@@ -62,7 +62,7 @@ def predict_categories(model: PipelineModel, listings: DataFrame) -> DataFrame:
 
 def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category predictions for every listing id that has no category in any of its records."""
-    texts = listing_texts(read_table(spark, data_dir, "listing_chunks"))
+    texts = listing_texts(read_spread(spark, data_dir, "listing_chunks"))
     labelled = texts.filter(F.col("category").isNotNull())
     model = fit_category_model(labelled)
     return predict_categories(model, texts.filter(F.col("category").isNull()))

@@ -15,11 +15,11 @@ from sightline import schemas as S
 from sightline.functions import digits_only, first_word
 from sightline.operators.envelopes import hospital_elements, homepage_entries, id_values, root_elements
 from sightline.operators.ranking import top_k, top_k_per_group
-from sightline.sources import read_table
+from sightline.sources import read_spread
 
 
 def _chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "listing_chunks")
+    return read_spread(spark, data_dir, "listing_chunks")
 
 
 def _elements(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:

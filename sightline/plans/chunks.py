@@ -17,13 +17,13 @@ from sightline.operators.listing import join_root_counters
 from sightline.operators.ordinal import chunk_of, ordinal_starts
 from sightline.operators.pages import page_entries, with_parsed
 from sightline.operators.records import hospital_columns, hospital_payload, root_member
-from sightline.sources import read_table, write_json_partitioned
+from sightline.sources import read_spread, stage, write_json_partitioned
 
 PAGE_KEY = ["dump_file", "page_pos"]
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "place_pages")
+    return read_spread(spark, data_dir, "place_pages")
 
 
 def page_copy_counts(pages: DataFrame) -> DataFrame:
@@ -84,8 +84,12 @@ def chunked_records(pages: DataFrame, size: int = S.CHUNK_SIZE) -> DataFrame:
         F.when(F.col("_valid"), _page_hospitals(m)).alias("hosp"),
         F.when(F.col("_valid"), _page_root(m)).alias("root"),
     )
-    per_key = per_page.groupBy(*PAGE_KEY).agg(
-        F.count(F.lit(1)).alias("copies"), F.first("hosp").alias("hosp"), F.first("root").alias("root")
+    # Parsed once and staged: the listing and root sides of the join both read the staged
+    # records, which are far smaller than the pages (other entities are gone).
+    per_key = stage(
+        per_page.groupBy(*PAGE_KEY).agg(
+            F.count(F.lit(1)).alias("copies"), F.first("hosp").alias("hosp"), F.first("root").alias("root")
+        )
     )
     starts = ordinal_starts(per_key.select(*PAGE_KEY, "copies"), PAGE_KEY, "copies")
     keyed = per_key.join(starts.select(*PAGE_KEY, "start"), PAGE_KEY)

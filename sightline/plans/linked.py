@@ -9,11 +9,11 @@ from sightline.functions import digits_only
 from sightline.functions.unicode import normalize_label
 from sightline.operators.envelopes import hospital_elements
 from sightline.operators.graph import connected_components
-from sightline.sources import read_table
+from sightline.sources import read_spread
 
 
 def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = hospital_elements(read_table(spark, data_dir, "listing_chunks"))
+    e = hospital_elements(read_spread(spark, data_dir, "listing_chunks"))
     return e.filter(F.col("id").isNotNull())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline import schemas as S
 from sightline.operators.listing import listing_features_from_envelopes
-from sightline.sources import read_envelope_files, read_table, write_csv_append
+from sightline.sources import read_envelope_files, read_spread, write_csv_append
 
 
 def listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Each envelope's listings are joined with that envelope's root counters inside the row,
     so the whole job is one map-only stage over the envelopes.
     """
-    chunks = read_table(spark, data_dir, "listing_chunks").select("root", "hospital")
+    chunks = read_spread(spark, data_dir, "listing_chunks").select("root", "hospital")
     return listing_features_from_envelopes(chunks)
 
 

@@ -24,11 +24,11 @@ from sightline.operators.pages import (
     with_parsed,
 )
 from sightline.operators.records import PAGE_ID, hospital_records, root_member, root_records
-from sightline.sources import read_table
+from sightline.sources import read_spread
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "place_pages")
+    return read_spread(spark, data_dir, "place_pages")
 
 
 def page_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from sightline import schemas as S
 from sightline.operators.listing import listing_features_from_envelopes
 from sightline.plans.chunks import envelope_summary, pack_envelopes
-from sightline.sources import read_table, work_dir
+from sightline.sources import read_spread, work_dir
 from sightline.sources.tables import checkpoint_root
 from sightline.sources.files import write_replace
 
@@ -42,7 +42,7 @@ def rerun_chunks_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rerun set is bounded by the number of chunks (one id each), which the broadcast relies on.
     """
-    chunks = read_table(spark, data_dir, "listing_chunks")
+    chunks = read_spread(spark, data_dir, "listing_chunks")
     out = work_dir(spark, "chunk-features")
     write_chunk_features(chunks, out)
     rerun_chunks(chunks, redelivered_chunk_ids(chunks), out)
@@ -86,7 +86,7 @@ def read_envelope_store(spark: SparkSession, target: str) -> DataFrame:
 def refresh_envelope_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the chunk envelopes under a fresh target prefix and read the store back."""
     source = f"{data_dir.rstrip('/')}/place_pages.parquet"
-    pages = read_table(spark, data_dir, "place_pages")
+    pages = read_spread(spark, data_dir, "place_pages")
     target = work_dir(spark, "envelope-store")
     publish_envelopes(spark, pages, [source], target)
     return envelope_summary(read_envelope_store(spark, target))

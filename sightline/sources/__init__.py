@@ -10,13 +10,16 @@ from sightline.sources.files import (
     write_parquet,
     write_replace,
 )
-from sightline.sources.tables import read_table, work_dir
+from sightline.sources.tables import read_spread, read_table, spread, stage, work_dir
 
 __all__ = [
     "read_csv_parts",
     "read_envelope_files",
     "read_page_lines",
+    "read_spread",
     "read_table",
+    "spread",
+    "stage",
     "work_dir",
     "write_csv_append",
     "write_csv_single",

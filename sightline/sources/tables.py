@@ -13,6 +13,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a table that arrives in fewer splits than the cluster has cores.
+
+    A few large Parquet row groups scan as a few tasks, and everything up to the first
+    shuffle (JSON parsing above all) would run on that many cores. When the scan has fewer
+    partitions than ``min_partitions`` (default: the default parallelism), the rows are
+    dealt round-robin over that many partitions; a scan that is already wide is left alone.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` followed by ``spread``, for inputs whose per-row work is heavy."""
+    return spread(read_table(spark, data_dir, name))
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` under the checkpoint root and cut its lineage.
+
+    Used where one intermediate feeds several branches of a plan, so that it is computed
+    once, and so that a lost executor recomputes from the staged files, not from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
