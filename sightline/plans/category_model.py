@@ -37,7 +37,7 @@ def category_pipeline() -> Pipeline:
     """Tokenise, hash, weight by IDF and fit a multinomial logistic regression."""
     return Pipeline(
         stages=[
-            StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip"),
+            StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep"),
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_GAPS, gaps=True, toLowercase=True),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES),
             IDF(inputCol="tf", outputCol="features"),
