@@ -9,10 +9,17 @@ from sightline import schemas as S
 from sightline.functions import ref_id
 
 
-def hospital_elements(chunks: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per listing element of every envelope row (copies included), fields flattened."""
+def hospital_elements(chunks: DataFrame, keep: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
+    """One row per listing element of every envelope row (copies included), ``fields`` flattened.
+
+    The fields are taken as per-field arrays (``hospital.<field>``) and zipped before the
+    explode: the scan then reads only those fields of the nested records, where exploding
+    whole elements would read all of them.
+    """
     keep = keep or []
-    return chunks.select(*keep, F.explode("hospital").alias("h")).select(*keep, "h.*")
+    fields = fields or [dst for _, dst, _ in S.HOSPITAL_FIELDS]
+    zipped = F.arrays_zip(*[F.col("hospital").getField(f).alias(f) for f in fields])
+    return chunks.select(*keep, F.explode(zipped).alias("h")).select(*keep, *[F.col("h").getField(f).alias(f) for f in fields])
 
 
 def root_elements(chunks: DataFrame, keep: list[str] | None = None) -> DataFrame:

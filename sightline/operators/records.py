@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from sightline import schemas as S
 from sightline.operators.pages import JSON_OPTIONS, unpivot_entities
@@ -16,14 +17,25 @@ from sightline.operators.pages import JSON_OPTIONS, unpivot_entities
 PAGE_ID = ["dump_file", "page_pos"]
 
 
-def hospital_payload(payload: Column) -> Column:
-    """Parse a listing entity payload (camelCase fields, panorama link included)."""
-    return F.from_json(payload, S.HOSPITAL_PAYLOAD, JSON_OPTIONS)
+def payload_schema(fields: list[str] | None = None) -> StructType:
+    """The listing payload schema, or only the source fields whose record names are ``fields``."""
+    if fields is None:
+        return S.HOSPITAL_PAYLOAD
+    return StructType([StructField(src, t, True) for src, dst, t in S.HOSPITAL_FIELDS if dst in fields])
 
 
-def hospital_columns(parsed: Column) -> list[Column]:
-    """The 26 renamed record columns of a parsed listing payload, in envelope order."""
-    return [parsed.getField(src).alias(dst) for src, dst, _ in S.HOSPITAL_FIELDS]
+def hospital_payload(payload: Column, fields: list[str] | None = None) -> Column:
+    """Parse a listing entity payload (camelCase fields, panorama link included).
+
+    With ``fields`` (record names) only those are parsed into values; the parser still reads
+    the whole text but builds nothing for the other members.
+    """
+    return F.from_json(payload, payload_schema(fields), JSON_OPTIONS)
+
+
+def hospital_columns(parsed: Column, fields: list[str] | None = None) -> list[Column]:
+    """The renamed record columns (all 26, or ``fields``) of a parsed payload, in envelope order."""
+    return [parsed.getField(src).alias(dst) for src, dst, _ in S.HOSPITAL_FIELDS if fields is None or dst in fields]
 
 
 def route_hospitals(entities: DataFrame, prefix: str = S.HOSPITAL_PREFIX) -> DataFrame:
@@ -36,17 +48,19 @@ def route_exact(entities: DataFrame, key: str) -> DataFrame:
     return entities.filter(F.col("entity_key") == key)
 
 
-def hospital_records(pages: DataFrame, keep: list[str] | None = None, with_key_pos: bool = False) -> DataFrame:
+def hospital_records(
+    pages: DataFrame, keep: list[str] | None = None, with_key_pos: bool = False, fields: list[str] | None = None
+) -> DataFrame:
     """One typed record per page row and ``HospitalBase:`` key.
 
     Output: ``keep`` (default dump_file, page_pos), ``key_pos`` if asked, ``entity_key``,
-    then the 26 record columns.
+    then the 26 record columns (or only ``fields``).
     """
     keep = PAGE_ID if keep is None else keep
     ents = route_hospitals(unpivot_entities(pages, keep))
-    parsed = hospital_payload(F.col("payload"))
+    parsed = hospital_payload(F.col("payload"), fields)
     pos = ["key_pos"] if with_key_pos else []
-    return ents.select(*keep, *pos, "entity_key", *hospital_columns(parsed))
+    return ents.select(*keep, *pos, "entity_key", *hospital_columns(parsed, fields))
 
 
 def root_member(payload: Column, member: str = S.ROOT_MEMBER) -> tuple[Column, Column]:

@@ -19,12 +19,13 @@ from sightline.operators.envelopes import hospital_elements
 from sightline.sources import read_spread
 
 TOKEN_GAPS = r"(?U)[^\p{L}\p{N}]+"
-NUM_FEATURES = 1 << 16
+NUM_FEATURES = 1 << 14
 
 
 def listing_texts(chunks: DataFrame) -> DataFrame:
     """One row per listing id: its longest text (name, description, keywords) and its category, if any."""
-    e = hospital_elements(chunks).filter(F.col("id").isNotNull())
+    e = hospital_elements(chunks, fields=["id", "name", "description", "keywords", "category"])
+    e = e.filter(F.col("id").isNotNull())
     text = F.concat_ws(" ", F.col("name"), F.col("description"), F.concat_ws(" ", F.col("keywords")))
     per = e.groupBy("id").agg(
         F.max(F.when(F.col("category").isNotNull(), F.col("category"))).alias("category"),
@@ -41,7 +42,7 @@ def category_pipeline() -> Pipeline:
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_GAPS, gaps=True, toLowercase=True),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES),
             IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, family="multinomial"),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01, family="multinomial"),
         ]
     )
 

@@ -22,8 +22,8 @@ def _chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir, "listing_chunks")
 
 
-def _elements(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
-    return hospital_elements(_chunks(spark, data_dir), keep)
+def _elements(spark: SparkSession, data_dir: str, fields: list[str], keep: list[str] | None = None) -> DataFrame:
+    return hospital_elements(_chunks(spark, data_dir), keep, fields)
 
 
 def chunk_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def root_listing_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     side: a single shuffle and no join.
     """
     chunks = _chunks(spark, data_dir)
-    listing = hospital_elements(chunks, ["chunk_id"]).filter(F.col("id").isNotNull())
+    listing = hospital_elements(chunks, ["chunk_id"], ["id"]).filter(F.col("id").isNotNull())
     listing = listing.select("chunk_id", F.col("id").alias("key"), F.lit(1).alias("h"), F.lit(0).alias("r"))
     roots = root_elements(chunks, ["chunk_id"]).filter(F.col("root_id").isNotNull() & (F.col("root_id") != ""))
     roots = roots.select("chunk_id", F.col("root_id").alias("key"), F.lit(0).alias("h"), F.lit(1).alias("r"))
@@ -108,7 +108,7 @@ def chunk_redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blog_exposed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing id: whether any of its homepages is a blog, and its largest homepage count."""
-    e = _elements(spark, data_dir).filter(F.col("id").isNotNull())
+    e = _elements(spark, data_dir, ["id", "homepages"]).filter(F.col("id").isNotNull())
     entries = homepage_entries(F.col("homepages"))
     is_blog = F.coalesce(F.exists(entries, lambda x: x["type"] == S.BLOG_TYPE), F.lit(False))
     n = F.coalesce(F.array_size(entries), F.lit(0))
@@ -123,18 +123,18 @@ def _count_ids_per_value(pairs: DataFrame, value: str, out: str = "n_ids") -> Da
 
 def payment_method_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings accepting each payment method."""
-    pairs = id_values(_elements(spark, data_dir), F.explode_outer("payment_info"), "method")
+    pairs = id_values(_elements(spark, data_dir, ["id", "payment_info"]), F.explode_outer("payment_info"), "method")
     return _count_ids_per_value(pairs, "method")
 
 
 def convenience_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings offering each convenience."""
-    pairs = id_values(_elements(spark, data_dir), F.explode_outer("conveniences"), "convenience")
+    pairs = id_values(_elements(spark, data_dir, ["id", "conveniences"]), F.explode_outer("conveniences"), "convenience")
     return _count_ids_per_value(pairs, "convenience")
 
 
 def _homepage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = _elements(spark, data_dir).filter(F.col("id").isNotNull())
+    e = _elements(spark, data_dir, ["id", "homepages"]).filter(F.col("id").isNotNull())
     return e.select("id", F.explode(homepage_entries(F.col("homepages"))).alias("hp")).select(
         "id", F.col("hp.url").alias("url"), F.col("hp.type").alias("type"), F.col("hp.isDeadUrl").alias("dead")
     )
@@ -158,7 +158,7 @@ def dead_homepage_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keyword_pairs_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    return id_values(_elements(spark, data_dir), F.explode_outer("keywords"), "keyword")
+    return id_values(_elements(spark, data_dir, ["id", "keywords"]), F.explode_outer("keywords"), "keyword")
 
 
 def top_keywords(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -170,7 +170,7 @@ def top_keywords(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 def top_keywords_per_category(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """For every category, the k keywords attached to the most listings of that category."""
-    e = _elements(spark, data_dir)
+    e = _elements(spark, data_dir, ["id", "category", "keywords"])
     cats = id_values(e, F.col("category"), "category")
     kws = id_values(e, F.explode_outer("keywords"), "keyword")
     counts = cats.join(kws, "id").groupBy("category", "keyword").agg(F.count(F.lit(1)).alias("n_ids"))
@@ -180,7 +180,7 @@ def top_keywords_per_category(spark: SparkSession, data_dir: str, k: int = 3) ->
 
 def shared_contact_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phone numbers (digits only) that two or more listings use."""
-    e = _elements(spark, data_dir)
+    e = _elements(spark, data_dir, ["id", "phone", "virtual_phone"])
     nums = F.array(digits_only(F.col("phone")), digits_only(F.col("virtual_phone")))
     pairs = id_values(e, F.explode(F.filter(nums, lambda x: x != "")), "digits")
     agg = pairs.groupBy("digits").agg(F.count(F.lit(1)).alias("n_ids"), F.sort_array(F.collect_list("id")).alias("ids"))
@@ -207,7 +207,7 @@ def _id_value_sets(pairs: DataFrame, value: str) -> DataFrame:
 
 def category_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of category codes held together by the same listing, with how many listings hold both."""
-    pairs = id_values(_elements(spark, data_dir), F.explode_outer("category_code_list"), "code")
+    pairs = id_values(_elements(spark, data_dir, ["id", "category_code_list"]), F.explode_outer("category_code_list"), "code")
     sets = _id_value_sets(pairs, "code")
     both = sets.select("id", F.explode(_pairs_of("_vals")).alias("p"))
     return both.groupBy(F.col("p.a").alias("code_a"), F.col("p.b").alias("code_b")).agg(
@@ -228,7 +228,7 @@ def keyword_pairs(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 def listings_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings per city, the first word of the road address (NULL for a missing address)."""
-    e = _elements(spark, data_dir).filter(F.col("id").isNotNull())
+    e = _elements(spark, data_dir, ["id", "road_address"]).filter(F.col("id").isNotNull())
     pairs = e.select("id", first_word(F.col("road_address")).alias("city")).distinct()
     return pairs.groupBy("city").agg(F.count(F.lit(1)).alias("n_ids"))
 
@@ -243,7 +243,8 @@ def approx_top_keywords(spark: SparkSession, data_dir: str, share: float = HEAVY
     distinct keyword it has seen and spills beyond memory; the total is a scalar
     subquery over the same counts. The counts are exact, which is within any error bound.
     """
-    occ = _elements(spark, data_dir).select(F.explode("keywords").alias("keyword")).filter(F.col("keyword").isNotNull())
+    occ = _elements(spark, data_dir, ["keywords"]).select(F.explode("keywords").alias("keyword"))
+    occ = occ.filter(F.col("keyword").isNotNull())
     counts = occ.groupBy("keyword").agg(F.count(F.lit(1)).alias("est_count"))
     total = counts.select(F.sum("est_count")).scalar()
     return counts.filter(F.col("est_count") >= F.lit(share) * total)

@@ -12,14 +12,14 @@ from sightline.operators.graph import connected_components
 from sightline.sources import read_spread
 
 
-def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = hospital_elements(read_spread(spark, data_dir, "listing_chunks"))
+def _elements(spark: SparkSession, data_dir: str, fields: list[str]) -> DataFrame:
+    e = hospital_elements(read_spread(spark, data_dir, "listing_chunks"), fields=["id", *fields])
     return e.filter(F.col("id").isNotNull())
 
 
 def listing_clusters_shared_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings linked, directly or through others, by a booking business id or virtual phone number."""
-    e = _elements(spark, data_dir)
+    e = _elements(spark, data_dir, ["booking_business_id", "virtual_phone"])
     booking = F.trim(F.col("booking_business_id"))
     phone = digits_only(F.col("virtual_phone"))
     hubs = F.array(
@@ -35,7 +35,7 @@ def listing_clusters_shared_contacts(spark: SparkSession, data_dir: str) -> Data
 
 def normalized_name_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different listings whose name and road address agree after Unicode, case and space normalisation."""
-    e = _elements(spark, data_dir)
+    e = _elements(spark, data_dir, ["name", "road_address"])
     pairs = e.select("id", "name", "road_address").distinct()
     normed = pairs.select(
         "id", normalize_label(F.col("name")).alias("norm_name"), normalize_label(F.col("road_address")).alias("norm_address")

@@ -101,7 +101,8 @@ def normalize_root_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named_entity_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text fields of every listing sighting that carries a name (union all, no de-duplication)."""
-    recs = hospital_records(_pages(spark, data_dir))
+    fields = ["id", "name", "category", "road_address", "phone", "virtual_phone", "description"]
+    recs = hospital_records(_pages(spark, data_dir), fields=fields)
     return recs.filter(F.col("name").isNotNull()).select(
         "dump_file", "page_pos", "id", "name", "category", "road_address", "phone", "virtual_phone", "description"
     )
@@ -216,7 +217,8 @@ def leaf_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing sightings whose review counters or score are impossible."""
-    r = hospital_records(_pages(spark, data_dir))
+    fields = ["id", "visitor_reviews_total", "visitor_reviews_text_review_total", "visitor_reviews_score"]
+    r = hospital_records(_pages(spark, data_dir), fields=fields)
     total = F.col("visitor_reviews_total")
     text = F.col("visitor_reviews_text_review_total")
     score = F.col("visitor_reviews_score")
@@ -240,7 +242,7 @@ LAT_RANGE = (33.0, 39.0)
 
 def coordinate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing sightings whose map coordinate is missing parts, unparseable or outside the service area."""
-    r = hospital_records(_pages(spark, data_dir)).filter(F.col("coordinate").isNotNull())
+    r = hospital_records(_pages(spark, data_dir), fields=["id", "coordinate"]).filter(F.col("coordinate").isNotNull())
     x = F.col("coordinate")["x"]
     y = F.col("coordinate")["y"]
     lon, lat = parse_decimal(x), parse_decimal(y)
@@ -261,14 +263,14 @@ def _suffix_id(entity_key: Column) -> Column:
 
 def payload_id_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing sightings whose payload id is missing or differs from the id in the entity key."""
-    r = hospital_records(_pages(spark, data_dir)).withColumn("key_id", _suffix_id(F.col("entity_key")))
+    r = hospital_records(_pages(spark, data_dir), fields=["id"]).withColumn("key_id", _suffix_id(F.col("entity_key")))
     bad = F.col("id").isNull() | (F.col("id") != F.col("key_id"))
     return r.filter(bad).select("dump_file", "page_pos", "entity_key", "key_id", F.col("id").alias("payload_id"))
 
 
 def listing_name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings whose name changed across sightings, names in order of first sighting."""
-    r = hospital_records(_pages(spark, data_dir), with_key_pos=True)
+    r = hospital_records(_pages(spark, data_dir), with_key_pos=True, fields=["name"])
     r = r.filter(F.col("name").isNotNull()).withColumn("entity_id", _suffix_id(F.col("entity_key")))
     first = r.groupBy("entity_id", "name").agg(F.min(F.struct("dump_file", "page_pos", "key_pos")).alias("o"))
     per = first.groupBy("entity_id").agg(F.sort_array(F.collect_list(F.struct("o", "name"))).alias("_n"))
