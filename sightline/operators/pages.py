@@ -90,6 +90,11 @@ def invalid_pages(pages: DataFrame, page_col: str = "page") -> DataFrame:
     )
 
 
+def quarantine(pages: DataFrame, page_col: str = "page") -> DataFrame:
+    """Pages set aside: dump_file, page_pos, fetched_at, reason ('null' or 'invalid'), page."""
+    return invalid_pages(pages, page_col).select("dump_file", "page_pos", "fetched_at", "reason", page_col)
+
+
 def unpivot_entities(pages: DataFrame, keep: list[str], page_col: str = "page") -> DataFrame:
     """One row per valid page row and distinct top-level key.
 

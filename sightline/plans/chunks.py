@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from sightline import schemas as S
 from sightline.operators.listing import join_root_counters
 from sightline.operators.ordinal import chunk_of, ordinal_starts
-from sightline.operators.pages import page_entries, with_parsed
+from sightline.operators.pages import page_entries, quarantine, with_parsed
 from sightline.operators.records import hospital_columns, hospital_payload, root_member
-from sightline.sources import read_spread, stage, write_json_partitioned
+from sightline.sources import read_spread, stage, write_csv_append, write_json_partitioned, write_parquet
+from sightline.sources.files import write_replace
 
 PAGE_KEY = ["dump_file", "page_pos"]
 
@@ -163,3 +164,24 @@ def pack_chunk_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_envelopes(envelopes: DataFrame, path: str) -> None:
     """One JSON envelope ``{root, hospital}`` per chunk under ``chunk_id=<n>`` folders; NULL fields kept."""
     write_json_partitioned(envelopes.select("chunk_id", "root", "hospital"), path, "chunk_id")
+
+
+def run_normalize_pages(spark: SparkSession, pages: DataFrame, out: str, size: int = S.CHUNK_SIZE) -> None:
+    """Normalise raw pages: quarantine what does not parse, write records as JSON chunk files.
+
+    ``out/quarantine`` gets the bad pages (Parquet); ``out/hospital`` and ``out/root`` get one
+    JSON-lines file set per ``chunk_id=<n>`` folder, NULL fields kept, non-ASCII unescaped.
+    """
+    write_replace(quarantine(pages), f"{out}/quarantine", "parquet")
+    chunked = chunked_records(pages, size)
+    hosp = chunked.select("chunk_id", "dump_file", "page_pos", F.explode("hosp").alias("e")).select(
+        "chunk_id", "dump_file", "page_pos", "e.entity_key", "e.record.*"
+    )
+    write_json_partitioned(hosp, f"{out}/hospital", "chunk_id")
+    write_json_partitioned(_chunk_root_rows(chunked), f"{out}/root", "chunk_id")
+
+
+def run_listing_features_from_pages(spark: SparkSession, pages: DataFrame, out: str, quarantine_out: str) -> None:
+    """Quarantine bad pages and append the listing table built straight from pages as CSV."""
+    write_parquet(quarantine(pages), quarantine_out, mode="append")
+    write_csv_append(features_from_pages(pages), out)

@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 from sightline import schemas as S
 from sightline.functions import key_after_colon, key_id, key_type, parse_decimal
 from sightline.operators.pages import (
-    JSON_OPTIONS,
-    invalid_pages,
+    quarantine,
     key_occurrences,
-    page_entries,
     payload_as_json,
     unpivot_entities,
     valid_pages,
@@ -24,7 +22,7 @@ from sightline.operators.pages import (
     with_parsed,
 )
 from sightline.operators.records import PAGE_ID, hospital_records, root_member, root_records
-from sightline.sources import read_spread
+from sightline.sources import read_spread, write_parquet
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +40,7 @@ def page_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages that are NULL or not one valid JSON object, set aside with where they came from."""
-    bad = invalid_pages(_pages(spark, data_dir))
-    return bad.select("dump_file", "page_pos", "fetched_at", "reason", "page")
+    return quarantine(_pages(spark, data_dir))
 
 
 def quarantine_counts(quarantined: DataFrame) -> DataFrame:
@@ -51,6 +48,12 @@ def quarantine_counts(quarantined: DataFrame) -> DataFrame:
     return quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
 
 
+def run_quarantine(spark: SparkSession, pages: DataFrame, out: str) -> DataFrame:
+    """Append the quarantined pages to their own Parquet table; return the counts per reason written."""
+    write_parquet(quarantine(pages), out, mode="append")
+    return quarantine_counts(spark.read.parquet(out))
+
+
 def repeated_page_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level keys that occur more than once in a page object (loaders keep the last)."""
     v = valid_pages(_pages(spark, data_dir))

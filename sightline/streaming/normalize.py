@@ -8,9 +8,8 @@ partition so that a replayed batch replaces its own output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sightline.operators.pages import invalid_pages
+from sightline.operators.pages import quarantine
 from sightline.operators.records import hospital_records, root_records
 from sightline.streaming.common import page_stream, read_batches, run_available, write_batch
 
@@ -21,8 +20,7 @@ def normalize_page_stream(spark: SparkSession, src: str, out: str, checkpoint: s
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages = batch.cache()
         try:
-            write_batch(invalid_pages(pages).select("dump_file", "page_pos", "fetched_at", "reason", "page"),
-                        f"{out}/quarantine", batch_id)
+            write_batch(quarantine(pages), f"{out}/quarantine", batch_id)
             write_batch(hospital_records(pages), f"{out}/hospital", batch_id)
             write_batch(root_records(pages), f"{out}/root", batch_id)
         finally:

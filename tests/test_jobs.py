@@ -6,7 +6,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from sightline import schemas as S
 from sightline.plans.chunks import features_from_pages, pack_envelopes, write_envelopes
@@ -19,7 +18,7 @@ from sightline.plans.publish import (
     rerun_chunks,
     write_chunk_features,
 )
-from sightline.sources import read_csv_parts, read_envelope_files, write_csv_append
+from sightline.sources import read_csv_parts, write_csv_append
 
 from compare import assert_same_rows, rows_of
 
@@ -88,3 +87,26 @@ def test_refresh_removes_old_objects_and_guards_the_source(spark, data_dir, scra
     assert ids == sorted(r.chunk_id for r in pack_envelopes(pages).collect())
     with pytest.raises(ValueError):
         publish_envelopes(spark, pages, [os.path.join(target, "inside")], target)
+
+
+def test_normalize_pages_writes_chunk_files_and_quarantine(spark, data_dir, scratch_dir):
+    from sightline.plans.chunks import run_normalize_pages
+    from sightline.plans.pages import normalize_hospital_records, normalize_root_records, page_parse_quarantine
+
+    pages = spark.read.parquet(os.path.join(data_dir, "place_pages.parquet"))
+    out = os.path.join(scratch_dir, "normalized")
+    run_normalize_pages(spark, pages, out)
+    hosp = spark.read.schema("chunk_id bigint, dump_file string, page_pos int, entity_key string, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in S.HOSPITAL_RECORD.fields
+    )).json(os.path.join(out, "hospital"))
+    want = normalize_hospital_records(spark, data_dir)
+    assert_same_rows(rows_of(hosp, want.columns), rows_of(want), "records from JSON chunk files")
+    roots = spark.read.schema(
+        "chunk_id bigint, base_ref string, fsas_reviews_total bigint, kin_qna_answer_count bigint"
+    ).json(os.path.join(out, "root"))
+    assert roots.count() == normalize_root_records(spark, data_dir).count()
+    q = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert_same_rows(rows_of(q), rows_of(page_parse_quarantine(spark, data_dir)), "quarantine")
+    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(os.path.join(out, "hospital", "*", "*.json")))
+    assert '"description":null' in text or '"description": null' in text
+    assert "\\u" not in text

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections import Counter
 
 import pyarrow.parquet as pq
-import pytest
 
 from sightline import schemas as S
 from sightline.plans import chunks, pages, profiles
