@@ -233,6 +233,24 @@ def listings_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy("city").agg(F.count(F.lit(1)).alias("n_ids"))
 
 
+
+def category_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category codes that listings label with more than one category name.
+
+    A code should name one category; a code seen with two names points at a mislabelled
+    listing or a renamed category. Counts are over distinct listing ids.
+    """
+    e = _elements(spark, data_dir, ["id", "category_code", "category"])
+    pairs = e.filter(F.col("id").isNotNull() & F.col("category_code").isNotNull() & F.col("category").isNotNull())
+    pairs = pairs.select("category_code", "category", "id").distinct()
+    per_name = pairs.groupBy("category_code", "category").agg(F.count(F.lit(1)).alias("n"))
+    per_code = per_name.groupBy("category_code").agg(
+        F.count(F.lit(1)).alias("n_names"),
+        F.sort_array(F.collect_list("category")).alias("names"),
+        F.sum("n").cast("bigint").alias("n_labels"),
+    )
+    return per_code.filter(F.col("n_names") >= 2)
+
 HEAVY_SHARE = 0.01
 
 
@@ -385,3 +403,11 @@ WITH occ AS (SELECT k AS keyword FROM (SELECT unnest(h.keywords) AS k FROM {_ELE
 counts AS (SELECT keyword, count(*) AS est_count FROM occ GROUP BY keyword)
 SELECT keyword, est_count FROM counts WHERE est_count >= 0.01 * (SELECT count(*) FROM occ)
 """
+
+CATEGORY_CODE_CONFLICTS_SQL = f"""
+WITH p AS (SELECT DISTINCT h.category_code AS category_code, h.category AS category, h.id AS id FROM {_ELEMENTS}
+           WHERE h.id IS NOT NULL AND h.category_code IS NOT NULL AND h.category IS NOT NULL),
+n AS (SELECT category_code, category, count(*) AS n FROM p GROUP BY 1, 2)
+SELECT category_code, count(*) AS n_names, list_sort(list(category)) AS names, CAST(sum(n) AS BIGINT) AS n_labels
+FROM n GROUP BY category_code HAVING count(*) >= 2
+"""

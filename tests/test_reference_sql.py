@@ -33,6 +33,7 @@ CASES = [
     ("keyword_pairs", C.keyword_pairs, C.KEYWORD_PAIRS_SQL),
     ("listings_per_city", C.listings_per_city, C.LISTINGS_PER_CITY_SQL),
     ("approx_top_keywords", C.approx_top_keywords, C.APPROX_TOP_KEYWORDS_SQL),
+    ("category_code_conflicts", C.category_code_conflicts, C.CATEGORY_CODE_CONFLICTS_SQL),
     ("category_review_summary", R.category_review_summary, R.CATEGORY_REVIEW_SUMMARY_SQL),
     ("zero_pay_share_by_category", R.zero_pay_share_by_category, R.ZERO_PAY_SHARE_BY_CATEGORY_SQL),
     ("mobile_phone_share_by_category", R.mobile_phone_share_by_category, R.MOBILE_PHONE_SHARE_BY_CATEGORY_SQL),
