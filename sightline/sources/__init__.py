@@ -3,6 +3,7 @@
 from sightline.sources.files import (
     read_csv_parts,
     read_envelope_files,
+    read_page_dumps,
     read_page_lines,
     write_csv_append,
     write_csv_single,
@@ -15,6 +16,7 @@ from sightline.sources.tables import read_spread, read_table, spread, stage, wor
 __all__ = [
     "read_csv_parts",
     "read_envelope_files",
+    "read_page_dumps",
     "read_page_lines",
     "read_spread",
     "read_table",

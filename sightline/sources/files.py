@@ -47,16 +47,30 @@ def read_envelope_files(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.col("_metadata.file_path").alias("chunk_file"), "root", "hospital")
 
 
+def read_page_dumps(spark: SparkSession, path: str) -> DataFrame:
+    """Raw dumps, each file one JSON array of pages: one row per page with its position.
+
+    ``dump_file`` is the file path and ``page_pos`` the 0-based position in the array; each
+    page keeps its JSON text. A file is read whole by one task, so very large arrays should
+    be converted to JSON lines once (``read_page_lines``), which splits.
+    """
+    files = spark.read.option("wholetext", "true").text(path)
+    pages = F.from_json(F.col("value"), "array<string>", {"allowSingleQuotes": "false"})
+    return files.select(
+        F.col("_metadata.file_path").alias("dump_file"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.posexplode(pages).alias("page_pos", "page"),
+    ).select("dump_file", F.col("page_pos").cast("int"), "fetched_at", F.lit(None).cast("string").alias("target_id"), "page")
+
+
 def read_page_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw pages stored one per line; ``dump_file`` is the file, ``page_pos`` the line number.
+    """Raw pages as JSON lines ``{page_pos, fetched_at, target_id, page}``, ``dump_file`` from the file.
 
-    Line numbers come from each file being read whole by one task, which keeps them exact.
+    JSON lines split across tasks, so this is the layout for large dumps.
     """
-    text = spark.read.option("wholetext", "true").text(path)
-    lines = text.select(
-        F.col("_metadata.file_path").alias("dump_file"), F.posexplode(F.split("value", "\n")).alias("page_pos", "page")
-    )
-    return lines.filter(F.length("page") > 0)
+    schema = "page_pos int, fetched_at timestamp, target_id string, page string"
+    lines = spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    return lines.select(F.col("_metadata.file_path").alias("dump_file"), "page_pos", "fetched_at", "target_id", "page")
 
 
 def read_csv_parts(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -110,3 +110,27 @@ def test_normalize_pages_writes_chunk_files_and_quarantine(spark, data_dir, scra
     text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(os.path.join(out, "hospital", "*", "*.json")))
     assert '"description":null' in text or '"description": null' in text
     assert "\\u" not in text
+
+
+def test_page_dump_readers(spark, scratch_dir):
+    import json
+
+    # Made-up pages: an object, a NULL, one with a nested array, in one dump array.
+    pages = [{"HospitalBase:1": {"id": "1", "name": "가"}}, None, {"ROOT_QUERY": {"hospital": None}, "x": [1, {"y": 2}]}]
+    dump = os.path.join(scratch_dir, "dumps", "d1.json")
+    os.makedirs(os.path.dirname(dump))
+    with open(dump, "w", encoding="utf-8") as f:
+        json.dump(pages, f, ensure_ascii=False)
+    from sightline.sources import read_page_dumps, read_page_lines
+
+    got = sorted((r.page_pos, json.loads(r.page) if r.page else None) for r in read_page_dumps(spark, dump).collect())
+    assert got == [(0, pages[0]), (1, None), (2, pages[2])]
+    lines = os.path.join(scratch_dir, "lines", "d2.jsonl")
+    os.makedirs(os.path.dirname(lines))
+    with open(lines, "w", encoding="utf-8") as f:
+        for i, p in enumerate(pages):
+            f.write(json.dumps({"page_pos": i, "fetched_at": "2026-03-02T00:00:00Z", "page": json.dumps(p, ensure_ascii=False) if p else None}) + "\n")
+    rows = sorted(read_page_lines(spark, lines).collect(), key=lambda r: r.page_pos)
+    assert [r.page_pos for r in rows] == [0, 1, 2]
+    assert rows[0].dump_file.endswith("d2.jsonl") and rows[1].page is None
+    assert json.loads(rows[2].page) == pages[2]
