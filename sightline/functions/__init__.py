@@ -1,14 +1,17 @@
 """Column -> Column building blocks."""
 
 from sightline.functions.arrays import (
+    array_to_columns,
+    count_elements,
     count_gathered,
     gather_field,
     join_list,
     nth,
     remainder_ratio,
     render_list,
+    split_to_columns,
 )
-from sightline.functions.flags import flag_member, flag_non_empty, flag_prefix, flag_substring
+from sightline.functions.flags import flag_homepage_type, flag_member, flag_non_empty, flag_prefix, flag_substring
 from sightline.functions.keys import key_after_colon, key_id, key_type, ref_id, ref_target_key
 from sightline.functions.text import (
     clean_description,
@@ -16,14 +19,22 @@ from sightline.functions.text import (
     delete_chars,
     digits_only,
     first_word,
+    parse_coordinate,
     parse_decimal,
     squash_space,
+    strip_brackets,
     strip_escapes,
     strip_noise,
     strip_quotes,
 )
 
 __all__ = [
+    "array_to_columns",
+    "count_elements",
+    "flag_homepage_type",
+    "parse_coordinate",
+    "split_to_columns",
+    "strip_brackets",
     "clean_description",
     "clean_directions",
     "count_gathered",

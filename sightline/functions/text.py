@@ -36,6 +36,11 @@ def clean_description(c: Column) -> Column:
     return F.translate(F.nullif(c, F.lit("")), "\n\r,*", "   ")
 
 
+def strip_brackets(c: Column) -> Column:
+    """Delete every '[' and ']'."""
+    return delete_chars(c, "[]")
+
+
 def digits_only(c: Column) -> Column:
     """Keep only the ASCII digits of a phone-like text."""
     return F.regexp_replace(c, r"[^0-9]", "")
@@ -57,3 +62,8 @@ def parse_decimal(c: Column) -> Column:
     """Text read as a decimal number after trimming outer white space; NULL when it does not parse."""
     t = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
     return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), t.try_cast("double"))
+
+
+def parse_coordinate(c: Column) -> Column:
+    """A coordinate given as text or number, as a double; NULL when it does not convert."""
+    return c.cast("string").try_cast("double")

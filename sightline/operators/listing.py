@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sightline import schemas as S
 from sightline.functions import (
+    count_elements,
     count_gathered,
     flag_member,
     flag_prefix,
@@ -54,7 +55,7 @@ def listing_columns(h: Column, fsas: Column, kin: Column) -> list[Column]:
         h["coordinate"]["x"],
         h["coordinate"]["y"],
         F.length(desc),
-        F.array_size(h["images"]),
+        count_elements(h["images"]),
         remainder_ratio(h["visitor_reviews_total"], h["visitor_reviews_text_review_total"]),
         join_list(gather_field(rep, etc, "url")),
         join_list(gather_field(rep, etc, "type")),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sightline import schemas as S
 from sightline.functions import digits_only, first_word
+from sightline.operators.audit import audit_join_keys
 from sightline.operators.envelopes import hospital_elements, homepage_entries, id_values, root_elements
 from sightline.operators.ranking import top_k, top_k_per_group
 from sightline.sources import read_spread
@@ -48,24 +49,11 @@ def flatten_root_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def root_listing_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that occur on one side of a chunk (listings or roots) but not on the other.
-
-    Both sides are tagged and unioned, then one aggregate per (chunk_id, key) counts each
-    side: a single shuffle and no join.
-    """
+    """Keys that occur on one side of a chunk (listings or roots) but not on the other."""
     chunks = _chunks(spark, data_dir)
-    listing = hospital_elements(chunks, ["chunk_id"], ["id"]).filter(F.col("id").isNotNull())
-    listing = listing.select("chunk_id", F.col("id").alias("key"), F.lit(1).alias("h"), F.lit(0).alias("r"))
-    roots = root_elements(chunks, ["chunk_id"]).filter(F.col("root_id").isNotNull() & (F.col("root_id") != ""))
-    roots = roots.select("chunk_id", F.col("root_id").alias("key"), F.lit(0).alias("h"), F.lit(1).alias("r"))
-    counts = listing.unionByName(roots).groupBy("chunk_id", "key").agg(F.sum("h").alias("nh"), F.sum("r").alias("nr"))
-    one_sided = counts.filter((F.col("nh") == 0) | (F.col("nr") == 0))
-    return one_sided.select(
-        "chunk_id",
-        F.when(F.col("nr") == 0, F.lit("hospital")).otherwise(F.lit("root")).alias("side"),
-        "key",
-        F.greatest("nh", "nr").cast("bigint").alias("n"),
-    )
+    listing = hospital_elements(chunks, ["chunk_id"], ["id"])
+    roots = root_elements(chunks, ["chunk_id"]).filter(F.col("root_id") != "")
+    return audit_join_keys(listing, roots, "id", "root_id", ["chunk_id"], "hospital", "root")
 
 
 def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,12 +38,14 @@ CSV_READ = {
 }
 
 
-def read_envelope_files(spark: SparkSession, path: str) -> DataFrame:
-    """Chunk envelope JSON files (one envelope per line) with the declared envelope schema.
+def read_envelope_files(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
+    """Chunk envelope JSON files with the declared envelope schema, never an inferred one.
 
-    Adds ``chunk_file`` (the file the envelope came from).
+    By default an envelope is one line (files split across tasks); with ``whole_files``
+    each file is one envelope that may span lines. Adds ``chunk_file`` (the source file).
     """
-    df = spark.read.schema(S.ENVELOPE).option("multiLine", "false").option("mode", "PERMISSIVE").json(path)
+    multi = "true" if whole_files else "false"
+    df = spark.read.schema(S.ENVELOPE).option("multiLine", multi).option("mode", "PERMISSIVE").json(path)
     return df.select(F.col("_metadata.file_path").alias("chunk_file"), "root", "hospital")
 
 

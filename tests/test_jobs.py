@@ -134,3 +134,22 @@ def test_page_dump_readers(spark, scratch_dir):
     assert [r.page_pos for r in rows] == [0, 1, 2]
     assert rows[0].dump_file.endswith("d2.jsonl") and rows[1].page is None
     assert json.loads(rows[2].page) == pages[2]
+
+
+def test_envelope_file_spanning_lines(spark, scratch_dir):
+    import json
+
+    from sightline.operators.listing import listing_features_from_envelopes
+    from sightline.sources import read_envelope_files
+
+    # A made-up envelope written with indentation, so that it spans many lines.
+    env = {"root": [{"hospital": {"base": {"__ref": "HospitalBase:5"}, "fsasReviews": {"total": 3}, "kinQna": None}}],
+           "hospital": [{"id": "5", "name": "n", "keywords": ["a", "b"]}, {"id": "6"}]}
+    path = os.path.join(scratch_dir, "env", "place_meta_1.json")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w", encoding="utf-8") as f:
+        json.dump(env, f, indent=2)
+    chunks = read_envelope_files(spark, path, whole_files=True)
+    assert chunks.first().chunk_file.endswith("place_meta_1.json")
+    rows = sorted((r.id, r.fsas_reviews_count, r.keywords_2) for r in listing_features_from_envelopes(chunks).collect())
+    assert rows == [("5", 3, "b"), ("6", None, None)]
