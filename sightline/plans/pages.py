@@ -279,3 +279,59 @@ def listing_name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     per = first.groupBy("entity_id").agg(F.sort_array(F.collect_list(F.struct("o", "name"))).alias("_n"))
     per = per.filter(F.size("_n") >= 2)
     return per.select("entity_id", F.transform("_n", lambda e: e["name"]).alias("names"), F.size("_n").cast("int").alias("n_names"))
+
+
+FENCE_IQR = 1.5
+
+
+def late_pages_per_dump(spark: SparkSession, data_dir: str, k: float = FENCE_IQR) -> DataFrame:
+    """Per dump: pages fetched unusually early, below the dump's lower fence ``Q1 - k * IQR``.
+
+    A dump is crawled over a few days; a page whose fetch time lies far below the bulk of
+    its dump was delivered late and its content may be stale. The quartiles come from a
+    mergeable quantile sketch per dump (bounded memory even for a very large dump), and
+    the per-dump fences are joined back to the pages.
+    """
+    p = _pages(spark, data_dir).select("dump_file", "fetched_at")
+    secs = F.unix_micros("fetched_at") / F.lit(1e6)
+    q = p.groupBy("dump_file").agg(F.percentile_approx(secs, [0.25, 0.75], 10000).alias("_q"))
+    fence = q.select("dump_file", (F.col("_q")[0] - F.lit(k) * (F.col("_q")[1] - F.col("_q")[0])).alias("_fence"))
+    flagged = p.join(fence, "dump_file").withColumn("_late", secs < F.col("_fence"))
+    out = flagged.groupBy("dump_file").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if("_late").alias("n_late"),
+        F.first("_fence").alias("_fence"),
+    )
+    return out.select(
+        "dump_file",
+        "n_rows",
+        "n_late",
+        (F.col("n_late") / F.col("n_rows")).alias("late_share"),
+        F.timestamp_micros((F.col("_fence") * F.lit(1e6)).cast("bigint")).alias("lower_fence"),
+    )
+
+
+PHONE_TEXT = r"^[0-9][0-9-]*[0-9]$"
+
+
+def contact_format_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing sightings whose phone or virtual number carries outer spaces or stray characters.
+
+    ``issue`` is 'outer_space' when trimming changes the text, else 'bad_chars' when the
+    text is not digits joined by dashes; empty numbers are not reported.
+    """
+    r = hospital_records(_pages(spark, data_dir), fields=["id", "phone", "virtual_phone"])
+    per_field = r.select(
+        "dump_file", "page_pos", "id",
+        F.explode(F.array(
+            F.struct(F.lit("phone").alias("field"), F.col("phone").alias("value")),
+            F.struct(F.lit("virtual_phone").alias("field"), F.col("virtual_phone").alias("value")),
+        )).alias("c"),
+    ).select("dump_file", "page_pos", "id", "c.field", "c.value")
+    v = F.col("value")
+    issue = (
+        F.when(F.regexp_replace(v, r"(?U)^\s+|\s+$", "") != v, F.lit("outer_space"))
+        .when(~v.rlike(PHONE_TEXT), F.lit("bad_chars"))
+    )
+    out = per_field.filter(v.isNotNull() & (v != "")).withColumn("issue", issue)
+    return out.filter(F.col("issue").isNotNull())

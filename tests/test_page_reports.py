@@ -228,3 +228,39 @@ def test_approx_distinct_listings_within_bound(spark, data_dir):
     for d, (est, n) in got.items():
         assert n == nrows[d]
         assert abs(est - len(exact[d])) <= 0.05 * len(exact[d]) + 1
+
+
+def test_contact_format_issues(spark, data_dir):
+    want = []
+    for r in ref.hospital_records(_page_rows(data_dir)):
+        for field in ("phone", "virtual_phone"):
+            v = r[field]
+            if not v:
+                continue
+            if v.strip() != v:
+                issue = "outer_space"
+            elif not re.match(r"^[0-9][0-9-]*[0-9]$", v):
+                issue = "bad_chars"
+            else:
+                continue
+            want.append((r["dump_file"], r["page_pos"], r["id"], field, v, issue))
+    assert_same_rows(rows_of(pages.contact_format_issues(spark, data_dir)), want, "contact format")
+
+
+def test_late_pages_per_dump(spark, data_dir):
+    import datetime as dt
+
+    by_dump = defaultdict(list)
+    for r in _page_rows(data_dir):
+        by_dump[r["dump_file"]].append(r["fetched_at"].timestamp())
+    got = {r.dump_file: r for r in pages.late_pages_per_dump(spark, data_dir).collect()}
+    assert set(got) == set(by_dump)
+    for d, ts in by_dump.items():
+        g = got[d]
+        assert g.n_rows == len(ts)
+        fence = g.lower_fence.replace(tzinfo=dt.timezone.utc).timestamp()
+        assert g.n_late == sum(1 for t in ts if t < fence - 1e-6) or g.n_late == sum(1 for t in ts if t < fence + 1e-6)
+        srt = sorted(ts)
+        q1, q3 = srt[(len(srt) - 1) // 4], srt[(3 * (len(srt) - 1)) // 4]
+        spread = max(srt) - min(srt)
+        assert abs(fence - (q1 - 1.5 * (q3 - q1))) <= 0.2 * spread + 1
