@@ -34,7 +34,7 @@ def listing_texts(chunks: DataFrame) -> DataFrame:
     return per
 
 
-def category_pipeline() -> Pipeline:
+def category_estimator() -> Pipeline:
     """Tokenise, hash, weight by IDF and fit a multinomial logistic regression."""
     return Pipeline(
         stages=[
@@ -48,8 +48,8 @@ def category_pipeline() -> Pipeline:
 
 
 def fit_category_model(labelled: DataFrame) -> PipelineModel:
-    """Fit the pipeline on listings that carry a category."""
-    return category_pipeline().fit(labelled)
+    """Fit the estimator on listings that carry a category."""
+    return category_estimator().fit(labelled)
 
 
 def predict_categories(model: PipelineModel, listings: DataFrame) -> DataFrame:
