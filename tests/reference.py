@@ -409,8 +409,10 @@ def first_panoramas(rows):
     return out
 
 
-def profiles(rows):
+def profiles(rows, only_ids=None):
     ents = merged_entities(rows)
+    if only_ids is not None:
+        ents = {e: v for e, v in ents.items() if e in only_ids}
     panos = first_panoramas(rows)
     table = []
     for eid, (first, f) in ents.items():
