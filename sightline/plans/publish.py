@@ -26,8 +26,12 @@ def read_chunk_features(spark: SparkSession, out: str) -> DataFrame:
 
 
 def rerun_chunks(chunks: DataFrame, chunk_ids: DataFrame, out: str) -> None:
-    """Recompute the listing rows of the chunks in ``chunk_ids`` and replace only their output."""
-    chosen = chunks.join(F.broadcast(chunk_ids.select("chunk_id").distinct()), "chunk_id", "left_semi")
+    """Recompute the listing rows of the chunks in ``chunk_ids`` and replace only their output.
+
+    The id list is usually small, but its size is not bounded, so the join strategy is left
+    to the planner (which broadcasts it only below its size threshold).
+    """
+    chosen = chunks.join(chunk_ids.select("chunk_id").distinct(), "chunk_id", "left_semi")
     write_chunk_features(chosen, out)
 
 
@@ -38,10 +42,7 @@ def redelivered_chunk_ids(chunks: DataFrame) -> DataFrame:
 
 
 def rerun_chunks_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every chunk's listing rows, then reprocess the redelivered chunks; read the output back.
-
-    The rerun set is bounded by the number of chunks (one id each), which the broadcast relies on.
-    """
+    """Write every chunk's listing rows, then reprocess the redelivered chunks; read the output back."""
     chunks = read_spread(spark, data_dir, "listing_chunks")
     out = work_dir(spark, "chunk-features")
     write_chunk_features(chunks, out)
