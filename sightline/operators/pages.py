@@ -44,11 +44,18 @@ def page_entries(parsed: Column) -> Column:
 
     Returns ``array<struct<key_pos:int, entity_key:string, payload:string>>``: ``key_pos`` is
     the 0-based position of the key's first occurrence among the distinct keys; a repeated
-    key counts once, with the value of its last occurrence, as JSON loaders do.
+    key counts once, with the value of its last occurrence, as JSON loaders do. Pages
+    without a repeated key (nearly all) take a linear path; only the others pay for the
+    per-key lookup of the last value.
     """
     entries = F.map_entries(parsed)
-    keys = F.array_distinct(F.map_keys(parsed))
-    return F.transform(
+    all_keys = F.map_keys(parsed)
+    keys = F.array_distinct(all_keys)
+    simple = F.transform(
+        entries,
+        lambda e, i: F.struct(i.alias("key_pos"), e["key"].alias("entity_key"), e["value"].alias("payload")),
+    )
+    repeated = F.transform(
         keys,
         lambda k, i: F.struct(
             i.alias("key_pos"),
@@ -56,6 +63,7 @@ def page_entries(parsed: Column) -> Column:
             F.try_element_at(F.filter(entries, lambda e: e["key"] == k), F.lit(-1))["value"].alias("payload"),
         ),
     )
+    return F.when(F.size(keys) == F.size(all_keys), simple).otherwise(repeated)
 
 
 def key_occurrences(parsed: Column) -> Column:

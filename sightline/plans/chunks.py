@@ -1,21 +1,23 @@
 """Chunked export of raw pages: numbering, envelope packing, and listing features per chunk.
 
 Pages are numbered in (dump_file, page_pos) order and cut into chunks of 1,000 consecutive
-page rows. Copies of a page row are equal, so each page key is parsed once: pages are
-reduced to one row per key with its copy count (a partial aggregate collapses copies on the
-map side), the ordinals are computed on the narrow key table, and each copy is then given
-its own ordinal and chunk.
+page rows. The ordinals are computed on the narrow table of page keys and their copy
+counts. The listing and root entities are unpivoted and parsed once (staged), folded to
+one record per page key (copies of a page row are equal, and a partial aggregate collapses
+them on the map side), and each copy of a record then gets its own ordinal and chunk.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline import schemas as S
 from sightline.operators.listing import join_root_counters
 from sightline.operators.ordinal import chunk_of, ordinal_starts
-from sightline.operators.pages import page_entries, quarantine, with_parsed
+from sightline.operators.pages import quarantine, unpivot_entities
 from sightline.operators.records import hospital_columns, hospital_payload, root_member
 from sightline.sources import read_spread, stage, write_csv_append, write_json_partitioned, write_parquet
 from sightline.sources.files import write_replace
@@ -50,71 +52,85 @@ def assign_page_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_chunks(_pages(spark, data_dir))
 
 
-def _page_hospitals(parsed: Column) -> Column:
-    """The page's listing records (keys starting ``HospitalBase:``), in key order."""
-    ents = F.filter(page_entries(parsed), lambda e: e["entity_key"].startswith(S.HOSPITAL_PREFIX))
-    return F.transform(
-        ents,
-        lambda e: F.struct(
-            e["key_pos"].alias("key_pos"),
-            e["entity_key"].alias("entity_key"),
-            F.struct(*hospital_columns(hospital_payload(e["payload"]))).alias("record"),
-        ),
+def chunk_entities(pages: DataFrame) -> DataFrame:
+    """Listing and root entities of every valid page row, parsed once and staged.
+
+    Output: dump_file, page_pos, key_pos, entity_key, payload. Other entities (reviews and
+    the like) are dropped here, so the staged table is much smaller than the pages.
+    """
+    ents = unpivot_entities(pages, PAGE_KEY)
+    wanted = F.col("entity_key").startswith(S.HOSPITAL_PREFIX) | (F.col("entity_key") == S.ROOT_KEY)
+    return stage(ents.filter(wanted))
+
+
+def _hospital_per_key(entities: DataFrame) -> DataFrame:
+    """One typed record per (page key, key position) with the number of page copies holding it.
+
+    Copies of a page row are equal, so a partial aggregate on the map side folds them into
+    one record before the shuffle, however many copies a page has.
+    """
+    h = entities.filter(F.col("entity_key").startswith(S.HOSPITAL_PREFIX))
+    rec = h.select(
+        *PAGE_KEY, "key_pos", "entity_key", F.struct(*hospital_columns(hospital_payload(F.col("payload")))).alias("record")
+    )
+    return rec.groupBy(*PAGE_KEY, "key_pos").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("entity_key").alias("entity_key"), F.first("record").alias("record")
     )
 
 
-def _page_root(parsed: Column) -> Column:
-    """The page's root record, ``{hospital: ...}``, when ROOT_QUERY has a ``hospital`` member."""
-    last = F.try_element_at(F.filter(F.map_entries(parsed), lambda e: e["key"] == S.ROOT_KEY), F.lit(-1))
-    payload = last["value"]
-    present, h = root_member(payload)
-    return F.when(present, F.struct(h.alias("hospital")))
+def _root_per_key(entities: DataFrame) -> DataFrame:
+    """One root record ``hospital`` per page key whose ROOT_QUERY has the member, with its copies."""
+    r = entities.filter(F.col("entity_key") == S.ROOT_KEY)
+    present, h = root_member(F.col("payload"))
+    rows = r.filter(present).select(*PAGE_KEY, h.alias("hospital"))
+    return rows.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("copies"), F.first("hospital").alias("hospital"))
+
+
+def _with_chunks(per_key: DataFrame, starts: DataFrame, size: int) -> DataFrame:
+    """Give each copy of each record its page ordinal and chunk."""
+    return expand_copies(per_key.join(starts.select(*PAGE_KEY, "start"), PAGE_KEY), size)
 
 
-def chunked_records(pages: DataFrame, size: int = S.CHUNK_SIZE) -> DataFrame:
-    """One row per page row with its chunk, listing records and root record.
+class ChunkedPages(NamedTuple):
+    """Pages cut into chunks: page ordinals, and listing and root records with their chunk.
 
-    Output: dump_file, page_pos, page_ord, chunk_id, ``hosp`` (array of key_pos, entity_key,
-    record) and ``root`` (root record or NULL). Invalid pages keep their place in the order
-    and carry no records.
+    ``pages``: one row per page row (dump_file, page_pos, page_ord, chunk_id).
+    ``hospital``: one row per listing record copy (..., key_pos, entity_key, record).
+    ``root``: one row per root record copy (..., hospital).
     """
-    p = with_parsed(pages)
-    m = F.col("_map")
-    per_page = p.select(
-        *PAGE_KEY,
-        F.when(F.col("_valid"), _page_hospitals(m)).alias("hosp"),
-        F.when(F.col("_valid"), _page_root(m)).alias("root"),
-    )
-    # Parsed once and staged: the listing and root sides of the join both read the staged
-    # records, which are far smaller than the pages (other entities are gone).
-    per_key = stage(
-        per_page.groupBy(*PAGE_KEY).agg(
-            F.count(F.lit(1)).alias("copies"), F.first("hosp").alias("hosp"), F.first("root").alias("root")
-        )
+
+    pages: DataFrame
+    hospital: DataFrame
+    root: DataFrame
+
+
+def chunk_pages(pages: DataFrame, size: int = S.CHUNK_SIZE) -> ChunkedPages:
+    """Number the page rows, cut them into chunks of ``size`` and attach each record to its chunk."""
+    starts = ordinal_starts(page_copy_counts(pages), PAGE_KEY, "copies")
+    entities = chunk_entities(pages)
+    return ChunkedPages(
+        expand_copies(starts, size),
+        _with_chunks(_hospital_per_key(entities), starts, size),
+        _with_chunks(_root_per_key(entities), starts, size),
     )
-    starts = ordinal_starts(per_key.select(*PAGE_KEY, "copies"), PAGE_KEY, "copies")
-    keyed = per_key.join(starts.select(*PAGE_KEY, "start"), PAGE_KEY)
-    return expand_copies(keyed, size)
 
 
-def _chunk_hospital_rows(chunked: DataFrame) -> DataFrame:
-    rows = chunked.select("chunk_id", F.explode("hosp").alias("e"))  # NULL for invalid pages: no rows
-    return rows.select("chunk_id", "e.record.*")
+def _chunk_hospital_rows(chunked: ChunkedPages) -> DataFrame:
+    return chunked.hospital.select("chunk_id", "record.*")
 
 
-def _chunk_root_rows(chunked: DataFrame) -> DataFrame:
-    r = chunked.filter(F.col("root").isNotNull()).select("chunk_id", F.col("root.hospital").alias("h"))
-    return r.select(
+def _chunk_root_rows(chunked: ChunkedPages) -> DataFrame:
+    return chunked.root.select(
         "chunk_id",
-        F.col("h.base.__ref").alias("base_ref"),
-        F.col("h.fsasReviews.total").alias("fsas_reviews_total"),
-        F.col("h.kinQna.answerCount").alias("kin_qna_answer_count"),
+        F.col("hospital.base.__ref").alias("base_ref"),
+        F.col("hospital.fsasReviews.total").alias("fsas_reviews_total"),
+        F.col("hospital.kinQna.answerCount").alias("kin_qna_answer_count"),
     )
 
 
 def features_from_pages(pages: DataFrame, size: int = S.CHUNK_SIZE) -> DataFrame:
     """The 41-column listing table from raw pages, each record joined with the roots of its chunk."""
-    chunked = chunked_records(pages, size)
+    chunked = chunk_pages(pages, size)
     out = join_root_counters(_chunk_hospital_rows(chunked), _chunk_root_rows(chunked), ["chunk_id"])
     return out.drop("chunk_id")
 
@@ -124,22 +140,28 @@ def listing_features_from_pages(spark: SparkSession, data_dir: str) -> DataFrame
     return features_from_pages(_pages(spark, data_dir))
 
 
+def _empty(element_type) -> Column:
+    return F.array_repeat(F.lit(None).cast(element_type), 0)
+
+
 def pack_envelopes(pages: DataFrame, size: int = S.CHUNK_SIZE) -> DataFrame:
     """One envelope per chunk: ``chunk_id``, ``n_pages``, ``root`` and ``hospital`` arrays in page order.
 
     A chunk holds at most ``size`` page rows, so each group collected here is bounded.
     """
-    chunked = chunked_records(pages, size)
-    per_chunk = chunked.groupBy("chunk_id").agg(
-        F.count(F.lit(1)).alias("n_pages"),
-        F.sort_array(F.collect_list(F.struct("page_ord", "hosp"))).alias("_h"),
-        F.sort_array(F.collect_list(F.struct("page_ord", "root"))).alias("_r"),
+    chunked = chunk_pages(pages, size)
+    n_pages = chunked.pages.groupBy("chunk_id").agg(F.count(F.lit(1)).alias("n_pages"))
+    hosp = chunked.hospital.groupBy("chunk_id").agg(
+        F.sort_array(F.collect_list(F.struct("page_ord", "key_pos", "record"))).alias("_h")
+    )
+    root = chunked.root.groupBy("chunk_id").agg(F.sort_array(F.collect_list(F.struct("page_ord", "hospital"))).alias("_r"))
+    env = n_pages.join(hosp, "chunk_id", "left").join(root, "chunk_id", "left")
+    return env.select(
+        "chunk_id",
+        "n_pages",
+        F.coalesce(F.transform("_r", lambda x: F.struct(x["hospital"].alias("hospital"))), _empty(S.ROOT_RECORD)).alias("root"),
+        F.coalesce(F.transform("_h", lambda x: x["record"]), _empty(S.HOSPITAL_RECORD)).alias("hospital"),
     )
-    # Invalid pages carry a NULL record list; they count as pages but add no records.
-    per_page = F.filter(F.transform("_h", lambda x: x["hosp"]), lambda h: h.isNotNull())
-    hospital = F.flatten(F.transform(per_page, lambda h: F.transform(h, lambda e: e["record"])))
-    root = F.filter(F.transform("_r", lambda x: x["root"]), lambda r: r.isNotNull())
-    return per_chunk.select("chunk_id", "n_pages", root.alias("root"), hospital.alias("hospital"))
 
 
 def envelope_summary(envelopes: DataFrame) -> DataFrame:
@@ -173,10 +195,8 @@ def run_normalize_pages(spark: SparkSession, pages: DataFrame, out: str, size: i
     JSON-lines file set per ``chunk_id=<n>`` folder, NULL fields kept, non-ASCII unescaped.
     """
     write_replace(quarantine(pages), f"{out}/quarantine", "parquet")
-    chunked = chunked_records(pages, size)
-    hosp = chunked.select("chunk_id", "dump_file", "page_pos", F.explode("hosp").alias("e")).select(
-        "chunk_id", "dump_file", "page_pos", "e.entity_key", "e.record.*"
-    )
+    chunked = chunk_pages(pages, size)
+    hosp = chunked.hospital.select("chunk_id", "dump_file", "page_pos", "entity_key", "record.*")
     write_json_partitioned(hosp, f"{out}/hospital", "chunk_id")
     write_json_partitioned(_chunk_root_rows(chunked), f"{out}/root", "chunk_id")
 
