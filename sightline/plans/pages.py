@@ -207,14 +207,14 @@ def json_type(schema: Column) -> Column:
 def leaf_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON value types each listing field takes in raw pages (quoted numbers and other drift).
 
-    Payloads are parsed as VARIANT, which keeps each member's JSON type.
+    Payloads are parsed as VARIANT, which keeps each member's JSON type; ``variant_explode``
+    yields the members of objects (arrays give members without a name, scalars none).
     """
     ents = unpivot_entities(_pages(spark, data_dir), PAGE_ID)
     hosp = ents.filter(F.col("entity_key").startswith(S.HOSPITAL_PREFIX))
-    v = hosp.select(F.try_parse_json("payload").alias("v"))
-    v = v.filter(F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT"))
-    members = v.select(F.explode(F.from_json(F.to_json("v"), "map<string,variant>")).alias("field", "value"))
-    typed = members.select("field", F.schema_of_variant("value").alias("_t"))
+    v = hosp.select(F.try_parse_json("payload").alias("v")).filter(F.col("v").isNotNull())
+    members = v.lateralJoin(spark.tvf.variant_explode(F.col("v").outer())).filter(F.col("key").isNotNull())
+    typed = members.select(F.col("key").alias("field"), F.schema_of_variant("value").alias("_t"))
     return typed.groupBy("field", json_type(F.col("_t")).alias("json_type")).agg(F.count(F.lit(1)).alias("n"))
 
 
