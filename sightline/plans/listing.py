@@ -24,9 +24,9 @@ def merged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_features(spark, data_dir).dropDuplicates()
 
 
-def run_listing_features(spark: SparkSession, envelope_path: str, out_path: str) -> None:
+def run_listing_features(spark: SparkSession, envelope_path: str, out_path: str, whole_files: bool = False) -> None:
     """Read envelope JSON files with the declared schema and append the listing table as CSV."""
-    chunks = read_envelope_files(spark, envelope_path)
+    chunks = read_envelope_files(spark, envelope_path, whole_files)
     write_csv_append(listing_features_from_envelopes(chunks).select(*S.LISTING_NAMES), out_path)
 
 
