@@ -75,9 +75,18 @@ def read_page_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("_metadata.file_path").alias("dump_file"), "page_pos", "fetched_at", "target_id", "page")
 
 
-def read_csv_parts(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """All CSV parts under ``path`` with headers; every column text unless ``schema`` is given."""
+def read_csv_parts(
+    spark: SparkSession, path: str, schema: StructType | None = None, dialect: str = "round_trip"
+) -> DataFrame:
+    """All CSV parts under ``path`` with headers; every column text unless ``schema`` is given.
+
+    ``dialect="round_trip"`` reads what ``write_csv_append`` writes (quoted, ``\\N`` for NULL,
+    line breaks inside values). ``dialect="default"`` reads files written with Spark's
+    default CSV options, where an empty value reads back as NULL and a line break ends a row.
+    """
     schema = schema or S.LISTING_TEXT
+    if dialect == "default":
+        return spark.read.option("header", "true").option("encoding", "UTF-8").schema(schema).csv(path)
     return spark.read.options(**CSV_READ).schema(schema).csv(path)
 
 

@@ -153,3 +153,24 @@ def test_envelope_file_spanning_lines(spark, scratch_dir):
     assert chunks.first().chunk_file.endswith("place_meta_1.json")
     rows = sorted((r.id, r.fsas_reviews_count, r.keywords_2) for r in listing_features_from_envelopes(chunks).collect())
     assert rows == [("5", 3, "b"), ("6", None, None)]
+
+
+def test_default_dialect_reads_plain_csv(spark, scratch_dir):
+    # Made-up rows written with Spark's default CSV options.
+    df = spark.createDataFrame([tuple(["x"] * len(S.LISTING_NAMES)), tuple([""] + ["y"] * (len(S.LISTING_NAMES) - 1))], S.LISTING_TEXT)
+    out = os.path.join(scratch_dir, "plain")
+    df.write.option("header", "true").csv(out)
+    back = sorted(tuple(r) for r in read_csv_parts(spark, out, dialect="default").collect())
+    assert back[0][0] is None and back[1][0] == "x"
+
+
+def test_profiles_with_length(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from sightline.operators.profiles import build_profiles, first_panoramas, listing_sightings, merge_sightings
+    from sightline.plans.profiles import profile_entities
+
+    ents = profile_entities(spark.read.parquet(os.path.join(data_dir, "place_pages.parquet")))
+    df = build_profiles(merge_sightings(listing_sightings(ents)), first_panoramas(ents), with_length=True)
+    assert df.columns == S.PROFILE_NAMES + ["description_length"]
+    assert df.filter(~F.col("description_length").eqNullSafe(F.length("description"))).count() == 0

@@ -101,3 +101,10 @@ def test_top_k_breaks_ties_by_the_order(spark):
     g = spark.createDataFrame([("x", "a", 2), ("x", "b", 2), ("x", "c", 1), ("y", "z", 1)], "g string, kw string, n int")
     got = sorted((r.g, r["rank"], r.kw) for r in top_k_per_group(g, ["g"], [F.col("n").desc(), F.col("kw")], 2).collect())
     assert got == [("x", 1, "a"), ("x", 2, "b"), ("y", 1, "z")]
+
+
+def test_long_chain_settles(spark):
+    # A chain of 300 listings, each linked to the next by a made-up shared number.
+    edges = [(f"n{i:04d}", f"h{i}") for i in range(300)] + [(f"n{i + 1:04d}", f"h{i}") for i in range(299)]
+    got = {r.node: r.label for r in connected_components(spark.createDataFrame(edges, "node string, hub string")).collect()}
+    assert set(got.values()) == {"n0000"} and len(got) == 300
