@@ -160,9 +160,9 @@ def test_default_dialect_reads_plain_csv(spark, scratch_dir):
     df = spark.createDataFrame([tuple(["x"] * len(S.LISTING_NAMES)), tuple([""] + ["y"] * (len(S.LISTING_NAMES) - 1))], S.LISTING_TEXT)
     out = os.path.join(scratch_dir, "plain")
     df.write.option("header", "true").csv(out)
-    first = sorted(r[0] or "" for r in read_csv_parts(spark, out, dialect="default").collect())
+    # With the default options an empty value reads back as NULL.
     got = [r[0] for r in read_csv_parts(spark, out, dialect="default").collect()]
-    assert sorted(got, key=lambda v: v or "") == [None, "x"] and first == ["", "x"]
+    assert sorted(got, key=lambda v: v or "") == [None, "x"]
 
 
 def test_profiles_with_length(spark, data_dir):
