@@ -1,16 +1,17 @@
 """Predict a listing's category from its text, for listings that have none.
 
 Per listing id the longest of its records' texts (name, description and keywords joined)
-is used. A hashing bag of words with IDF weights feeds a multinomial logistic
-regression trained on the listings that carry a category; the model then scores the
-listings without one. Training and scoring are Spark ML stages, distributed over the data.
+is used. A hashing bag of words feeds a multinomial naive Bayes model trained on the
+listings that carry a category; the model then scores the listings without one. Naive
+Bayes trains in one aggregation pass over the data (no iterations), and training and
+scoring are Spark ML stages, distributed over the data.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +36,13 @@ def listing_texts(chunks: DataFrame) -> DataFrame:
 
 
 def category_estimator() -> Pipeline:
-    """Tokenise, hash, weight by IDF and fit a multinomial logistic regression."""
+    """Tokenise, hash to term counts and fit a multinomial naive Bayes model."""
     return Pipeline(
         stages=[
             StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep"),
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_GAPS, gaps=True, toLowercase=True),
-            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES),
-            IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01, family="multinomial"),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES),
+            NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
         ]
     )
 
