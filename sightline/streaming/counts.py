@@ -1,8 +1,9 @@
 """Running counts over streamed pages: sightings per entity and pages per fetch day.
 
 Both keep their aggregates in Spark's checkpointed state store and emit, per micro-batch,
-only the groups that changed (update mode). The emitted rows go to a ``batch_id``
-partitioned table; the current value of a group is its row from the latest batch.
+only the groups that changed (update mode), and both keep an output table that is updated
+in place: only the partitions holding changed groups are rewritten, so a replayed batch
+writes the same values again.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from sightline import schemas as S
 from sightline.functions import key_id
 from sightline.operators.pages import with_parsed
-from sightline.streaming.common import latest_per_key, page_stream, read_batches, run_available, write_batch
+from sightline.streaming.common import latest_per_key, page_stream, run_available
 
 DAY_SECONDS = 86400
+BUCKETS = 64
 
 
 def _sightings(pages: DataFrame) -> DataFrame:
@@ -26,29 +28,65 @@ def _sightings(pages: DataFrame) -> DataFrame:
     return p.select("dump_file", "fetched_at", F.explode(ids).alias("entity_id"))
 
 
-def sighting_count_stream(spark: SparkSession, src: str, out: str, checkpoint: str, max_files: int | None = 1) -> None:
-    """Running (entity, dump) sighting aggregates; the per-entity view is ``read_sighting_counts``.
+def _overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
+def entity_bucket(entity_id, buckets: int):
+    """Bucket of an entity id (stable hash), which partitions the per-entity tables."""
+    return F.pmod(F.xxhash64(entity_id), F.lit(buckets)).cast("int")
 
-    State is keyed by (entity, dump), so a heavily re-crawled entity spreads over many small
-    state entries instead of one that grows with every dump.
+
+def sighting_count_stream(
+    spark: SparkSession, src: str, out: str, checkpoint: str, max_files: int | None = 1, buckets: int = BUCKETS
+) -> None:
+    """Keep ``out/entities`` (one row per entity) current as pages stream in.
+
+    The state store is keyed by (entity, dump), so a heavily re-crawled entity spreads over
+    many small entries instead of one that grows with every dump. Each batch's changed
+    (entity, dump) rows go to ``out/changes`` (per bucket and batch); the buckets they touch
+    are then recomputed from their changes and replaced in ``out/entities``.
     """
     agg = _sightings(page_stream(spark, src, max_files)).groupBy("entity_id", "dump_file").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min("fetched_at").alias("first_fetched"),
         F.max("fetched_at").alias("last_fetched"),
     )
-    run_available(agg, lambda b, i: write_batch(b, out, i), checkpoint, output_mode="update")
+    changes_path, entities_path = f"{out}/changes", f"{out}/entities"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.withColumn("bucket", entity_bucket(F.col("entity_id"), buckets)).withColumn(
+            "batch_id", F.lit(batch_id).cast("bigint")
+        ).cache()
+        try:
+            _overwrite(changed, changes_path, ["bucket", "batch_id"])
+            # At most ``buckets`` values, so this list is bounded.
+            touched = [r.bucket for r in changed.select("bucket").distinct().collect()]
+        finally:
+            changed.unpersist()
+        if not touched:
+            return
+        history = spark.read.parquet(changes_path).filter(F.col("bucket").isin(touched) & (F.col("batch_id") <= batch_id))
+        current = latest_per_key(history, ["entity_id", "dump_file"])
+        per_entity = current.groupBy("bucket", "entity_id").agg(
+            F.sum("n_rows").cast("bigint").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_dumps"),
+            F.min("first_fetched").alias("first_fetched"),
+            F.max("last_fetched").alias("last_fetched"),
+        )
+        _overwrite(per_entity, entities_path, ["bucket"])
+
+    run_available(agg, handle, checkpoint, output_mode="update")
 
 
 def read_sighting_counts(spark: SparkSession, out: str) -> DataFrame:
     """Per entity: page rows, distinct dumps, first and last fetch time."""
-    current = latest_per_key(read_batches(spark, out), ["entity_id", "dump_file"])
-    return current.groupBy("entity_id").agg(
-        F.sum("n_rows").cast("bigint").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_dumps"),
-        F.min("first_fetched").alias("first_fetched"),
-        F.max("last_fetched").alias("last_fetched"),
-    )
+    return spark.read.parquet(f"{out}/entities").select("entity_id", "n_rows", "n_dumps", "first_fetched", "last_fetched")
 
 
 def pages_per_day_stream(
@@ -57,7 +95,8 @@ def pages_per_day_stream(
     """Pages, invalid pages and listing sightings per UTC fetch day, with late rows updating their day.
 
     The watermark trails the latest fetch time by ``lateness``; state of older days is
-    dropped, and rows later than that would be too.
+    dropped, and rows later than that would be too. Each batch replaces the partitions of
+    the days it changed with their full current counts.
     """
     p = with_parsed(page_stream(spark, src, max_files))
     n_sight = F.when(
@@ -76,9 +115,9 @@ def pages_per_day_stream(
     )
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / DAY_SECONDS).cast("int"))
     out_rows = agg.select(day.alias("day"), "n_rows", "n_invalid", "n_sightings")
-    run_available(out_rows, lambda b, i: write_batch(b, out, i), checkpoint, output_mode="update")
+    run_available(out_rows, lambda b, i: _overwrite(b, out, ["day"]), checkpoint, output_mode="update")
 
 
 def read_pages_per_day(spark: SparkSession, out: str) -> DataFrame:
     """Current counts per day."""
-    return latest_per_key(read_batches(spark, out), ["day"]).select("day", "n_rows", "n_invalid", "n_sightings")
+    return spark.read.parquet(out).select(F.col("day").cast("date").alias("day"), "n_rows", "n_invalid", "n_sightings")
