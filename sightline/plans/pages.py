@@ -164,7 +164,12 @@ def _sighting_ids(pages: DataFrame, keep: list[str]) -> DataFrame:
 
 def entity_sighting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, in how many dumps and over what period each listing entity was seen."""
-    s = _sighting_ids(_pages(spark, data_dir), ["dump_file", "fetched_at"])
+    return sighting_counts(_pages(spark, data_dir))
+
+
+def sighting_counts(pages: DataFrame) -> DataFrame:
+    """Per listing entity: page rows, distinct dumps, first and last fetch time."""
+    s = _sighting_ids(pages, ["dump_file", "fetched_at"])
     return s.groupBy("entity_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("dump_file").alias("n_dumps"),

@@ -7,7 +7,8 @@ import os
 
 from sightline.operators.records import hospital_records
 from sightline.plans.profiles import profile_entities, profiles_from_entities
-from sightline.streaming.counts import pages_per_day_stream, read_pages_per_day
+from sightline.plans.pages import sighting_counts
+from sightline.streaming.counts import pages_per_day_stream, read_pages_per_day, read_sighting_counts, sighting_count_stream
 from sightline.streaming.distinct import distinct_page_stream, read_distinct_pages
 from sightline.streaming.ingest import ingest_envelopes, read_ingested
 from sightline.streaming.normalize import normalize_page_stream, read_normalized
@@ -122,3 +123,9 @@ def test_profile_upserts_equal_batch(spark, scratch_dir):
     # The first dump's name stays; the missing phone is filled later; the link resolves.
     assert (rows["1"].name, rows["1"].phone) == ("a", "010-1")
     assert rows["3"].lon == "127.5"
+
+
+def test_sighting_counts_stream_equals_batch(spark, scratch_dir):
+    out = _run_in_waves(spark, scratch_dir, lambda s, l, o, c: sighting_count_stream(s, l, o, c, max_files=1, buckets=4))
+    want = sighting_counts(_batch_pages(spark))
+    assert_same_rows(rows_of(read_sighting_counts(spark, out), want.columns), rows_of(want), "sightings")
