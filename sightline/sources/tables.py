@@ -33,13 +33,16 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` under the checkpoint root and cut its lineage.
+    """Write ``df`` as a Parquet table under the checkpoint root and read it back.
 
     Used where one intermediate feeds several branches of a plan, so that it is computed
-    once, and so that a lost executor recomputes from the staged files, not from the source.
+    once; the lineage then starts at the written table, so a lost executor re-reads staged
+    files instead of recomputing from the source. Parquet (rather than an RDD checkpoint)
+    keeps the staged rows compact and lets each branch read only the columns it needs.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
