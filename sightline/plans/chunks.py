@@ -205,3 +205,10 @@ def run_listing_features_from_pages(spark: SparkSession, pages: DataFrame, out:
     """Quarantine bad pages and append the listing table built straight from pages as CSV."""
     write_parquet(quarantine(pages), quarantine_out, mode="append")
     write_csv_append(features_from_pages(pages), out)
+
+
+# Reference SQL (DuckDB dialect), used by the tests as an oracle.
+ASSIGN_PAGE_CHUNKS_SQL = """
+SELECT dump_file, page_pos, page_ord, page_ord // 1000 + 1 AS chunk_id
+FROM (SELECT dump_file, page_pos, row_number() OVER (ORDER BY dump_file, page_pos) - 1 AS page_ord FROM place_pages)
+"""

@@ -340,3 +340,51 @@ def contact_format_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     out = per_field.filter(v.isNotNull() & (v != "")).withColumn("issue", issue)
     return out.filter(F.col("issue").isNotNull())
+
+
+# Reference SQL (DuckDB dialect), used by the tests as an oracle. A page is valid when it is
+# one JSON object; json_keys keeps repeated keys and their order.
+_VALID_PAGES = """(SELECT row_number() OVER () AS rid, * FROM place_pages
+                   WHERE page IS NOT NULL AND json_valid(page) AND json_type(page) = 'OBJECT')"""
+_PAGE_KEYS = f"(SELECT rid, dump_file, page_pos, fetched_at, unnest(json_keys(page)) AS k FROM {_VALID_PAGES})"
+
+PAGE_PARSE_QUARANTINE_SQL = """
+SELECT dump_file, page_pos, fetched_at, CASE WHEN page IS NULL THEN 'null' ELSE 'invalid' END AS reason, page
+FROM place_pages
+WHERE page IS NULL OR NOT json_valid(page) OR json_type(page) <> 'OBJECT'
+"""
+
+REPEATED_PAGE_KEYS_SQL = f"""
+SELECT dump_file, page_pos, k AS entity_key, CAST(count(*) AS INTEGER) AS occurrences
+FROM {_PAGE_KEYS} GROUP BY rid, dump_file, page_pos, k HAVING count(*) > 1
+"""
+
+ENTITY_SIGHTING_COUNTS_SQL = f"""
+WITH s AS (
+    SELECT DISTINCT rid, dump_file, fetched_at, trim(split_part(k, ':', 2)) AS entity_id
+    FROM {_PAGE_KEYS} WHERE starts_with(k, 'HospitalBase:')
+)
+SELECT entity_id, count(*) AS n_rows, count(DISTINCT dump_file) AS n_dumps,
+       min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
+FROM s GROUP BY entity_id
+"""
+
+ENTITY_KEY_VARIANTS_SQL = f"""
+WITH k AS (SELECT DISTINCT rid, k FROM {_PAGE_KEYS} WHERE contains(k, 'HospitalBase')),
+a AS (SELECT rid, k, CASE WHEN contains(k, ':') THEN substr(k, strpos(k, ':') + 1) END AS after FROM k)
+SELECT k AS entity_key, CASE WHEN contains(k, ':') THEN trim(split_part(k, ':', 2)) END AS trimmed_id,
+       count(*) AS n_rows
+FROM a WHERE NOT starts_with(k, 'HospitalBase:') OR coalesce(after <> trim(after), false)
+GROUP BY k
+"""
+
+PAGE_KEY_TYPES_SQL = f"""
+WITH k AS (SELECT DISTINCT rid, k, split_part(k, ':', 1) AS entity_type,
+                  CASE WHEN contains(k, ':') THEN trim(substr(k, strpos(k, ':') + 1)) END AS entity_id
+           FROM {_PAGE_KEYS})
+SELECT entity_type,
+       CASE WHEN entity_type = 'ROOT_QUERY' THEN 'root' WHEN entity_type = 'HospitalBase' THEN 'hospital'
+            ELSE 'other' END AS route,
+       count(*) AS n_keys, count(DISTINCT rid) AS n_pages, count(DISTINCT entity_id) AS n_ids
+FROM k GROUP BY entity_type
+"""

@@ -8,6 +8,8 @@ import duckdb
 import pytest
 
 from sightline.plans import chunk_reports as C
+from sightline.plans import chunks as K
+from sightline.plans import pages as P
 from sightline.plans import exports as X
 from sightline.plans import listing as L
 from sightline.plans import listing_reports as R
@@ -44,6 +46,12 @@ CASES = [
     ("root_counter_rollup", R.root_counter_rollup, R.ROOT_COUNTER_ROLLUP_SQL),
     ("merge_listing_exports", X.merge_listing_exports, X.MERGE_LISTING_EXPORTS_SQL),
     ("convert_exports_parquet", X.convert_exports_parquet, X.CONVERT_EXPORTS_PARQUET_SQL),
+    ("page_parse_quarantine", P.page_parse_quarantine, P.PAGE_PARSE_QUARANTINE_SQL),
+    ("repeated_page_keys", P.repeated_page_keys, P.REPEATED_PAGE_KEYS_SQL),
+    ("entity_sighting_counts", P.entity_sighting_counts, P.ENTITY_SIGHTING_COUNTS_SQL),
+    ("entity_key_variants", P.entity_key_variants, P.ENTITY_KEY_VARIANTS_SQL),
+    ("page_key_types", P.page_key_types, P.PAGE_KEY_TYPES_SQL),
+    ("assign_page_chunks", K.assign_page_chunks, K.ASSIGN_PAGE_CHUNKS_SQL),
 ]
 
 
