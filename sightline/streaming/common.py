@@ -50,13 +50,13 @@ def page_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
     )
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch into ``batch_id=<n>``, replacing that partition only."""
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch into ``[<partition_by>/]batch_id=<n>``, replacing those partitions only."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*(partition_by or []), "batch_id")
         .parquet(path)
     )
 
