@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
@@ -81,19 +82,26 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def run_available(
-    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append"
-) -> None:
-    """Process everything available now through ``handler`` in micro-batches, then stop."""
-    q = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .foreachBatch(handler)
-        .start()
-    )
+    stream: DataFrame,
+    handler: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    output_mode: str = "append",
+    every: str | None = None,
+) -> StreamingQuery | None:
+    """Run ``handler`` on each micro-batch of ``stream``.
+
+    By default everything available now is processed and the call returns when it is done
+    (a scheduled job). With ``every`` (such as ``"5 minutes"``) the query keeps running and
+    its handle is returned.
+    """
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
+    return None
 
 
 __all__ = [
