@@ -62,7 +62,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType | None = None, before: int | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """All written batches (or those before ``before``); None when nothing was written yet."""
     try:
         df = spark.read.parquet(path)

@@ -43,8 +43,14 @@ def entity_bucket(entity_id, buckets: int):
 
 
 def sighting_count_stream(
-    spark: SparkSession, src: str, out: str, checkpoint: str, max_files: int | None = 1, buckets: int = BUCKETS
-) -> None:
+    spark: SparkSession,
+    src: str,
+    out: str,
+    checkpoint: str,
+    max_files: int | None = 1,
+    buckets: int = BUCKETS,
+    every: str | None = None,
+):
     """Keep ``out/entities`` (one row per entity) current as pages stream in.
 
     The state store is keyed by (entity, dump), so a heavily re-crawled entity spreads over
@@ -81,7 +87,7 @@ def sighting_count_stream(
         )
         _overwrite(per_entity, entities_path, ["bucket"])
 
-    run_available(agg, handle, checkpoint, output_mode="update")
+    return run_available(agg, handle, checkpoint, output_mode="update", every=every)
 
 
 def read_sighting_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -90,8 +96,14 @@ def read_sighting_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def pages_per_day_stream(
-    spark: SparkSession, src: str, out: str, checkpoint: str, lateness: str = "30 days", max_files: int | None = 1
-) -> None:
+    spark: SparkSession,
+    src: str,
+    out: str,
+    checkpoint: str,
+    lateness: str = "30 days",
+    max_files: int | None = 1,
+    every: str | None = None,
+):
     """Pages, invalid pages and listing sightings per UTC fetch day, with late rows updating their day.
 
     The watermark trails the latest fetch time by ``lateness``; state of older days is
@@ -115,7 +127,7 @@ def pages_per_day_stream(
     )
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / DAY_SECONDS).cast("int"))
     out_rows = agg.select(day.alias("day"), "n_rows", "n_invalid", "n_sightings")
-    run_available(out_rows, lambda b, i: _overwrite(b, out, ["day"]), checkpoint, output_mode="update")
+    return run_available(out_rows, lambda b, i: _overwrite(b, out, ["day"]), checkpoint, output_mode="update", every=every)
 
 
 def read_pages_per_day(spark: SparkSession, out: str) -> DataFrame:

@@ -33,8 +33,14 @@ def envelope_stream(spark: SparkSession, src: str, key_pattern: str = r"^(.*)$",
 
 
 def ingest_envelopes(
-    spark: SparkSession, src: str, out: str, checkpoint: str, key_pattern: str = r"^(.*)$", max_files: int | None = 1
-) -> None:
+    spark: SparkSession,
+    src: str,
+    out: str,
+    checkpoint: str,
+    key_pattern: str = r"^(.*)$",
+    max_files: int | None = 1,
+    every: str | None = None,
+):
     """Turn every envelope file not yet ingested into listing rows under ``out/rows``."""
     rows_path, ledger_path = f"{out}/rows", f"{out}/ledger"
 
@@ -52,7 +58,7 @@ def ingest_envelopes(
         finally:
             earliest.unpersist()
 
-    run_available(envelope_stream(spark, src, key_pattern, max_files), handle, checkpoint)
+    return run_available(envelope_stream(spark, src, key_pattern, max_files), handle, checkpoint, every=every)
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:

@@ -14,7 +14,9 @@ from sightline.operators.records import hospital_records, root_records
 from sightline.streaming.common import page_stream, read_batches, run_available, write_batch
 
 
-def normalize_page_stream(spark: SparkSession, src: str, out: str, checkpoint: str, max_files: int | None = 1) -> None:
+def normalize_page_stream(
+    spark: SparkSession, src: str, out: str, checkpoint: str, max_files: int | None = 1, every: str | None = None
+):
     """Normalise every landed dump under ``src`` into ``out/{hospital,root,quarantine}``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -26,7 +28,7 @@ def normalize_page_stream(spark: SparkSession, src: str, out: str, checkpoint: s
         finally:
             pages.unpersist()
 
-    run_available(page_stream(spark, src, max_files), handle, checkpoint)
+    return run_available(page_stream(spark, src, max_files), handle, checkpoint, every=every)
 
 
 def read_normalized(spark: SparkSession, out: str, kind: str = "hospital") -> DataFrame:

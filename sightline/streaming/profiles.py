@@ -81,8 +81,14 @@ def upsert_buckets(
 
 
 def upsert_profile_stream(
-    spark: SparkSession, src: str, out: str, checkpoint: str, max_files: int | None = 1, buckets: int = BUCKETS
-) -> None:
+    spark: SparkSession,
+    src: str,
+    out: str,
+    checkpoint: str,
+    max_files: int | None = 1,
+    buckets: int = BUCKETS,
+    every: str | None = None,
+):
     """Merge every landed dump into the entity and panorama state under ``out``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -96,7 +102,7 @@ def upsert_profile_stream(
         finally:
             pages.unpersist()
 
-    run_available(page_stream(spark, src, max_files), handle, checkpoint)
+    return run_available(page_stream(spark, src, max_files), handle, checkpoint, every=every)
 
 
 def _read_state(spark: SparkSession, path: str) -> DataFrame:

@@ -129,3 +129,16 @@ def test_sighting_counts_stream_equals_batch(spark, scratch_dir):
     out = _run_in_waves(spark, scratch_dir, lambda s, l, o, c: sighting_count_stream(s, l, o, c, max_files=1, buckets=4))
     want = sighting_counts(_batch_pages(spark))
     assert_same_rows(rows_of(read_sighting_counts(spark, out), want.columns), rows_of(want), "sightings")
+
+
+def test_continuous_run_reaches_the_same_counts(spark, scratch_dir):
+    land, out, ckpt = (os.path.join(scratch_dir, x) for x in ("land", "out", "ckpt"))
+    _land_two_dumps(land)
+    _land_second(land)
+    q = pages_per_day_stream(spark, land, out, ckpt, max_files=1, every="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = sorted((str(r.day), r.n_rows) for r in read_pages_per_day(spark, out).collect())
+    assert got == [("2026-03-02", 1), ("2026-03-10", 3), ("2026-03-12", 2)]
