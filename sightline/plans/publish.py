@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -9,8 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from sightline import schemas as S
 from sightline.operators.listing import listing_features_from_envelopes
 from sightline.plans.chunks import envelope_summary, pack_envelopes
-from sightline.sources import read_spread, work_dir
-from sightline.sources.tables import checkpoint_root
+from sightline.sources import read_spread, stage, work_dir
 from sightline.sources.files import write_replace
 
 
@@ -51,10 +52,14 @@ def rerun_chunks_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _norm(path: str) -> str:
+    """A path in one comparable form: local paths absolute and without ``file:``."""
     p = path.rstrip("/")
     for scheme in ("file://", "file:"):
         if p.startswith(scheme):
             p = p[len(scheme):]
+            break
+    if "://" not in p:
+        p = os.path.abspath(p)
     return p
 
 
@@ -73,8 +78,7 @@ def publish_envelopes(spark: SparkSession, pages: DataFrame, sources: list[str],
     read before the old output is removed.
     """
     check_target(target, sources)
-    checkpoint_root(spark)
-    envelopes = pack_envelopes(pages).select("chunk_id", "n_pages", "root", "hospital").checkpoint(eager=True)
+    envelopes = stage(pack_envelopes(pages).select("chunk_id", "n_pages", "root", "hospital"))
     write_replace(envelopes, target, "json")
 
 
