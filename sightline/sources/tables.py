@@ -42,7 +42,9 @@ def stage(df: DataFrame) -> DataFrame:
     """
     path = work_dir(df.sparkSession, "stage")
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Small staged files are packed into few read splits; spread them again when that
+    # leaves cores idle (a large staged table reads as many splits and is left alone).
+    return spread(df.sparkSession.read.parquet(path))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
