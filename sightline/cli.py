@@ -52,6 +52,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "listing_name_changes": pages.listing_name_changes,
     "late_pages_per_dump": pages.late_pages_per_dump,
     "contact_format_issues": pages.contact_format_issues,
+    "keyword_trends_by_month": pages.keyword_trends_by_month,
     "assign_page_chunks": chunks.assign_page_chunks,
     "pack_chunk_envelopes": chunks.pack_chunk_envelopes,
     "entity_profiles": profiles.entity_profiles,

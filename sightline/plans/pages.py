@@ -388,3 +388,22 @@ SELECT entity_type,
        count(*) AS n_keys, count(DISTINCT rid) AS n_pages, count(DISTINCT entity_id) AS n_ids
 FROM k GROUP BY entity_type
 """
+
+
+def keyword_trends_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fetch month (UTC) and keyword: listings carrying it, and their share of the month's listings.
+
+    Listings are distinct trimmed entity ids of the month's sightings; a listing carries a
+    keyword when any of its sightings that month lists it. Shows how keyword use shifts.
+    """
+    pages = _pages(spark, data_dir)
+    month = F.date_trunc("month", F.to_utc_timestamp(F.col("fetched_at"), F.current_timezone()))
+    recs = hospital_records(pages, keep=["dump_file", "page_pos", "fetched_at"], fields=["keywords"])
+    recs = recs.select(
+        F.to_date(month).alias("month"), F.trim(key_after_colon(F.col("entity_key"))).alias("entity_id"), "keywords"
+    )
+    listings = recs.select("month", "entity_id").distinct().groupBy("month").agg(F.count(F.lit(1)).alias("n_listings"))
+    pairs = recs.select("month", "entity_id", F.explode("keywords").alias("keyword")).filter(F.col("keyword").isNotNull())
+    counts = pairs.distinct().groupBy("month", "keyword").agg(F.count(F.lit(1)).alias("n_ids"))
+    out = counts.join(listings, "month")
+    return out.select("month", "keyword", "n_ids", (F.col("n_ids") / F.col("n_listings")).alias("share"))

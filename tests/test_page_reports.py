@@ -264,3 +264,25 @@ def test_late_pages_per_dump(spark, data_dir):
         q1, q3 = srt[(len(srt) - 1) // 4], srt[(3 * (len(srt) - 1)) // 4]
         spread = max(srt) - min(srt)
         assert abs(fence - (q1 - 1.5 * (q3 - q1))) <= 0.2 * spread + 1
+
+
+def test_keyword_trends_by_month(spark, data_dir):
+    import datetime as dt
+
+    listings, carriers = defaultdict(set), defaultdict(set)
+    for r in _page_rows(data_dir):
+        ok, kv = ref.parse_page(r["page"])
+        if not ok:
+            continue
+        t = r["fetched_at"].astimezone(dt.timezone.utc)
+        month = dt.date(t.year, t.month, 1)
+        for k, v in kv:
+            if not k.startswith("HospitalBase:"):
+                continue
+            eid = k.split(":", 1)[1].strip()
+            listings[month].add(eid)
+            for kw in ref.hospital_record(ref.to_plain(v))["keywords"] or []:
+                if kw is not None:
+                    carriers[(month, kw)].add(eid)
+    want = [(m, kw, len(ids), round(len(ids) / len(listings[m]), 9)) for (m, kw), ids in carriers.items()]
+    assert_same_rows(rows_of(pages.keyword_trends_by_month(spark, data_dir)), want, "keyword trends")
