@@ -13,6 +13,7 @@ Layout:
 * ``operators``  DataFrame -> DataFrame building blocks (parse, unpivot, join, merge)
 * ``plans``      end-to-end jobs and reports, each a function of (spark, data_dir)
 * ``streaming``  incremental versions of the jobs on Structured Streaming
+* ``cli``        command line: run a report or a file job and write its result
 """
 
 __version__ = "0.1.0"
