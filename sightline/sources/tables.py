@@ -17,12 +17,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a table that arrives in fewer splits than the cluster has cores.
 
     A few large Parquet row groups scan as a few tasks, and everything up to the first
-    shuffle (JSON parsing above all) would run on that many cores. When the scan has fewer
-    partitions than ``min_partitions`` (default: the default parallelism), the rows are
-    dealt round-robin over that many partitions; a scan that is already wide is left alone.
+    shuffle (JSON parsing above all) would run on that many cores. When the scan would keep
+    fewer than half of ``min_partitions`` (default: the default parallelism) busy, the rows
+    are dealt round-robin over that many partitions. A scan that is already wide, as any
+    large input is, is left alone and costs no shuffle.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if 2 * df.rdd.getNumPartitions() > target:
         return df
     return df.repartition(target)
 
