@@ -135,6 +135,7 @@ def parser() -> argparse.ArgumentParser:
     lf.add_argument("--envelopes", required=True)
     lf.add_argument("--out", required=True)
     lf.add_argument("--whole-files", action="store_true", help="each file is one envelope spanning lines")
+    lf.add_argument("--files", type=int, default=None, help="number of CSV parts to append (1 for a single part)")
     for name, text in (("normalize", "quarantine pages and write records as JSON chunk files"),
                        ("profiles", "quarantine pages and append the profile table as CSV"),
                        ("listing-from-pages", "quarantine pages and append the listing table as CSV")):
@@ -162,7 +163,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "report":
         write(REPORTS[args.name](spark, args.data), args.out, args.format, args.mode)
     elif args.command == "listing-features":
-        listing.run_listing_features(spark, args.envelopes, args.out, whole_files=args.whole_files)
+        listing.run_listing_features(spark, args.envelopes, args.out, whole_files=args.whole_files, files=args.files)
     elif args.command == "normalize":
         chunks.run_normalize_pages(spark, read_pages(spark, args.pages, args.layout), args.out)
     elif args.command == "profiles":

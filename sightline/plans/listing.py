@@ -24,10 +24,15 @@ def merged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_features(spark, data_dir).dropDuplicates()
 
 
-def run_listing_features(spark: SparkSession, envelope_path: str, out_path: str, whole_files: bool = False) -> None:
-    """Read envelope JSON files with the declared schema and append the listing table as CSV."""
+def run_listing_features(
+    spark: SparkSession, envelope_path: str, out_path: str, whole_files: bool = False, files: int | None = None
+) -> None:
+    """Read envelope JSON files with the declared schema and append the listing table as CSV.
+
+    ``files=1`` appends exactly one CSV part per run.
+    """
     chunks = read_envelope_files(spark, envelope_path, whole_files)
-    write_csv_append(listing_features_from_envelopes(chunks).select(*S.LISTING_NAMES), out_path)
+    write_csv_append(listing_features_from_envelopes(chunks).select(*S.LISTING_NAMES), out_path, files)
 
 
 # Reference SQL (DuckDB dialect) for the listing table, used by the tests as an oracle.

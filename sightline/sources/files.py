@@ -90,8 +90,14 @@ def read_csv_parts(
     return spark.read.options(**CSV_READ).schema(schema).csv(path)
 
 
-def write_csv_append(df: DataFrame, path: str) -> None:
-    """Append one CSV part set with a header to ``path`` (UTF-8)."""
+def write_csv_append(df: DataFrame, path: str, files: int | None = None) -> None:
+    """Append one CSV part set with a header to ``path`` (UTF-8).
+
+    Parts are written in parallel; ``files`` asks for that many parts (``files=1`` gives one
+    part per run, written by one task).
+    """
+    if files:
+        df = df.repartition(files)
     df.write.mode("append").options(**CSV_WRITE).csv(path)
 
 

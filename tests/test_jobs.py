@@ -58,7 +58,8 @@ def test_envelope_files_give_the_same_listing_table(spark, data_dir, scratch_dir
     env_dir, csv_dir = os.path.join(scratch_dir, "envelopes"), os.path.join(scratch_dir, "listing")
     write_envelopes(pack_envelopes(pages), env_dir)
     assert len(glob.glob(os.path.join(env_dir, "chunk_id=*"))) >= 1
-    run_listing_features(spark, env_dir, csv_dir)
+    run_listing_features(spark, env_dir, csv_dir, files=1)
+    assert len(glob.glob(os.path.join(csv_dir, "*.csv"))) == 1
     back = read_csv_parts(spark, csv_dir, S.LISTING)
     assert_same_rows(rows_of(back), rows_of(features_from_pages(pages)), "listing table via envelope files")
 
