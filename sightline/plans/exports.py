@@ -97,3 +97,13 @@ def _typed_sql(name: str) -> str:
 
 
 CONVERT_EXPORTS_PARQUET_SQL = "SELECT export_file, " + ", ".join(_typed_sql(n) for n in S.LISTING_NAMES) + " FROM listing_exports"
+
+_DIFFERS = ", ".join(
+    f"CASE WHEN count(DISTINCT {n}) > 1 OR (count({n}) > 0 AND count({n}) < count(*)) THEN '{n}' END"
+    for n in S.LISTING_NAMES
+)
+EXPORT_ID_VERSIONS_SQL = f"""
+SELECT id, count(*) AS n_versions, list_filter([{_DIFFERS}], lambda x: x IS NOT NULL) AS differing_columns
+FROM ({MERGE_LISTING_EXPORTS_SQL}) WHERE id IS NOT NULL
+GROUP BY id HAVING count(*) >= 2
+"""

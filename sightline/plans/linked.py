@@ -48,3 +48,18 @@ def normalized_name_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_ids"), F.sort_array(F.collect_list("id")).alias("ids")
     )
     return groups.filter(F.col("n_ids") >= 2)
+
+
+# Reference SQL (DuckDB dialect), used by the tests as an oracle.
+NORMALIZED_NAME_DUPLICATES_SQL = r"""
+WITH e AS (SELECT unnest(hospital) AS h FROM listing_chunks),
+n AS (
+    SELECT DISTINCT h.id AS id,
+           trim(regexp_replace(lower(nfc_normalize(h.name)), '[\s\p{Z}]+', ' ', 'g')) AS norm_name,
+           trim(regexp_replace(lower(nfc_normalize(h.road_address)), '[\s\p{Z}]+', ' ', 'g')) AS norm_address
+    FROM e WHERE h.id IS NOT NULL AND h.name IS NOT NULL AND h.road_address IS NOT NULL
+)
+SELECT norm_name, norm_address, count(*) AS n_ids, list_sort(list(id)) AS ids
+FROM n WHERE norm_name <> '' AND norm_address <> ''
+GROUP BY norm_name, norm_address HAVING count(*) >= 2
+"""

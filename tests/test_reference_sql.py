@@ -11,6 +11,7 @@ from sightline.plans import chunk_reports as C
 from sightline.plans import chunks as K
 from sightline.plans import pages as P
 from sightline.plans import exports as X
+from sightline.plans import linked as N
 from sightline.plans import listing as L
 from sightline.plans import listing_reports as R
 
@@ -52,6 +53,8 @@ CASES = [
     ("entity_key_variants", P.entity_key_variants, P.ENTITY_KEY_VARIANTS_SQL),
     ("page_key_types", P.page_key_types, P.PAGE_KEY_TYPES_SQL),
     ("assign_page_chunks", K.assign_page_chunks, K.ASSIGN_PAGE_CHUNKS_SQL),
+    ("export_id_versions", X.export_id_versions, X.EXPORT_ID_VERSIONS_SQL),
+    ("normalized_name_duplicates", N.normalized_name_duplicates, N.NORMALIZED_NAME_DUPLICATES_SQL),
 ]
 
 
