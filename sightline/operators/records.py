@@ -1,8 +1,9 @@
 """Typed listing and root records from page payloads (routing and renaming).
 
 Payloads are parsed with declared schemas. A JSON value of the wrong type becomes NULL
-(for example a quoted score ``"4.52"`` in a double field), a number in a text field becomes
-its decimal text, and an object inside a list of text (the images) becomes its JSON text.
+(for example a quoted score ``"4.52"`` in a double field, or ``true`` in a text field), a
+number in a text field becomes its decimal text, and an object inside the list of images
+becomes its JSON text.
 """
 
 from __future__ import annotations
@@ -13,8 +14,11 @@ from pyspark.sql.types import StructField, StructType
 
 from sightline import schemas as S
 from sightline.operators.pages import JSON_OPTIONS, unpivot_entities
+from sightline.operators.typed_json import parse_typed
 
 PAGE_ID = ["dump_file", "page_pos"]
+# The images list may hold objects, kept as their JSON text.
+IMAGES = frozenset({"images"})
 
 
 def payload_schema(fields: list[str] | None = None) -> StructType:
@@ -30,7 +34,7 @@ def hospital_payload(payload: Column, fields: list[str] | None = None) -> Column
     With ``fields`` (record names) only those are parsed into values; the parser still reads
     the whole text but builds nothing for the other members.
     """
-    return F.from_json(payload, payload_schema(fields), JSON_OPTIONS)
+    return parse_typed(payload, payload_schema(fields), keep_text=IMAGES)
 
 
 def hospital_columns(parsed: Column, fields: list[str] | None = None) -> list[Column]:
@@ -70,7 +74,7 @@ def root_member(payload: Column, member: str = S.ROOT_MEMBER) -> tuple[Column, C
     """
     as_map = F.from_json(payload, "map<string,string>", JSON_OPTIONS)
     present = F.coalesce(F.array_contains(F.map_keys(as_map), F.lit(member)), F.lit(False))
-    typed = F.from_json(payload, S.ROOT_RECORD, JSON_OPTIONS).getField(member)
+    typed = parse_typed(payload, S.ROOT_RECORD).getField(member)
     return present, typed
 
 

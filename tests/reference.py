@@ -33,7 +33,7 @@ HOSPITAL_FIELDS = [
     ("visitorReviewsScore", "visitor_reviews_score", "d"),
     ("visitorReviewsTotal", "visitor_reviews_total", "i"),
     ("visitorReviewsTextReviewTotal", "visitor_reviews_text_review_total", "i"),
-    ("images", "images", "as"),
+    ("images", "images", "img"),
     ("homepages", "homepages", "hp"),
     ("naverBookingUrl", "booking_url", "s"),
     ("talktalkUrl", "talktalk_url", "s"),
@@ -122,8 +122,12 @@ def as_str_array(v, objects_as_json=False):
         return None
     out = []
     for x in v:
-        if isinstance(x, (dict, list)):
-            out.append(json.dumps(x, ensure_ascii=False, separators=(",", ":")) if objects_as_json else None)
+        if isinstance(x, dict) and objects_as_json:
+            out.append(json.dumps(x, ensure_ascii=False, separators=(",", ":")))
+        elif objects_as_json and isinstance(x, bool):
+            out.append("true" if x else "false")
+        elif objects_as_json and isinstance(x, list):
+            out.append(json.dumps(x, ensure_ascii=False, separators=(",", ":")))
         else:
             out.append(as_string(x))
     return out
@@ -148,6 +152,8 @@ def typed_field(kind, v):
     if kind == "d":
         return as_double(v)
     if kind == "as":
+        return as_str_array(v)
+    if kind == "img":
         return as_str_array(v, objects_as_json=True)
     if kind == "rs":
         return {"keyword": as_string(v.get("keyword"))} if isinstance(v, dict) else None

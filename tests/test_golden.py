@@ -101,3 +101,35 @@ def test_profile_cells(golden_pages):
     assert (e11.is_smart_phone, e22.is_smart_phone) == (False, True)
     assert (e11.zero_pay, e22.zero_pay) == (True, True)
     assert (e11.lon, e22.lon) == ("127.5", None)
+
+
+def test_values_of_the_wrong_type(spark):
+    # Made-up payloads whose members carry JSON values of unexpected types.
+    page = {
+        "HospitalBase:9": {
+            "id": 9, "name": True, "category": {"a": 1}, "phone": ["010"], "road": 12.5,
+            "visitorReviewsScore": "4.52", "visitorReviewsTotal": 3.5, "categoryCount": "2",
+            "keywords": ["a", 1, True, None, {"b": 2}], "images": [{"u": "x", "a": 1}, "p"],
+            "reviewSettings": {"keyword": False}, "coordinate": {"x": 127.25, "y": [37]},
+            "homepages": {"repr": {"url": 5, "type": {"t": 1}, "order": "0", "isDeadUrl": "false"}, "etc": "none"},
+        },
+        "ROOT_QUERY": {"hospital": {"base": {"__ref": True}, "fsasReviews": {"total": "7"}}},
+    }
+    t = datetime.datetime(2026, 3, 2)
+    rows = [{"dump_file": "d", "page_pos": 0, "fetched_at": t, "target_id": None, "page": json.dumps(page)}]
+    df = spark.createDataFrame([tuple(r.values()) for r in rows], "dump_file string, page_pos int, fetched_at timestamp, target_id string, page string")
+    from sightline import schemas as S
+    from sightline.operators.records import hospital_records, root_records
+
+    import reference as ref
+    from compare import assert_same_rows, dict_rows, rows_of
+
+    got = hospital_records(df)
+    want = ref.hospital_records(rows)
+    assert_same_rows(rows_of(got), dict_rows(want, got.columns), "wrong types")
+    r = got.first()
+    assert (r.id, r.name, r.category, r.phone, r.road) == ("9", None, None, None, "12.5")
+    assert r.keywords == ["a", "1", None, None, None] and r.images == ['{"u":"x","a":1}', "p"]
+    assert r.coordinate.x == "127.25" and r.coordinate.y is None and r.homepages.etc is None
+    roots = root_records(df).first()
+    assert roots.base_ref is None and roots.fsas_reviews_total is None
