@@ -62,9 +62,9 @@ def hospital_records(
     """
     keep = PAGE_ID if keep is None else keep
     ents = route_hospitals(unpivot_entities(pages, keep))
-    parsed = hospital_payload(F.col("payload"), fields)
     pos = ["key_pos"] if with_key_pos else []
-    return ents.select(*keep, *pos, "entity_key", *hospital_columns(parsed, fields))
+    parsed = ents.select(*keep, *pos, "entity_key", hospital_payload(F.col("payload"), fields).alias("_p"))
+    return parsed.select(*keep, *pos, "entity_key", *hospital_columns(F.col("_p"), fields))
 
 
 def root_member(payload: Column, member: str = S.ROOT_MEMBER) -> tuple[Column, Column]:
@@ -86,9 +86,10 @@ def root_records(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = PAGE_ID if keep is None else keep
     roots = route_exact(unpivot_entities(pages, keep), S.ROOT_KEY)
     present, h = root_member(F.col("payload"))
-    return roots.filter(present).select(
+    parsed = roots.filter(present).select(*keep, h.alias("_h"))
+    return parsed.select(
         *keep,
-        h["base"]["__ref"].alias("base_ref"),
-        h["fsasReviews"]["total"].alias("fsas_reviews_total"),
-        h["kinQna"]["answerCount"].alias("kin_qna_answer_count"),
+        F.col("_h.base.__ref").alias("base_ref"),
+        F.col("_h.fsasReviews.total").alias("fsas_reviews_total"),
+        F.col("_h.kinQna.answerCount").alias("kin_qna_answer_count"),
     )

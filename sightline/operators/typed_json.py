@@ -2,10 +2,11 @@
 
 A plain ``from_json`` copies any JSON value into a text field: ``true`` becomes ``"true"``
 and an object becomes its JSON text. Payload text fields must hold a JSON string or
-number, and anything else counts as a value of the wrong type. So the payload is parsed
-once with every text leaf read as VARIANT, which keeps the JSON type, and each leaf is
-turned into text only when it is a string or a number. All other leaves are read with
-their declared types as before.
+number, and anything else counts as a value of the wrong type. Every payload is parsed
+the plain way first; only a payload with a text leaf that reads ``true``, ``false`` or
+starts with ``{`` or ``[`` (rare) is parsed again with its text leaves read as VARIANT,
+which keeps the JSON type, so that each leaf becomes text only when it is a string or a
+number. Both parses give the declared types.
 """
 
 from __future__ import annotations
@@ -50,13 +51,57 @@ def _from_probe(c: Column, dt: DataType, keep_text: bool) -> Column:
     return c
 
 
-def parse_typed(text: Column, schema: StructType, keep_text: frozenset[str] = frozenset()) -> Column:
-    """Parse JSON ``text`` into ``schema`` with strict text leaves.
+def _suspect(c: Column, dt: DataType, keep_text: bool) -> Column:
+    """True when a plainly parsed value has a text leaf that may not have been a JSON string.
 
-    Members named in ``keep_text`` keep the plain behaviour, so an object in a list of text
-    becomes its JSON text (document key order preserved).
+    Built from codegen-friendly expressions only (no per-element lambdas), since it runs on
+    every payload.
     """
+    if keep_text:
+        return F.lit(False)
+    if isinstance(dt, StringType):
+        odd = c.isin("true", "false") | c.startswith("{") | c.startswith("[")
+        return F.coalesce(odd, F.lit(False))
+    if isinstance(dt, StructType):
+        return _any([_suspect(c.getField(f.name), f.dataType, keep_text) for f in dt.fields])
+    if isinstance(dt, ArrayType):
+        return _suspect_texts(c, dt.elementType)
+    return F.lit(False)
+
+
+def _suspect_texts(arr: Column, element: DataType) -> Column:
+    """The array form of ``_suspect``: text elements (or text fields of struct elements)."""
+    if isinstance(element, StringType):
+        literal = F.arrays_overlap(arr, F.array(F.lit("true"), F.lit("false")))
+        nested = F.concat_ws("\x01", arr).rlike(r"(^|\x01)[\[{]")
+        return F.coalesce(literal, F.lit(False)) | F.coalesce(nested, F.lit(False))
+    if isinstance(element, StructType):
+        return _any([_suspect_texts(arr.getField(f.name), f.dataType) for f in element.fields])
+    return F.lit(False)
+
+
+def _any(flags: list[Column]) -> Column:
+    out = F.lit(False)
+    for f in flags:
+        out = out | f
+    return out
+
+
+def strict_parse(text: Column, schema: StructType, keep_text: frozenset[str] = frozenset()) -> Column:
+    """Parse JSON ``text`` into ``schema``, text leaves read as VARIANT and kept only for strings and numbers."""
     probe = StructType([StructField(f.name, _probe_type(f.dataType, f.name in keep_text), True) for f in schema.fields])
     parsed = F.from_json(text, probe, JSON_OPTIONS)
     fields = [_from_probe(parsed.getField(f.name), f.dataType, f.name in keep_text).alias(f.name) for f in schema.fields]
-    return F.when(parsed.isNotNull(), F.struct(*fields))
+    return F.struct(*fields)
+
+
+def parse_typed(text: Column, schema: StructType, keep_text: frozenset[str] = frozenset()) -> Column:
+    """Parse JSON ``text`` into ``schema`` with strict text leaves.
+
+    Members named in ``keep_text`` keep the plain behaviour, so an object in a list of text
+    becomes its JSON text (document key order preserved). The result is one expression;
+    project it into a column once before reading several of its members.
+    """
+    plain = F.from_json(text, schema, JSON_OPTIONS)
+    suspect = _any([_suspect(plain.getField(f.name), f.dataType, f.name in keep_text) for f in schema.fields])
+    return F.when(suspect, strict_parse(text, schema, keep_text)).otherwise(plain)

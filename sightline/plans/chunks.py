@@ -70,9 +70,8 @@ def _hospital_per_key(entities: DataFrame) -> DataFrame:
     one record before the shuffle, however many copies a page has.
     """
     h = entities.filter(F.col("entity_key").startswith(S.HOSPITAL_PREFIX))
-    rec = h.select(
-        *PAGE_KEY, "key_pos", "entity_key", F.struct(*hospital_columns(hospital_payload(F.col("payload")))).alias("record")
-    )
+    parsed = h.select(*PAGE_KEY, "key_pos", "entity_key", hospital_payload(F.col("payload")).alias("_p"))
+    rec = parsed.select(*PAGE_KEY, "key_pos", "entity_key", F.struct(*hospital_columns(F.col("_p"))).alias("record"))
     return rec.groupBy(*PAGE_KEY, "key_pos").agg(
         F.count(F.lit(1)).alias("copies"), F.first("entity_key").alias("entity_key"), F.first("record").alias("record")
     )
