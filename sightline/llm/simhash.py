@@ -5,7 +5,8 @@ that differ in at most ``max_bits`` bits agree in at least ``8 - max_bits`` of t
 bytes. The index therefore lists fingerprints by the bytes at that many positions, one
 list for each choice of positions: two fingerprints meet in a list exactly if the number of
 positional bytes that they share reaches the guaranteed minimum, and pairs below it are
-never formed. Members of a list are then verified by their differing bits.
+never formed. Members of a list are then verified by their differing bits; most lists have one
+or two members, which takes no more than their smallest and largest.
 
 Copies of a text share one fingerprint, which is indexed once. A list fixes all but
 ``max_bits`` bytes, so it holds at most 2^(8 * max_bits) fingerprints however large the
@@ -101,13 +102,19 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFra
     masks = [sum(0xFF << 8 * b for b in kept) for kept in combinations(range(8), 8 - max_bits)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keys = F.array(*(F.struct(F.lit(i).alias("at"), F.col("print").bitwiseAND(F.lit(m)).alias("bytes")) for i, m in enumerate(signed)))
+    # Each fingerprint becomes many entries, so they are dealt out before, by a fixed number.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = prints.select("print").repartition(tasks, "print").distinct().select("print", F.inline(keys))
+    sizes = (
+        entries.groupBy("at", "bytes")
+        .agg(F.count("*").alias("n"), F.min("print").alias("low"), F.max("print").alias("high"))
+        .filter(F.col("n") > 1)
+    )
+    pairs = sizes.filter((F.col("n") == 2) & (F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_bits))
     lists = (
-        prints.select("print")
-        .distinct()
-        .select("print", F.explode(keys).alias("key"))
-        .groupBy("key")
+        entries.join(sizes.filter(F.col("n") > 2).select("at", "bytes"), ["at", "bytes"])
+        .groupBy("at", "bytes")
         .agg(F.collect_list("print").alias("members"))
-        .filter(F.size("members") > 1)
         .select("members")
     )
 
@@ -116,11 +123,8 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFra
             members = batch.column(0)
             values = members.flatten().to_numpy().view(np.uint64)
             ends = np.cumsum(members.value_lengths().to_numpy())
-            sizes = np.diff(ends, prepend=0)
-            pair = ends[sizes == 2] - 1
-            near = pair[np.bitwise_count(values[pair] ^ values[pair - 1]) <= max_bits]
-            nodes, hubs = [values[near], values[near - 1]], [values[near - 1], values[near - 1]]
-            for end, size in zip(ends[sizes > 2], sizes[sizes > 2]):
+            nodes, hubs = [values[:0]], [values[:0]]
+            for end, size in zip(ends, np.diff(ends, prepend=0)):
                 own = np.sort(values[end - size : end])
                 roots = nearest_roots(own, max_bits)
                 linked = np.bincount(roots, minlength=size)[roots] > 1
@@ -130,7 +134,8 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFra
                 [pa.array(np.concatenate(x).view(np.int64)) for x in (nodes, hubs)], ["node", "hub"]
             )
 
-    return lists.mapInArrow(verify, "node long, hub long").distinct()
+    of_pairs = pairs.select(F.explode(F.array("low", "high")).alias("node"), F.col("low").alias("hub"))
+    return of_pairs.unionByName(lists.mapInArrow(verify, "node long, hub long")).distinct()
 
 
 def groups_of_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
