@@ -33,9 +33,9 @@ from sightline.llm.rows import read_documents
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Encoded pieces that a worker keeps.
-KEPT_PIECES = 600_000
-#: Pieces up to this length are encoded together.
-SHORT_BYTES = 100
+KEPT_PIECES = 300_000
+#: Pieces up to this length are encoded together, so many at a time.
+SHORT_BYTES, SHORT_PIECES = 100, 80_000
 
 
 class RankBitmap:
@@ -81,7 +81,7 @@ class BytePairCoder:
         self.split = regex.compile(pattern)
         self.bitmap = RankBitmap(max(ranks.values()))
         self.kept: dict[str, bytes] = {}
-        self.of_byte = np.array([ranks[bytes([i])] for i in range(256)])
+        self.of_byte = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
         splits = (
             (ranks[token[:i]] << 32 | ranks[token[i:]], rank)
             for token, rank in ranks.items()
@@ -127,7 +127,7 @@ class BytePairCoder:
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of tokens joined, or -1."""
-        keys = left << 32 | right
+        keys = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
         return np.where(self.pairs[at] == keys, self.merged[at], -1)
 
@@ -139,10 +139,11 @@ class BytePairCoder:
         """
         bitmap, buckets = self.bitmap, {}
         sizes = np.array([len(p) for p in pieces])
-        owner = np.append(np.repeat(np.arange(len(pieces)), sizes), [-1, -1])
-        token = np.append(self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)], [0, 0])
-        after, before = np.arange(1, len(owner) + 1), np.arange(-1, len(owner) - 1)
-        pair, part = np.full(len(owner), -1), np.ones(len(owner), bool)
+        end = np.array([-1, -1], np.int32)
+        owner = np.append(np.repeat(np.arange(len(pieces), dtype=np.int32), sizes), end)
+        token = np.append(self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)], end)
+        after, before = np.arange(1, len(owner) + 1, dtype=np.int32), np.arange(-1, len(owner) - 1, dtype=np.int32)
+        pair, part = np.full(len(owner), -1, np.int32), np.ones(len(owner), bool)
 
         def queue(left: np.ndarray) -> None:
             left = left[owner[left] == owner[after[left]]]
@@ -192,8 +193,9 @@ class BytePairCoder:
                 self.kept[piece] = np.array(self.merge_long(raw), "<u4").tobytes()
             else:
                 short.append((piece, raw))
-        if short:
-            self.kept.update(zip((piece for piece, _ in short), self.merge_short([raw for _, raw in short])))
+        for i in range(0, len(short), SHORT_PIECES):
+            part = short[i : i + SHORT_PIECES]
+            self.kept.update(zip((piece for piece, _ in part), self.merge_short([raw for _, raw in part])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
