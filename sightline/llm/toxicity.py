@@ -132,7 +132,7 @@ def grades(doc: np.ndarray, feature: np.ndarray, n: np.ndarray, toxic: np.ndarra
 
 
 def fit_cumulative_link(
-    doc: np.ndarray, feature: np.ndarray, value: np.ndarray, grade: np.ndarray, l1: float = 1e-4, steps: int = 200
+    doc: np.ndarray, feature: np.ndarray, value: np.ndarray, grade: np.ndarray, l1: float = 1e-3, steps: int = 200
 ) -> tuple[np.ndarray, np.ndarray]:
     """Shared weights and rising thresholds, by gradient steps with an L1 penalty.
 
