@@ -1,7 +1,6 @@
 """Column -> Column building blocks."""
 
 from sightline.functions.arrays import (
-    array_to_columns,
     count_elements,
     count_gathered,
     gather_field,
@@ -11,8 +10,8 @@ from sightline.functions.arrays import (
     render_list,
     split_to_columns,
 )
-from sightline.functions.flags import flag_homepage_type, flag_member, flag_non_empty, flag_prefix, flag_substring
-from sightline.functions.keys import key_after_colon, key_id, key_type, ref_id, ref_target_key
+from sightline.functions.flags import flag_member, flag_non_empty, flag_prefix, flag_substring
+from sightline.functions.keys import key_after_colon, key_id, key_type, ref_id
 from sightline.functions.text import (
     clean_description,
     clean_directions,
@@ -29,9 +28,7 @@ from sightline.functions.text import (
 )
 
 __all__ = [
-    "array_to_columns",
     "count_elements",
-    "flag_homepage_type",
     "parse_coordinate",
     "split_to_columns",
     "strip_brackets",
@@ -53,7 +50,6 @@ __all__ = [
     "nth",
     "parse_decimal",
     "ref_id",
-    "ref_target_key",
     "remainder_ratio",
     "render_list",
     "squash_space",

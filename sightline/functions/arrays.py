@@ -47,10 +47,6 @@ def split_to_columns(c: Column, sep: str, n: int, prefix: str) -> list[Column]:
     return [F.get(parts, F.lit(i)).alias(f"{prefix}_{i + 1}") for i in range(n)]
 
 
-def array_to_columns(c: Column, n: int, prefix: str) -> list[Column]:
-    """The first ``n`` elements of an array as ``prefix_1 .. prefix_n`` (NULL past the end)."""
-    return [F.get(c, F.lit(i)).alias(f"{prefix}_{i + 1}") for i in range(n)]
-
 
 def nth(c: Column, i: int) -> Column:
     """Element ``i`` (0-based) of an array; NULL when out of range."""

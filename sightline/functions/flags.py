@@ -24,8 +24,3 @@ def flag_non_empty(c: Column) -> Column:
 def flag_substring(c: Column, text: str) -> Column:
     """Text contains ``text``; never NULL."""
     return F.coalesce(c.contains(text), F.lit(False))
-
-
-def flag_homepage_type(types: Column, value: str) -> Column:
-    """Some gathered homepage type equals ``value`` (for example the blog type)."""
-    return F.array_contains(types, value)

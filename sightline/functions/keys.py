@@ -28,8 +28,3 @@ def ref_id(ref: Column, entity_type: str) -> Column:
     The run stops at the first other character, so ``HospitalBase:123-4`` gives ``123``.
     """
     return F.regexp_extract(ref, entity_type + r":([A-Za-z0-9_]+)", 1)
-
-
-def ref_target_key(ref: Column, prefix: str) -> Column:
-    """The key a link points at: ``prefix`` + text after the first ':' of the link."""
-    return F.concat(F.lit(prefix), key_after_colon(ref))

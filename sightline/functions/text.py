@@ -66,4 +66,4 @@ def parse_decimal(c: Column) -> Column:
 
 def parse_coordinate(c: Column) -> Column:
     """A coordinate given as text or number, as a double; NULL when it does not convert."""
-    return c.cast("string").try_cast("double")
+    return parse_decimal(c.cast("string"))

@@ -24,19 +24,16 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 PAGE_MAP = "map<string,string>"
-_WS = " \t\n\r"
 
 
-def page_map(page: Column) -> Column:
-    """Parse page text into a map of top-level key to value text; NULL when it does not parse."""
-    return F.from_json(page, PAGE_MAP, JSON_OPTIONS)
+def page_objects(page: Column) -> Column:
+    """The page's object as the one element of an array; NULL unless the page is exactly one JSON object.
 
-
-def is_json_object(page: Column, parsed: Column) -> Column:
-    """True when ``page`` is one JSON object (after outer white space); never NULL."""
-    body = F.btrim(page, F.lit(_WS))
-    ok = parsed.isNotNull() & body.startswith("{") & body.endswith("}")
-    return F.coalesce(ok, F.lit(False))
+    The text is parsed as the first of two array elements, so anything that follows the
+    object (a second object, a stray bracket) gives another number of elements or no array.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), page, F.lit(',{"end":1}]')), f"array<{PAGE_MAP}>", JSON_OPTIONS)
+    return F.when((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull(), F.slice(parsed, 1, 1))
 
 
 def page_entries(parsed: Column) -> Column:
@@ -79,13 +76,17 @@ def key_occurrences(parsed: Column) -> Column:
 
 def with_parsed(pages: DataFrame, page_col: str = "page") -> DataFrame:
     """Add ``_map`` (parsed page) and ``_valid`` (one valid JSON object) columns."""
-    parsed = page_map(F.col(page_col))
-    return pages.withColumn("_map", parsed).withColumn("_valid", is_json_object(F.col(page_col), F.col("_map")))
+    parsed = F.get(page_objects(F.col(page_col)), F.lit(0))
+    return pages.withColumn("_map", parsed).withColumn("_valid", F.col("_map").isNotNull())
 
 
 def valid_pages(pages: DataFrame, page_col: str = "page") -> DataFrame:
-    """Pages that parse as one JSON object, with the parsed map in ``_map``."""
-    return with_parsed(pages, page_col).filter(F.col("_valid")).drop("_valid")
+    """Pages that parse as one JSON object, with the parsed map in ``_map``.
+
+    Invalid pages fall out because they have nothing to explode. A filter would be pushed
+    below a shuffle of the pages and parse them a second time.
+    """
+    return pages.select("*", F.explode(page_objects(F.col(page_col))).alias("_map"))
 
 
 def invalid_pages(pages: DataFrame, page_col: str = "page") -> DataFrame:

@@ -3,8 +3,8 @@
 A plain ``from_json`` copies any JSON value into a text field: ``true`` becomes ``"true"``
 and an object becomes its JSON text. Payload text fields must hold a JSON string or
 number, and anything else counts as a value of the wrong type. Every payload is parsed
-the plain way first; only a payload with a text leaf that reads ``true``, ``false`` or
-starts with ``{`` or ``[`` (rare) is parsed again with its text leaves read as VARIANT,
+the plain way first; only a payload with a text leaf that reads ``true``, ``false``, like
+``1.2E7`` or ``127.0``, or starts with ``{`` or ``[`` (rare) is parsed again with its text leaves read as VARIANT,
 which keeps the JSON type, so that each leaf becomes text only when it is a string or a
 number. Both parses give the declared types.
 """
@@ -17,6 +17,8 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from sightline.operators.pages import JSON_OPTIONS
 
+# What the plain parse makes of numbers whose decimal text differs: ``1.2E7``, ``127.0``.
+LOOSE_NUMBER = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+|(?<=\.0))$"
 NUMBER_SCHEMAS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -60,7 +62,7 @@ def _suspect(c: Column, dt: DataType, keep_text: bool) -> Column:
     if keep_text:
         return F.lit(False)
     if isinstance(dt, StringType):
-        odd = c.isin("true", "false") | c.startswith("{") | c.startswith("[")
+        odd = c.isin("true", "false") | c.startswith("{") | c.startswith("[") | c.rlike(LOOSE_NUMBER)
         return F.coalesce(odd, F.lit(False))
     if isinstance(dt, StructType):
         return _any([_suspect(c.getField(f.name), f.dataType, keep_text) for f in dt.fields])

@@ -24,13 +24,13 @@ NUM_FEATURES = 1 << 14
 
 
 def listing_texts(chunks: DataFrame) -> DataFrame:
-    """One row per listing id: its longest text (name, description, keywords) and its category, if any."""
+    """One row per listing id: the text of all its records (name, description, keywords) and its category, if any."""
     e = hospital_elements(chunks, fields=["id", "name", "description", "keywords", "category"])
     e = e.filter(F.col("id").isNotNull())
     text = F.concat_ws(" ", F.col("name"), F.col("description"), F.concat_ws(" ", F.col("keywords")))
     per = e.groupBy("id").agg(
         F.max(F.when(F.col("category").isNotNull(), F.col("category"))).alias("category"),
-        F.max_by(text, F.length(text)).alias("text"),
+        F.array_join(F.array_sort(F.collect_set(text)), " ").alias("text"),
     )
     return per
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline import schemas as S
+from sightline.functions.text import parse_decimal
 from sightline.sources import read_csv_parts, read_table, write_csv_single, write_parquet
 
 
@@ -38,7 +39,7 @@ def typed_listing_column(name: str, c: Column) -> Column:
     if name in _INT32:
         return F.when(c.rlike(_INTEGER_TEXT), c.try_cast("int")).alias(name)
     if name in _DOUBLE:
-        return c.try_cast("double").alias(name)
+        return parse_decimal(c).alias(name)
     if name in _BOOL:
         return F.when(c == "true", F.lit(True)).when(c == "false", F.lit(False)).alias(name)
     return c.alias(name)

@@ -13,17 +13,24 @@ from sightline.operators.listing import listing_features_from_envelopes
 from sightline.plans.chunks import envelope_summary, pack_envelopes
 from sightline.sources import read_spread, stage, work_dir
 from sightline.sources.files import write_replace
+from sightline.sources.tables import checkpoint_root
 
 
-def write_chunk_features(chunks: DataFrame, out: str) -> None:
-    """Listing rows of ``chunks`` under ``chunk_id=<n>``, replacing only the chunks written."""
-    rows = listing_features_from_envelopes(chunks, ["chunk_id"])
+def write_chunk_features(chunks: DataFrame, out: str, chunk_ids: DataFrame | None = None) -> None:
+    """Listing rows of ``chunks`` under ``chunk_id=<n>``, replacing only the output of ``chunk_ids``.
+
+    By default those are the ids of ``chunks``. Every chunk gets one more row that is no listing,
+    so that a chunk without listings replaces its earlier output too.
+    """
+    ids = (chunks if chunk_ids is None else chunk_ids).select("chunk_id").distinct()
+    listings = listing_features_from_envelopes(chunks, ["chunk_id"]).withColumn("is_listing", F.lit(True))
+    rows = listings.unionByName(ids.withColumn("is_listing", F.lit(False)), allowMissingColumns=True)
     write_replace(rows, out, "parquet", partition_by=["chunk_id"], dynamic=True)
 
 
 def read_chunk_features(spark: SparkSession, out: str) -> DataFrame:
     """The per-chunk listing output: ``chunk_id`` then the 41 listing columns."""
-    return spark.read.parquet(out).select("chunk_id", *S.LISTING_NAMES)
+    return spark.read.parquet(out).filter("is_listing").select("chunk_id", *S.LISTING_NAMES)
 
 
 def rerun_chunks(chunks: DataFrame, chunk_ids: DataFrame, out: str) -> None:
@@ -33,7 +40,7 @@ def rerun_chunks(chunks: DataFrame, chunk_ids: DataFrame, out: str) -> None:
     to the planner (which broadcasts it only below its size threshold).
     """
     chosen = chunks.join(chunk_ids.select("chunk_id").distinct(), "chunk_id", "left_semi")
-    write_chunk_features(chosen, out)
+    write_chunk_features(chosen, out, chunk_ids)
 
 
 def redelivered_chunk_ids(chunks: DataFrame) -> DataFrame:
@@ -75,9 +82,9 @@ def publish_envelopes(spark: SparkSession, pages: DataFrame, sources: list[str],
     """Full refresh: the envelopes of ``pages`` replace everything under ``target``.
 
     The envelopes are materialised to the checkpoint folder first, so the input has been
-    read before the old output is removed.
+    read before the old output is removed. Neither may lie under the target.
     """
-    check_target(target, sources)
+    check_target(target, [*sources, checkpoint_root(spark)])
     envelopes = stage(pack_envelopes(pages).select("chunk_id", "n_pages", "root", "hospital"))
     write_replace(envelopes, target, "json")
 

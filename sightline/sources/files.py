@@ -41,11 +41,11 @@ CSV_READ = {
 def read_envelope_files(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
     """Chunk envelope JSON files with the declared envelope schema, never an inferred one.
 
-    By default an envelope is one line (files split across tasks); with ``whole_files``
+    A malformed envelope fails the read. By default an envelope is one line (files split across tasks); with ``whole_files``
     each file is one envelope that may span lines. Adds ``chunk_file`` (the source file).
     """
     multi = "true" if whole_files else "false"
-    df = spark.read.schema(S.ENVELOPE).option("multiLine", multi).option("mode", "PERMISSIVE").json(path)
+    df = spark.read.schema(S.ENVELOPE).option("multiLine", multi).option("mode", "FAILFAST").json(path)
     return df.select(F.col("_metadata.file_path").alias("chunk_file"), "root", "hospital")
 
 
@@ -54,10 +54,12 @@ def read_page_dumps(spark: SparkSession, path: str) -> DataFrame:
 
     ``dump_file`` is the file path and ``page_pos`` the 0-based position in the array; each
     page keeps its JSON text. A file is read whole by one task, so very large arrays should
-    be converted to JSON lines once (``read_page_lines``), which splits.
+    be converted to JSON lines once (``read_page_lines``), which splits. A file that is not a
+    JSON array (cut short, say) gives one row with its whole text, which the page jobs quarantine.
     """
     files = spark.read.option("wholetext", "true").text(path)
     pages = F.from_json(F.col("value"), "array<string>", {"allowSingleQuotes": "false"})
+    pages = F.coalesce(pages, F.array("value"))
     return files.select(
         F.col("_metadata.file_path").alias("dump_file"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),

@@ -13,19 +13,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a table that arrives in fewer splits than the cluster has cores.
-
-    A few large Parquet row groups scan as a few tasks, and everything up to the first
-    shuffle (JSON parsing above all) would run on that many cores. When the scan would keep
-    fewer than half of ``min_partitions`` (default: the default parallelism) busy, the rows
-    are dealt round-robin over that many partitions. A scan that is already wide, as any
-    large input is, is left alone and costs no shuffle.
+#: Session setting: number of partitions over which ``spread`` deals rows before heavy per-row work.
+SPREAD_SETTING = "spark.sightline.spread"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows round-robin over the partitions that the session asks for, if it does.
+
+    A table stored in a few large Parquet row groups scans as a few tasks, and everything up
+    to the first shuffle (JSON parsing above all) runs on that many cores. Where that is so,
+    set ``spark.sightline.spread`` to the number of cores. By default nothing is shuffled.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if 2 * df.rdd.getNumPartitions() > target:
-        return df
-    return df.repartition(target)
+    partitions = int(df.sparkSession.conf.get(SPREAD_SETTING, "0"))
+    return df.repartition(partitions) if partitions else df
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

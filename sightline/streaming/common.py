@@ -9,9 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
+# Files that one micro-batch takes at most, unless a job says otherwise.
+MAX_FILES = 1000
+
 # One raw page per line of a landed dump file.
 PAGE_LINE = StructType(
     [
+        StructField("dump_file", StringType(), True),
         StructField("page_pos", IntegerType(), True),
         StructField("fetched_at", TimestampType(), True),
         StructField("target_id", StringType(), True),
@@ -44,10 +48,13 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
 
 
 def page_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Landed page dumps as a stream: ``dump_file`` (path below ``path``), page_pos, fetched_at, target_id, page."""
+    """Landed page dumps as a stream: dump_file, page_pos, fetched_at, target_id, page.
+
+    A line may name its dump; otherwise ``dump_file`` is the path of its file below ``path``.
+    """
     s = file_stream(spark, path, PAGE_LINE, max_files)
     return s.select(
-        relative_path(F.col("_file_path"), path).alias("dump_file"), "page_pos", "fetched_at", "target_id", "page"
+        F.coalesce("dump_file", relative_path(F.col("_file_path"), path)).alias("dump_file"), "page_pos", "fetched_at", "target_id", "page"
     )
 
 
@@ -105,6 +112,7 @@ def run_available(
 
 
 __all__ = [
+    "MAX_FILES",
     "PAGE_LINE",
     "file_stream",
     "latest_per_key",

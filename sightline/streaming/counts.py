@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from sightline import schemas as S
 from sightline.functions import key_id
-from sightline.operators.pages import with_parsed
-from sightline.streaming.common import latest_per_key, page_stream, run_available
+from sightline.operators.pages import valid_pages, with_parsed
+from sightline.streaming.common import MAX_FILES, latest_per_key, page_stream, run_available
 
 DAY_SECONDS = 86400
 BUCKETS = 64
@@ -22,7 +22,7 @@ BUCKETS = 64
 
 def _sightings(pages: DataFrame) -> DataFrame:
     """One row per valid page row and distinct trimmed listing id on it."""
-    p = with_parsed(pages).filter("_valid")
+    p = valid_pages(pages)
     hk = F.filter(F.map_keys("_map"), lambda k: k.startswith(S.HOSPITAL_PREFIX))
     ids = F.array_distinct(F.transform(hk, lambda k: key_id(k)))
     return p.select("dump_file", "fetched_at", F.explode(ids).alias("entity_id"))
@@ -47,7 +47,7 @@ def sighting_count_stream(
     src: str,
     out: str,
     checkpoint: str,
-    max_files: int | None = 1,
+    max_files: int | None = MAX_FILES,
     buckets: int = BUCKETS,
     every: str | None = None,
 ):
@@ -101,7 +101,7 @@ def pages_per_day_stream(
     out: str,
     checkpoint: str,
     lateness: str = "30 days",
-    max_files: int | None = 1,
+    max_files: int | None = MAX_FILES,
     every: str | None = None,
 ):
     """Pages, invalid pages and listing sightings per UTC fetch day, with late rows updating their day.

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.streaming.common import page_stream
+from sightline.streaming.common import MAX_FILES, page_stream
 
 
 def distinct_page_stream(
-    spark: SparkSession, src: str, out: str, checkpoint: str, max_files: int | None = 1, every: str | None = None
+    spark: SparkSession, src: str, out: str, checkpoint: str, max_files: int | None = MAX_FILES, every: str | None = None
 ):
     """Keep each (dump_file, page_pos) once; the keys seen live in the checkpointed state store.
 

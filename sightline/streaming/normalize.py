@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.operators.pages import quarantine
 from sightline.operators.records import hospital_records, root_records
-from sightline.streaming.common import page_stream, read_batches, run_available, write_batch
+from sightline.streaming.common import MAX_FILES, page_stream, read_batches, run_available, write_batch
 
 
 def normalize_page_stream(
-    spark: SparkSession, src: str, out: str, checkpoint: str, max_files: int | None = 1, every: str | None = None
+    spark: SparkSession, src: str, out: str, checkpoint: str, max_files: int | None = MAX_FILES, every: str | None = None
 ):
     """Normalise every landed dump under ``src`` into ``out/{hospital,root,quarantine}``."""
 

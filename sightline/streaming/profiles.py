@@ -29,7 +29,7 @@ from sightline.operators.profiles import (
     unwrap_firsts,
 )
 from sightline.sources import stage
-from sightline.streaming.common import page_stream, read_batches, run_available, write_batch
+from sightline.streaming.common import MAX_FILES, page_stream, read_batches, run_available, write_batch
 from sightline.streaming.counts import entity_bucket
 
 BUCKETS = 64
@@ -85,7 +85,7 @@ def upsert_profile_stream(
     src: str,
     out: str,
     checkpoint: str,
-    max_files: int | None = 1,
+    max_files: int | None = MAX_FILES,
     buckets: int = BUCKETS,
     every: str | None = None,
 ):
