@@ -34,7 +34,7 @@ from sightline.sources.tables import stage
 LENGTH = 400
 GRAM = 32
 #: Bytes of segments that a bucket holds on average, and segments of one key that it takes at most.
-BUCKET_BYTES, KEY_SEGMENTS = 3_000_000, 20_000
+BUCKET_BYTES, KEY_SEGMENTS = 1_200_000, 20_000
 
 RANDOM = np.random.default_rng(1).integers(1, 2**63, 257, np.uint64)
 BASE = RANDOM[256] | np.uint64(1)
@@ -84,17 +84,19 @@ def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(key, kind="stable")
     new = np.diff(key[order], prepend=~key[order[:1]]) != 0
     eight, known = np.cumsum(new) - 1, 8
+    parts = 3 if len(text) + 1 < 1 << 21 else 2  # ranks that fit into one integer
     while known < depth and not new.all():
-        rank = np.empty(len(text) + known, np.int64)
-        rank[len(text) :] = -1
+        rank = np.full(len(text) + 2 * known, -1)
         rank[order] = np.maximum.accumulate(np.where(new, np.arange(len(text)), 0))
         tied = np.flatnonzero(~(new & np.append(new[1:], True)))
         at = order[tied]
-        joint = rank[at] * (len(text) + 1) + rank[at + known] + 1
+        joint = rank[at]
+        for i in range(1, parts):
+            joint = joint * (len(text) + 1) + rank[at + i * known] + 1
         turn = np.argsort(joint, kind="stable")
         order[tied] = at[turn]
         new[tied] = np.diff(joint[turn], prepend=-1) != 0
-        known *= 2
+        known *= parts
     return order, eight
 
 
@@ -120,13 +122,16 @@ def equal_starts(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
         sizes = high - low + 1
         owner = np.repeat(np.arange(len(low)), sizes)
         inside = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(low, sizes)
-        inside, owner = inside[order[inside] > 0], owner[order[inside] > 0]
+        # A suffix told from both neighbours is an interval by itself, which marks nothing new.
+        target = extended[inside]
+        open_ended = (order[inside] > 0) & ~(told[target] & told[target + 1])
+        inside, owner, target = inside[open_ended], owner[open_ended], target[open_ended]
         group = owner << 8 | before[inside]
         turn = np.argsort(group, kind="stable")
         starts = np.flatnonzero(np.diff(group[turn], prepend=-1))
         if not len(starts):
             break
-        target = extended[inside[turn]]
+        target = target[turn]
         low, high = np.minimum.reduceat(target, starts), np.maximum.reduceat(target, starts)
         new = ~told[high + 1] | ~told[low]
         low, high = low[new], high[new]
