@@ -8,6 +8,8 @@ shuffle), then counts per value with another partial aggregate.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -239,21 +241,28 @@ def category_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return per_code.filter(F.col("n_names") >= 2)
 
+
 HEAVY_SHARE = 0.01
+#: Counters in the sketch of frequent keywords.
+TRACKED = 16384
 
 
 def approx_top_keywords(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
     """Keywords that make up at least ``share`` of all keyword occurrences, with their counts.
 
-    Counts are aggregated partially on the map side, so a task holds one counter per
-    distinct keyword it has seen and spills beyond memory; the total is a scalar
-    subquery over the same counts. The counts are exact, which is within any error bound.
+    One pass: every task keeps a sketch of ``TRACKED`` counters, however many keywords there
+    are, and the sketches merge. Counts are exact up to about that many keywords and
+    otherwise too high by less than a thousandth of all occurrences.
     """
     occ = _elements(spark, data_dir, ["keywords"]).select(F.explode("keywords").alias("keyword"))
     occ = occ.filter(F.col("keyword").isNotNull())
-    counts = occ.groupBy("keyword").agg(F.count(F.lit(1)).alias("est_count"))
-    total = counts.select(F.sum("est_count")).scalar()
-    return counts.filter(F.col("est_count") >= F.lit(share) * total)
+    # No more than 1 / share keywords can have that share; estimates may add a few.
+    most = math.ceil(2 / share)
+    found = occ.agg(F.count("*").alias("total"), F.expr(f"approx_top_k(keyword, {most}, {TRACKED})").alias("top"))
+    counts = found.select("total", F.inline("top"))
+    return counts.filter(F.col("count") >= share * F.col("total")).select(
+        F.col("item").alias("keyword"), F.col("count").alias("est_count")
+    )
 
 
 # Reference SQL (DuckDB dialect) for the reports, used by the tests as an oracle.

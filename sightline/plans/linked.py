@@ -9,7 +9,7 @@ from sightline.functions import digits_only
 from sightline.functions.unicode import normalize_label
 from sightline.operators.envelopes import hospital_elements
 from sightline.operators.graph import connected_components
-from sightline.sources import read_spread
+from sightline.sources import read_spread, stage
 
 
 def _elements(spark: SparkSession, data_dir: str, fields: list[str]) -> DataFrame:
@@ -50,6 +50,50 @@ def normalized_name_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.filter(F.col("n_ids") >= 2)
 
 
+MASTER_FIELDS = ["name", "category", "road_address", "phone", "virtual_phone", "booking_business_id", "description"]
+
+
+def latest_elements(deliveries: DataFrame) -> DataFrame:
+    """Listing records of each chunk's latest delivery, with their place ``ord`` (chunk, position).
+
+    Only chunk ids and arrival times are compared. A delivery stored twice gives its records twice.
+    """
+    latest = deliveries.groupBy("chunk_id").agg(F.max("arrived_at").alias("arrived_at"))
+    rows = deliveries.join(latest, ["chunk_id", "arrived_at"], "left_semi")
+    placed = rows.select("chunk_id", F.posexplode("hospital").alias("pos", "h")).filter(F.col("h.id").isNotNull())
+    return placed.select("h.id", F.struct("chunk_id", "pos").alias("ord"), *[F.col("h")[f].alias(f) for f in MASTER_FIELDS])
+
+
+def consolidate(elements: DataFrame) -> DataFrame:
+    """One master record per group of listings that share a booking account, a number, or name and address.
+
+    Each field is the group's first non-NULL value by ``ord``.
+    """
+    elements = stage(elements)
+    booking = F.trim("booking_business_id")
+    phones = [digits_only(F.col(f)) for f in ("phone", "virtual_phone")]
+    name, address = normalize_label(F.col("name")), normalize_label(F.col("road_address"))
+    hubs = F.array(
+        F.when(booking != "", F.concat(F.lit("b:"), booking)),
+        *[F.when(digits != "", F.concat(F.lit("t:"), digits)) for digits in phones],
+        F.when((name != "") & (address != ""), F.concat(F.lit("n:"), name, F.lit("\n"), address)),
+    )
+    edges = elements.select(F.col("id").alias("node"), F.explode(F.array_compact(hubs)).alias("hub"))
+    labels = connected_components(edges).select(F.col("node").alias("id"), "label")
+    # Records fold to one row per listing before they meet their group.
+    seen = [F.min(F.when(F.col(f).isNotNull(), F.struct("ord", F.col(f).alias("v")))).alias(f) for f in MASTER_FIELDS]
+    per_id = elements.groupBy("id").agg(*seen).join(labels, "id", "left")
+    merged = per_id.groupBy(F.coalesce("label", "id").alias("business_id")).agg(
+        F.count("*").alias("n_ids"), F.sort_array(F.collect_list("id")).alias("ids"), *[F.min(f).alias(f) for f in MASTER_FIELDS]
+    )
+    return merged.select("business_id", "n_ids", "ids", *[F.col(f)["v"].alias(f) for f in MASTER_FIELDS])
+
+
+def consolidate_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per business from listings registered under several ids, corrected deliveries applied."""
+    return consolidate(latest_elements(read_spread(spark, data_dir, "chunk_deliveries")))
+
+
 # Reference SQL (DuckDB dialect), used by the tests as an oracle.
 NORMALIZED_NAME_DUPLICATES_SQL = r"""
 WITH e AS (SELECT unnest(hospital) AS h FROM listing_chunks),
