@@ -23,16 +23,15 @@ JSON_OPTIONS = {
     "allowUnquotedFieldNames": "false",
     "mode": "PERMISSIVE",
 }
-PAGE_MAP = "map<string,string>"
 
 
-def page_objects(page: Column) -> Column:
+def page_objects(page: Column, values: str = "string") -> Column:
     """The page's object as the one element of an array; NULL unless the page is exactly one JSON object.
 
     The text is parsed as the first of two array elements, so anything that follows the
     object (a second object, a stray bracket) gives another number of elements or no array.
     """
-    parsed = F.from_json(F.concat(F.lit("["), page, F.lit(',{"end":1}]')), f"array<{PAGE_MAP}>", JSON_OPTIONS)
+    parsed = F.from_json(F.concat(F.lit("["), page, F.lit(',{"end":1}]')), f"array<map<string,{values}>>", JSON_OPTIONS)
     return F.when((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull(), F.slice(parsed, 1, 1))
 
 
@@ -115,6 +114,29 @@ def unpivot_entities(pages: DataFrame, keep: list[str], page_col: str = "page")
     )
 
 
+def json_entities(pages: DataFrame, keep: list[str], page_col: str = "page") -> DataFrame:
+    """``unpivot_entities`` with each payload as JSON text of its own type: strings quoted, null as ``null``.
+
+    A parsed page holds strings without their quotes, so ``"12"`` looks like 12 and ``"{x"`` like
+    an object. Only pages where that can matter are parsed again with typed values: those with
+    a value that is no object or array, or with a string that starts like one.
+    """
+    page = F.col(page_col)
+    plain = F.exists(F.map_values("_map"), lambda x: x.isNull() | ~(x.startswith("{") | x.startswith("[")))
+    unclear = plain | page.rlike(r':\s*"\s*[\[{]')
+    typed = F.when(unclear, F.get(page_objects(page, "variant"), F.lit(0)))
+    entries = valid_pages(pages, page_col).select(*keep, page_entries(F.col("_map")).alias("_all"), typed.alias("_typed"))
+    entries = entries.select(*keep, "_all", page_entries(F.col("_typed")).alias("_typed"))
+    rows = entries.select(*keep, F.explode("_all").alias("_e"), "_typed").select(*keep, "_e.*", "_typed")
+    exact = F.to_json(F.get("_typed", F.col("key_pos"))["payload"])
+    payload = F.col("payload")
+    # Everything but strings keeps the text that the page has.
+    text = F.coalesce(
+        F.when(exact.startswith('"'), exact), F.when(exact.isNotNull(), payload), payload_as_json(payload), F.lit("null")
+    )
+    return rows.select(*keep, "key_pos", "entity_key", text.alias("payload"))
+
+
 def with_key_parts(entities: DataFrame) -> DataFrame:
     """Add ``entity_type`` (before the first ':') and ``entity_id`` (after it, trimmed)."""
     return entities.withColumn("entity_type", key_type(F.col("entity_key"))).withColumn(

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from sightline import schemas as S
 from sightline.functions import key_after_colon, key_id, key_type, parse_decimal
 from sightline.operators.pages import (
+    json_entities,
     quarantine,
     key_occurrences,
-    payload_as_json,
     unpivot_entities,
     valid_pages,
     with_key_parts,
@@ -31,11 +31,8 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid page unpivoted: one row per distinct top-level key, in document order."""
-    ents = with_key_parts(unpivot_entities(_pages(spark, data_dir), PAGE_ID))
-    return ents.select(
-        "dump_file", "page_pos", "key_pos", "entity_key", "entity_type", "entity_id",
-        payload_as_json(F.col("payload")).alias("payload"),
-    )
+    ents = with_key_parts(json_entities(_pages(spark, data_dir), PAGE_ID))
+    return ents.select("dump_file", "page_pos", "key_pos", "entity_key", "entity_type", "entity_id", "payload")
 
 
 def page_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 import pyarrow.parquet as pq
 
 from sightline import schemas as S
+from sightline.operators.pages import json_entities
 from sightline.plans import chunks, pages, profiles
 
 from compare import assert_same_rows, dict_rows, rows_of
@@ -36,16 +37,26 @@ def test_normalize_root_records(spark, data_dir):
 def test_page_entities_payload_parses_to_the_same_value(spark, data_dir):
     df = pages.page_entities(spark, data_dir)
     got = [
-        (r.dump_file, r.page_pos, r.key_pos, r.entity_key, json.dumps(json.loads(r.payload), sort_keys=True) if r.payload else None)
+        (r.dump_file, r.page_pos, r.key_pos, r.entity_key, json.dumps(json.loads(r.payload), sort_keys=True))
         for r in df.collect()
     ]
     want = [
-        (d, p, k, key, json.dumps(v, sort_keys=True) if v is not None else None)
+        (d, p, k, key, json.dumps(v, sort_keys=True))
         for d, p, k, key, v in ref.page_entities(_page_rows(data_dir))
     ]
     assert_same_rows(got, want, "page entities")
 
 
+def test_page_entities_keep_the_type_of_every_value(spark):
+    values = {"a": "12", "b": 12, "c": "true", "d": True, "e": None, "f": "{x", "g": '{"x":1}', "h": {"x": [1.5]}, "i": 'q"', "j": ""}
+    repeated_member = '{"a": {"x": 1, "x": 2}, "b": 3}'
+    rows = [("d", 0, json.dumps(values)), ("d", 1, '{"a": {"x": "[y"}}'), ("d", 2, repeated_member), ("d", 3, "{"), ("d", 4, None)]
+    got = json_entities(spark.createDataFrame(rows, "dump_file string, page_pos int, page string"), ["page_pos"]).collect()
+    assert {r.entity_key: json.loads(r.payload) for r in got if r.page_pos == 0} == values
+    rest = {(r.page_pos, r.entity_key): json.loads(r.payload) for r in got if r.page_pos}
+    assert rest == {(1, "a"): {"x": "[y"}, (2, "a"): {"x": 2}, (2, "b"): 3}
+
+
 def test_quarantine_and_repeated_keys(spark, data_dir):
     rows = _page_rows(data_dir)
     q = pages.page_parse_quarantine(spark, data_dir)
