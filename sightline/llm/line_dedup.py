@@ -1,8 +1,9 @@
 """Line de-duplication: delete runs of lines that occurred earlier in the corpus.
 
-A document is its sequence of non-blank lines. From every line, a window takes as many
-lines as it needs to hold ``min_words`` words, so one long paragraph is a window by itself
-and short lines count only together. The work is done by winnowing over line hashes:
+A document is its sequence of non-blank lines. From every line, one window runs forward and
+one backward, each over as many lines as it needs to hold ``min_words`` words, so one long
+paragraph is a window by itself and short lines count only together. The work is done by
+winnowing over line hashes:
 
 1. Each window selects its line with the smallest hash. Equal windows select the same line,
    so every repeated run of ``min_words`` words or more is sure to share a fingerprint.
@@ -10,6 +11,8 @@ and short lines count only together. The work is done by winnowing over line has
    What is left are positions that may match.
 3. From each such position the match is extended to both sides: every window around the
    fingerprint is compared whole with its first occurrence, and overlapping matches join up.
+   Forward windows reach a repeated run's first line and backward windows its last, so the
+   run goes whole, with the short lines at its ends.
 4. Lines in a window that occurred earlier (by document id, then position) are deleted.
 
 Every distinct line keeps its first occurrence. Only hashes and positions are shuffled until
@@ -19,7 +22,7 @@ task, so no key gathers its rows. All steps are built-in DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sightline.llm.rows import read_documents, text_key
@@ -29,7 +32,7 @@ MIN_WORDS = 40
 
 
 def line_windows(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """Every window of ``min_words`` words: ``doc, first, last, mark`` and a key ``run`` of its lines."""
+    """Every window of ``min_words`` words, forward and backward: ``doc, first, last, mark`` and a key ``run`` of its lines."""
     lines = (
         docs.select(text_key(id_col, text_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("pos", "line"))
         .withColumn("line", F.trim("line"))
@@ -45,22 +48,31 @@ def line_windows(docs: DataFrame, id_col: str, text_col: str, min_words: int) ->
     placed = lines.select(
         "*",
         (F.sum("words").over(in_order) - F.col("words")).alias("at"),
-        (F.lead("pos").over(in_order) - 1).alias("until"),
+        F.sum("words").over(in_order).alias("end"),
+        F.coalesce(F.lead("pos").over(in_order) - 1, F.lit(2**31 - 1)).alias("until"),
     )
-    window = Window.partitionBy("doc").orderBy("at").rangeBetween(0, min_words - 1)
-    return (
-        placed.select(
-            "doc",
-            F.col("pos").alias("first"),
-            F.max(F.coalesce("until", F.lit(2**31 - 1))).over(window).alias("last"),
+    forward = Window.partitionBy("doc").orderBy("at").rangeBetween(0, min_words - 1)
+    backward = Window.partitionBy("doc").orderBy("end").rangeBetween(1 - min_words, 0)
+
+    def over(window: WindowSpec) -> Column:
+        return F.struct(
+            F.min("pos").over(window).alias("first"),
+            F.max("until").over(window).alias("last"),
             F.min("hash.a").over(window).alias("mark"),
             F.collect_list("hash").over(window).alias("run"),
             F.sum("words").over(window).alias("held"),
         )
-        .filter(F.col("held") >= min_words)
+
+    both = placed.select("doc", "words", over(forward).alias("ahead"), over(backward).alias("behind"))
+    # A backward window that needs its last line to be long enough is a forward window too.
+    new = F.col("behind.held") - F.col("words") >= min_words
+    windows = F.array(F.when(F.col("ahead.held") >= min_words, F.col("ahead")), F.when(new, F.col("behind")))
+    return (
+        both.select("doc", F.explode(windows).alias("window"))
+        .filter(F.col("window").isNotNull())
         .select(
-            "doc", "first", "last", "mark",
-            F.struct(F.xxhash64("run").alias("a"), F.xxhash64(F.lit(1), "run").alias("b")).alias("run"),
+            "doc", "window.first", "window.last", "window.mark",
+            F.struct(F.xxhash64("window.run").alias("a"), F.xxhash64(F.lit(1), "window.run").alias("b")).alias("run"),
         )
     )
 

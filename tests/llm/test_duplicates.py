@@ -28,6 +28,33 @@ def test_later_runs_of_lines_go(documents):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def without_repeats(texts, min_words):
+    """Lines left by brute force: a run of ``min_words`` words that stood earlier goes with all its lines."""
+    docs = [t.split("\n") for t in texts]
+    seen, gone = set(), set()
+    for d, lines in enumerate(docs):
+        for end in range(1, len(lines) + 1):
+            for start in range(end):
+                run = tuple(lines[start:end])
+                if sum(len(x.split()) for x in run) >= min_words:
+                    gone |= {(d, i) for i in range(start, end)} if run in seen else set()
+                    seen.add(run)
+    return ["\n".join(x for i, x in enumerate(lines) if (d, i) not in gone) for d, lines in enumerate(docs)]
+
+
+def test_repeated_runs_go_with_their_short_ends(documents):
+    a, b = long_line(0), long_line(1)
+    tail = "a short last line\nand one more"
+    rng = random.Random(2)
+    lines = [" ".join([c] * n) for c, n in zip("abcdef", (1, 2, 3, 5, 8, 13))]
+    texts = [f"{a}\n{tail}", f"new\nshort\n{a}\n{tail}\n{b}", f"short\n{a}\n{tail}\nend"]
+    made = ["\n".join(rng.choices(lines, k=rng.randint(1, 12))) for _ in range(40)]
+    for texts, words in ((texts, 40), (made, 10), (made, 17)):
+        left = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(documents(enumerate(texts)), min_words=words).collect()}
+        assert [left[i] for i in range(len(texts))] == without_repeats(texts, words)
+    assert without_repeats([f"{a}\n{tail}", f"{a}\n{tail}\n{b}"], 40)[1] == b
+
+
 def components(prints, bits):
     roots = list(range(len(prints)))
     for _ in prints:
