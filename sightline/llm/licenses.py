@@ -64,8 +64,8 @@ RULES = {
     "CC0-1.0": ("cc0",),
     "Unlicense": ("unlicense",),
 }
-#: Texts without any of these words have no known sentence.
-HINT = r"(?i)licen[cs]e|permission|redistribution|public domain|provided .{0,3}as is|cc0|creative commons zero|endorse"
+#: Every known sentence has one of these words, so texts and sentences without them are passed over.
+HINT = r"(?i)licen[cs]e|permission|redistribution|unencumbered|provided|cc0|commons|endorse|promote"
 
 
 def sentence_ids(text: Column) -> Column:

@@ -69,6 +69,35 @@ def test_licences_are_named_by_their_sentences(documents):
     assert found[rows[2][1]] == found[None] == found[""] == []
 
 
+BSD = (
+    "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+    "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n\n{}THIS SOFTWARE IS PROVIDED BY "
+    'THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS\nOR IMPLIED WARRANTIES ARE DISCLAIMED.'
+)
+ENDORSE = "3. Neither the name of the copyright holder nor the names of its\ncontributors may be used to {} products.\n\n"
+#: What the licences' own texts and headers say, by the name to find.
+STANDARD = [
+    ("BSD-2-Clause", BSD.format("")),
+    ("BSD-3-Clause", BSD.format(ENDORSE.format("endorse or promote"))),
+    ("BSD-3-Clause", BSD.format(ENDORSE.format("promote"))),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted.\n\n"
+        'THE SOFTWARE IS PROVIDED "AS\nIS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES.',
+    ),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with it.'),
+    ("CC-BY-NC-SA", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC0-1.0", "To the extent possible under law, the author has applied Creative Commons\nZero to this work."),
+    ("Unlicense", "This is free and unencumbered software released into the public\ndomain."),
+]
+
+
+def test_standard_texts_are_named(documents):
+    found = licenses.with_licenses(documents(enumerate(text for _, text in STANDARD))).collect()
+    assert {r["doc_id"]: r["licenses"] for r in found} == {i: [name] for i, (name, _) in enumerate(STANDARD)}
+
+
 ITEM = "the quick brown fox jumps over the lazy dog while seven wise owls watch from a tall old oak tree near the river"
 
 
