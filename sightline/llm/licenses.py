@@ -66,11 +66,16 @@ RULES = {
 }
 #: Every known sentence has one of these words, so texts and sentences without them are passed over.
 HINT = r"(?i)licen[cs]e|permission|redistribution|unencumbered|provided|cc0|commons|endorse|promote"
+#: Where a sentence ends: not after the "v." of a version, nor at a semicolon before the version of the licence just named.
+SENTENCE_END = (
+    r"\n\s*\n|(?<=[.:!?])(?<!\bv\.)\s+"
+    r"|(?<=;)\s++(?!\W*(either\W+version|version\W+\d[\d.]*\W+of\W+the\W+licen[cs]e)\b)"
+)
 
 
 def sentence_ids(text: Column) -> Column:
     """The identifiers of the known sentences, in the order of the text."""
-    lines = F.split(F.regexp_replace(F.lower(text), r"[^\S\n]+", " "), r"\n\s*\n|(?<=[.;:!?])\s+")
+    lines = F.split(F.regexp_replace(F.lower(text), r"[^\S\n]+", " "), SENTENCE_END)
     words = F.transform(lines, lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")))
 
     def named(sentence: Column) -> Column:

@@ -75,6 +75,10 @@ BSD = (
     'THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS\nOR IMPLIED WARRANTIES ARE DISCLAIMED.'
 )
 ENDORSE = "3. Neither the name of the copyright holder nor the names of its\ncontributors may be used to {} products.\n\n"
+GNU = (
+    "This program is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as "
+    "published by\n# the Free Software Foundation{} version {}, or\n# (at your option) any later version."
+)
 #: What the licences' own texts and headers say, by the name to find.
 STANDARD = [
     ("BSD-2-Clause", BSD.format("")),
@@ -86,6 +90,14 @@ STANDARD = [
         'THE SOFTWARE IS PROVIDED "AS\nIS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES.',
     ),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with it.'),
+    ("GPL-2.0", GNU.format(";", "", ";\n# either", "2 of the License")),
+    ("GPL-2.0", GNU.format(";", "", "; either", "2")),
+    ("GPL-2.0", GNU.format(";", "", ";", "2 of the License")),
+    ("GPL-3.0", GNU.format(";", "", "; either", "3 of the License")),
+    ("GPL-3.0", GNU.format(":", "", ", either", "3 of the License")),
+    ("LGPL", GNU.format(";", "Lesser ", "; either", "2.1 of the License")),
+    ("AGPL-3.0", GNU.format(":", "Affero ", ", either", "3 of the License")),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy was not distributed, get one."),
     ("CC-BY-NC-SA", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
     ("CC-BY", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has applied Creative Commons\nZero to this work."),
@@ -96,6 +108,8 @@ STANDARD = [
 def test_standard_texts_are_named(documents):
     found = licenses.with_licenses(documents(enumerate(text for _, text in STANDARD))).collect()
     assert {r["doc_id"]: r["licenses"] for r in found} == {i: [name] for i, (name, _) in enumerate(STANDARD)}
+    (two,) = licenses.with_licenses(documents([(1, "Released under the MIT License; parts are licensed under CC BY 4.0.")])).collect()
+    assert two["licenses"] == ["MIT (notice)", "CC-BY"]
 
 
 ITEM = "the quick brown fox jumps over the lazy dog while seven wise owls watch from a tall old oak tree near the river"
