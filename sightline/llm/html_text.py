@@ -2,7 +2,7 @@
 
 A tree builder turns the page's tags into properly nested elements: it adds the end tags that
 HTML lets authors leave out and ignores those that close nothing. Elements that a browser does
-not show are left out with all they hold. The renderer follows the elements: blocks begin on a new
+not show are nested by the same rules and left out with all they hold. The renderer follows the elements: blocks begin on a new
 line, paragraphs and headings stand apart by an empty line, list items carry a marker and
 hang by its width, and table cells are padded to the width of their column. All other
 visible text is kept, navigation and footers included.
@@ -21,12 +21,19 @@ from sightline.sources.tables import read_table
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = set("head script style template noscript title iframe object svg math canvas audio video datalist select textarea".split())
+#: Elements that hold text only, up to their end tag, and those whose content ends nothing outside.
+RAW = set("iframe noscript title".split())
+SEALED = set("object template".split())
+#: Tags that can stand in a head; any other tag ends it, and so does text.
+IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Elements that begin and end a line, and those that also stand apart.
 BLOCKS = set(
     "address article aside body center details dialog dd div dt fieldset figcaption footer form header hgroup html legend li main nav "
     "optgroup option search section summary tr tbody thead tfoot td th caption".split()
 )
 APART = set("blockquote dl figure h1 h2 h3 h4 h5 h6 hr menu ol p pre table ul".split())
+#: Blocks that do not end an open paragraph.
+IN_P = set("body html optgroup option".split())
 #: For each start tag, the open elements that it ends, and those beyond which it ends none.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -86,48 +93,45 @@ class Renderer(HTMLParser):
         self.flows = [Flow()]
         self.lists: list[int | None] = []
         self.tables: list[list[list[list[str]]]] = []
-        self.unseen: tuple[str, int] | None = None
+        #: How many elements are open around the outermost unseen one.
+        self.unseen: int | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.unseen:
-            name, depth = self.unseen
-            if name == "head" and tag == "body" or depth == 1 and (tag == name and tag in ENDS or name == "p" and tag in BLOCKS | APART):
-                self.unseen = None
-            else:
-                self.unseen = (name, depth + (tag == name))
-                return
+        if self.open and self.open[-1] in RAW or tag in ("tr", "td", "th") and "table" not in self.open:
+            return
+        if self.open[-1:] == ["head"] and tag not in IN_HEAD:
+            self.end(1)
+        block = tag in BLOCKS or tag in APART
+        if tag in ENDS:
+            self.end_to(*ENDS[tag])
+        if block and tag not in IN_P and "p" in self.open:
+            self.end_to({"p"}, {"td", "th", "table", "li", "blockquote", "div"})
         found = dict(attrs)
-        if tag not in VOID and (tag in UNSEEN or "hidden" in found or HIDDEN_STYLE.search(found.get("style") or "")):
-            self.unseen = (tag, 1)
+        if self.unseen is None and tag not in VOID:
+            if tag in UNSEEN or "hidden" in found or HIDDEN_STYLE.search(found.get("style") or ""):
+                self.unseen = len(self.open)
+        if self.unseen is not None:
+            if tag not in VOID:
+                self.open.append(tag)
             return
         if tag == "br":
             self.flows[-1].end_line(always=True)
-        if tag not in BLOCKS and tag not in APART:
+        if not block:
             return
-        if tag in ENDS:
-            self.end_to(*ENDS[tag])
-        elif "p" in self.open:
-            self.end_to({"p"}, {"td", "th", "table", "li", "blockquote", "div"})
-        if tag in ("td", "th") and "tr" not in self.open[-1:]:
-            if not self.tables:
-                return
+        if tag in ("td", "th") and self.open[-1] != "tr":
             self.begin("tr")
-        if tag == "tr" and not self.tables:
-            return
         self.begin(tag)
         if tag == "hr":
             self.end(1)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.unseen:
-            name, depth = self.unseen
-            depth -= tag == name
-            self.unseen = (name, depth) if depth else None
-        elif tag in self.open:
-            self.end_to({tag}, set() if tag == "table" else {"table"})
+        if tag in self.open and (self.open[-1] not in RAW or tag == self.open[-1]):
+            self.end_to({tag}, set() if tag == "table" or tag in UNSEEN else {"table"})
 
     def handle_data(self, data: str) -> None:
-        if self.unseen:
+        if self.open[-1:] == ["head"] and SPACE.sub("", data):
+            self.end(1)
+        if self.unseen is not None:
             return
         flow = self.flows[-1]
         if "pre" in self.open:
@@ -147,7 +151,7 @@ class Renderer(HTMLParser):
                 upto = depth
                 if len(tags) == 1:
                     break
-            elif name in beyond:
+            elif name in beyond or name in SEALED:
                 break
         self.end(upto)
 
@@ -176,6 +180,10 @@ class Renderer(HTMLParser):
         """End the innermost ``depth`` elements."""
         for _ in range(depth):
             tag = self.open.pop()
+            if self.unseen is not None:
+                if self.unseen == len(self.open):
+                    self.unseen = None
+                continue
             flow = self.flows[-1]
             flow.end_line(tag in APART and not (tag in ("ul", "ol", "menu") and len(self.lists) > 1))
             if tag in ("ul", "ol", "menu"):

@@ -67,6 +67,22 @@ def test_broken_pages_have_a_text(page):
     assert html_text.visible_text(None) is None
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<head><title>x</title><p>text", "text"),
+        ("<head><title>x</title>text <b>more</b>", "text more"),
+        ("<ul><li>a<li hidden>b</ul>after", "- a\n\nafter"),
+        ("<table><tr><td>a<td hidden>b</tr><tr><td>c</table>after", "a\nc\n\nafter"),
+        ("<ul><li>a<template><li>b</template>c</ul>d", "- ac\n\nd"),
+        ("<div hidden><div>a<br></div><img>b</div>c", "c"),
+        ("<p hidden>a<select><option>b<option>c</select></p>d", "d"),
+    ],
+)
+def test_unseen_elements_end_as_others_do(page, text):
+    assert html_text.visible_text(page) == text
+
+
 def test_pipeline_keeps_the_columns_and_clean_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     columns, before = docs.columns, docs.count()
