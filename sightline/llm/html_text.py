@@ -20,35 +20,48 @@ from pyspark.sql import functions as F
 from sightline.sources.tables import read_table
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("head script style template noscript title iframe object svg math canvas audio video datalist select textarea".split())
+#: Elements that are not shown; the second line has those of drawings and formulas.
+UNSEEN = set(
+    "head script style template noscript title iframe object canvas audio video datalist "
+    "annotation annotation-xml clippath defs desc marker mask metadata pattern symbol".split()
+)
 #: Elements that hold text only, up to their end tag, and those whose content ends nothing outside.
-RAW = set("iframe noscript title".split())
+RAW = set("iframe noscript textarea title".split())
 SEALED = set("object template".split())
 #: Tags that can stand in a head; any other tag ends it, and so does text.
 IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Elements that begin and end a line, and those that also stand apart.
 BLOCKS = set(
     "address article aside body center details dialog dd div dt fieldset figcaption footer form header hgroup html legend li main nav "
-    "optgroup option search section summary tr tbody thead tfoot td th caption".split()
+    "optgroup option search section select summary text textarea tr tbody thead tfoot td th caption".split()
 )
 APART = set("blockquote dl figure h1 h2 h3 h4 h5 h6 hr menu ol p pre table ul".split())
 #: Blocks that do not end an open paragraph.
-IN_P = set("body html optgroup option".split())
+IN_P = set("body html optgroup option select text textarea".split())
 #: For each start tag, the open elements that it ends, and those beyond which it ends none.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"tr"}, {"table"}),
     "tbody": ({"thead", "tbody", "tfoot", "tr"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "tr"}, {"table"}),
 }
-HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+#: Declarations that can hide an element; property names count whole, so not ``backface-visibility``.
+SHOWING = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([\w-]+)")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+def hides(style: str) -> bool:
+    """Whether an inline style hides its element; of repeated properties the last counts."""
+    found = dict(SHOWING.findall(style.lower()))
+    return found.get("display") == "none" or found.get("visibility") == "hidden"
+
+
 class Flow:
     """Text laid out in lines: of the page, or of one table cell."""
 
@@ -97,7 +110,10 @@ class Renderer(HTMLParser):
         self.unseen: int | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.open and self.open[-1] in RAW or tag in ("tr", "td", "th") and "table" not in self.open:
+        if self.open and self.open[-1] in RAW:
+            self.handle_data(self.get_starttag_text())
+            return
+        if tag in ("tr", "td", "th") and "table" not in self.open:
             return
         if self.open[-1:] == ["head"] and tag not in IN_HEAD:
             self.end(1)
@@ -108,7 +124,7 @@ class Renderer(HTMLParser):
             self.end_to({"p"}, {"td", "th", "table", "li", "blockquote", "div"})
         found = dict(attrs)
         if self.unseen is None and tag not in VOID:
-            if tag in UNSEEN or "hidden" in found or HIDDEN_STYLE.search(found.get("style") or ""):
+            if tag in UNSEEN or "hidden" in found or hides(found.get("style") or ""):
                 self.unseen = len(self.open)
         if self.unseen is not None:
             if tag not in VOID:
@@ -124,8 +140,16 @@ class Renderer(HTMLParser):
         if tag == "hr":
             self.end(1)
 
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        within = self.open and self.open[-1] in RAW
+        self.handle_starttag(tag, attrs)
+        if not within:
+            self.handle_endtag(tag)
+
     def handle_endtag(self, tag: str) -> None:
-        if tag in self.open and (self.open[-1] not in RAW or tag == self.open[-1]):
+        if self.open and self.open[-1] in RAW and tag != self.open[-1]:
+            self.handle_data(f"</{tag}>")
+        elif tag in self.open:
             self.end_to({tag}, set() if tag == "table" or tag in UNSEEN else {"table"})
 
     def handle_data(self, data: str) -> None:
@@ -134,7 +158,7 @@ class Renderer(HTMLParser):
         if self.unseen is not None:
             return
         flow = self.flows[-1]
-        if "pre" in self.open:
+        if "pre" in self.open or "textarea" in self.open:
             first, *rest = data.replace("\r\n", "\n").split("\n")
             flow.line.append(first)
             for line in rest:

@@ -83,6 +83,20 @@ def test_unseen_elements_end_as_others_do(page, text):
     assert html_text.visible_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("so <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></semantics></math> holds", "so x=2 holds"),
+        ("<svg><title>no</title><defs><text>no</text></defs><path/><text>Jan</text><text>Feb</text></svg>", "Jan\nFeb"),
+        ("<p>Size<select><option>S<option>M</select>and<textarea>a  b\n<p>c</p><br/></textarea>end", "Size\nS\nM\nand\na  b\n<p>c</p><br/>\nend"),
+        ("<div style='backface-visibility: hidden'>a</div><div style='color:red;VISIBILITY : hidden'>b</div>", "a"),
+        ("<div style='display:none; display:block'>a</div><div style='display:none!important'>b</div>", "a"),
+    ],
+)
+def test_all_that_a_browser_shows_is_kept(page, text):
+    assert html_text.visible_text(page) == text
+
+
 def test_pipeline_keeps_the_columns_and_clean_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     columns, before = docs.columns, docs.count()
