@@ -45,7 +45,9 @@ def line_windows(docs: DataFrame, id_col: str, text_col: str, min_words: int) ->
         )
     )
     in_order = Window.partitionBy("doc").orderBy("pos")
-    placed = lines.select(
+    # A document delivered more than once has each line as often; one of each counts.
+    once = lines.withColumn("again", F.lag("pos", 1, -1).over(in_order) == F.col("pos")).filter(~F.col("again"))
+    placed = once.select(
         "*",
         (F.sum("words").over(in_order) - F.col("words")).alias("at"),
         F.sum("words").over(in_order).alias("end"),

@@ -55,6 +55,14 @@ def test_repeated_runs_go_with_their_short_ends(documents):
     assert without_repeats([f"{a}\n{tail}", f"{a}\n{tail}\n{b}"], 40)[1] == b
 
 
+def test_documents_delivered_twice_count_once(documents):
+    parts = [" ".join([c] * 15) for c in "abcd"]
+    text, part = "\n".join(parts), "\n".join(parts[:2])
+    docs = documents([(1, text), (1, text), (2, f"new\n{text}"), (3, part), (4, part), (4, part), (5, f"{part}\nx")])
+    left = sorted((r["doc_id"], r["text"]) for r in line_dedup.drop_repeated_lines(docs).collect())
+    assert left == [(1, text), (1, text), (2, "new"), (3, part), (4, part), (4, part), (5, f"{part}\nx")]
+
+
 def components(prints, bits):
     roots = list(range(len(prints)))
     for _ in prints:
