@@ -194,30 +194,40 @@ def approx_distinct_listings_per_dump(spark: SparkSession, data_dir: str, rsd: f
     return per_dump.filter("_any_valid").select("dump_file", F.col("est_ids").cast("bigint"), "n_rows")
 
 
-def json_type(schema: Column) -> Column:
-    """JSON type name from a variant's schema text."""
+#: A JSON string, of a name or a value.
+JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+
+
+def json_type(value: Column) -> Column:
+    """JSON type name of a member's text in which strings begin with ``s``."""
     return (
-        F.when(schema.startswith("OBJECT"), "object")
-        .when(schema.startswith("ARRAY"), "array")
-        .when(schema == "STRING", "string")
-        .when(schema == "BOOLEAN", "boolean")
-        .when(schema == "VOID", "null")
+        F.when(value.isNull(), "null")
+        .when(value.startswith("s"), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
         .otherwise("number")
     )
 
 
 def leaf_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """JSON value types each listing field takes in raw pages (quoted numbers and other drift).
+    """JSON value types each listing field takes in raw pages (quoted numbers and other drift)."""
+    return member_types(_pages(spark, data_dir))
+
+
+def member_types(pages: DataFrame) -> DataFrame:
+    """Per member name of listing payloads and JSON type: how many payloads have it.
 
-    Payloads are parsed as VARIANT, which keeps each member's JSON type; ``variant_explode``
-    yields the members of objects (arrays give members without a name, scalars none).
+    Payloads are parsed to texts, which lose their quotes, so every string gets a leading ``s``
+    first. A name repeated in a payload counts once, with its last value; names repeated further
+    inside do no harm.
     """
-    ents = unpivot_entities(_pages(spark, data_dir), PAGE_ID)
+    ents = unpivot_entities(pages, PAGE_ID)
     hosp = ents.filter(F.col("entity_key").startswith(S.HOSPITAL_PREFIX))
-    v = hosp.select(F.try_parse_json("payload").alias("v")).filter(F.col("v").isNotNull())
-    members = v.lateralJoin(spark.tvf.variant_explode(F.col("v").outer())).filter(F.col("key").isNotNull())
-    typed = members.select(F.col("key").alias("field"), F.schema_of_variant("value").alias("_t"))
-    return typed.groupBy("field", json_type(F.col("_t")).alias("json_type")).agg(F.count(F.lit(1)).alias("n"))
+    marked = hosp.select(F.regexp_replace("payload", JSON_STRING, '"s$1"').alias("page"))
+    members = unpivot_entities(marked, [])
+    typed = members.select(F.substring("entity_key", 2, 2**31 - 1).alias("field"), json_type(F.col("payload")).alias("json_type"))
+    return typed.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("n"))
 
 
 def review_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,14 @@ def test_leaf_type_conflicts(spark, data_dir):
     assert_same_rows(rows_of(pages.leaf_type_conflicts(spark, data_dir)), want, "leaf types")
 
 
+def test_repeated_member_names_cost_no_payload(spark):
+    # A page made up for the test.
+    payload = r'{"a":1,"a":"x\"{","b":{"c":1,"c":2},"d":[{"e":1,"e":1}],"f":null,"g":true,"h":-1.5,"i":"12","":"true"}'
+    made = spark.createDataFrame([("d", 0, '{"HospitalBase:1":' + payload + "}")], "dump_file string, page_pos long, page string")
+    want = {"a": "string", "b": "object", "d": "array", "f": "null", "g": "boolean", "h": "number", "i": "string", "": "string"}
+    assert {(r["field"], r["json_type"], r["n"]) for r in pages.member_types(made).collect()} == {(f, t, 1) for f, t in want.items()}
+
+
 def test_record_audits(spark, data_dir):
     recs = ref.hospital_records(_page_rows(data_dir))
     got = rows_of(pages.review_count_anomalies(spark, data_dir))
