@@ -138,12 +138,14 @@ def with_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text") -
     )
 
 
+def count_of(spans: Column, kind: int) -> Column:
+    """How many spans are of a kind."""
+    return F.size(F.filter(spans, lambda s: s.getField("kind") == kind)).cast("long")
+
+
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts by format, a digest of the formats' spans, and all spans."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     found = with_secrets(docs, train(docs))
-    counts = [
-        F.size(F.filter("base", lambda s, k=k: s.getField("kind") == k)).cast("long").alias(f"n_{kind}")
-        for k, kind in enumerate(KINDS[:3])
-    ]
+    counts = [count_of(F.col("base"), k).alias(f"n_{kind}") for k, kind in enumerate(KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
