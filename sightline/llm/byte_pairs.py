@@ -15,6 +15,7 @@ ids of pieces that it has encoded, up to a fixed number.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,9 @@ from sightline.llm.rows import read_documents
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Encoded pieces that a worker keeps.
-KEPT_PIECES = 300_000
+KEPT_PIECES = 250_000
+#: Texts are encoded together up to so many bytes; a longer one is encoded by itself.
+BYTES_AT_ONCE = 2_000_000
 #: Pieces up to this length are encoded together, so many at a time.
 SHORT_BYTES, SHORT_PIECES = 100, 80_000
 
@@ -205,6 +209,8 @@ class BytePairCoder:
             kept.clear()
         self.learn(number.keys() - kept.keys())
         ids = [kept[piece] for piece in number]
+        if len(kept) > KEPT_PIECES:
+            kept.clear()
         return [b"".join(map(ids.__getitem__, pieces.tolist())) for pieces in split]
 
     def decode(self, ids: bytes) -> bytes:
@@ -224,24 +230,38 @@ def with_tokens(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text"
     NULL and empty texts have no ids. ``ranks`` has a bounded size and is broadcast.
     """
     shared = docs.sparkSession.sparkContext.broadcast((ranks, pattern))
+    key = hashlib.sha256(repr((sorted(ranks.items()), pattern)).encode()).hexdigest()
 
     @F.arrow_udf("struct<ids: binary, decoded: binary>")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = worker_coder(shared)
+        coder = worker_coder(key, shared)
         for texts in batches:
-            ids = coder.encode([text or "" for text in texts.to_pylist()])
-            decoded = [coder.decode(x) for x in ids]
-            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+            for part in parts_of(texts):
+                ids = coder.encode([text or "" for text in part.to_pylist()])
+                decoded = [coder.decode(x) for x in ids]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
 
     return docs.withColumn("tokens", tokens(F.col(text_col)))
 
 
-_coders: dict[int, BytePairCoder] = {}
+def parts_of(texts: pa.Array) -> Iterator[pa.Array]:
+    """Cut a column of texts into parts of up to ``BYTES_AT_ONCE`` bytes, or one text."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    first, held = 0, 0
+    for i, size in enumerate(sizes.tolist()):
+        if held and held + size > BYTES_AT_ONCE:
+            yield texts.slice(first, i - first)
+            first, held = i, 0
+        held += size
+    if first < len(texts):
+        yield texts.slice(first)
+
+
+_coders: dict[str, BytePairCoder] = {}
 
 
-def worker_coder(shared) -> BytePairCoder:
-    """This worker's coder for a broadcast vocabulary, with the pieces it has met in earlier tasks."""
-    key = id(shared.value)
+def worker_coder(key: str, shared) -> BytePairCoder:
+    """This worker's coder for a broadcast vocabulary with the digest ``key``, with the pieces it has met in earlier tasks."""
     if key not in _coders:
         _coders.clear()
         _coders[key] = BytePairCoder(*shared.value)
