@@ -7,14 +7,14 @@ places where such strings may start are first brought together:
 1. Each string of ``length`` bytes is represented by its smallest hash of ``GRAM`` bytes. Equal
    strings have equal keys. Neighbouring starts with the same smallest hash form a segment.
 2. Equal segments count as one with a weight. Keys of a single occurrence are dropped.
-3. The segments of a key go to one bucket. There, the Burrows-Wheeler transform of
+3. The segments of a key go to one bucket, which is worked off in parts of a bounded size. There, the Burrows-Wheeler transform of
    their bytes tells where neighbouring suffixes differ: intervals of suffixes with a common
    prefix are extended backwards by one byte, breadth first, so common prefixes are derived by
    increasing length. The expansion stops at ``length``; suffixes not told apart by then start
    with equal strings.
 4. The starts found go back to all documents that have the segment, and covered bytes go.
 
-A key with so many different segments that no bucket could hold them is split further: its
+A key whose different segments are together too long for that is split further: its
 strings are compared by two hashes each, which spreads them over all tasks.
 """
 
@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +34,8 @@ from sightline.sources.tables import stage
 #: Bytes of a repeated string.
 LENGTH = 400
 GRAM = 32
-#: Bytes of segments that a bucket holds on average, and segments of one key that it takes at most.
-BUCKET_BYTES, KEY_SEGMENTS = 1_200_000, 20_000
+#: Bytes that are sorted together, unless one key has more, and bytes of a key's segments at most.
+BUCKET_BYTES, KEY_BYTES = 1_000_000, 2_400_000
 
 RANDOM = np.random.default_rng(1).integers(1, 2**63, 257, np.uint64)
 BASE = RANDOM[256] | np.uint64(1)
@@ -162,6 +163,19 @@ def runs_of(starts: np.ndarray) -> list[dict[str, int]]:
     return [{"first": int(a), "last": int(b)} for a, b in zip(starts[np.append(0, cuts + 1)], starts[np.append(cuts, -1)])]
 
 
+def bounded_parts(keys: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut sorted rows where the key changes, so that a part has up to ``BUCKET_BYTES`` or one key."""
+    cuts = np.append(np.flatnonzero(np.diff(keys)) + 1, len(keys))
+    total = np.append(0, np.cumsum(sizes))
+    first = last = 0
+    for cut in cuts.tolist():
+        if last > first and total[cut] - total[first] > BUCKET_BYTES:
+            yield first, last
+            first = last
+        last = cut
+    yield first, last
+
+
 RUNS = "array<struct<first: long, last: long>>"
 
 
@@ -181,9 +195,9 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     kind = docs.schema["doc"].dataType.simpleString()
     placed = stage(docs.filter(F.length("bytes") >= length).mapInArrow(cut, f"doc {kind}, key long, first long, last long, content long"))
     distinct = placed.groupBy("key", "content").agg(F.min(F.struct("doc", "first", "last")).alias("at"), F.count("*").alias("weight"))
-    repeated = distinct.groupBy("key").agg(F.sum("weight").alias("n"), F.count("*").alias("different")).filter(F.col("n") > 1)
-    wanted = distinct.join(repeated.select("key", "different"), "key").select(
-        F.col("at.doc").alias("doc"), F.struct("key", "content", "weight", "different", "at.first", "at.last").alias("segment")
+    repeated = distinct.groupBy("key").agg(F.sum("weight").alias("n"), F.sum(F.col("at.last") - F.col("at.first") + length).alias("size")).filter(F.col("n") > 1)
+    wanted = distinct.join(repeated.select("key", "size"), "key").select(
+        F.col("at.doc").alias("doc"), F.struct("key", "content", "weight", "size", "at.first", "at.last").alias("segment")
     )
     text = F.substring("bytes", (F.col("segment.first") + 1).cast("int"), (F.col("segment.last") - F.col("segment.first") + length).cast("int"))
     held = stage(docs.join(wanted, "doc").select("segment.*", text.alias("bytes")).dropDuplicates(["key", "content"]))
@@ -191,11 +205,14 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     buckets = F.pmod(F.xxhash64("key"), F.lit(total // BUCKET_BYTES + 1))
 
     def expand(bucket: pa.Table) -> pa.Table:
-        found = repeated_starts(bucket["bytes"].to_pylist(), bucket["weight"].to_numpy(), length)
+        bucket, found = bucket.sort_by("key"), []
+        for first, last in bounded_parts(bucket["key"].to_numpy(), pc.binary_length(bucket["bytes"]).to_numpy()):
+            part = bucket.slice(first, last - first)
+            found += repeated_starts(part["bytes"].to_pylist(), part["weight"].to_numpy(), length)
         runs = pa.array([runs_of(x) for x in found], pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))
         return pa.table({"key": bucket["key"], "content": bucket["content"], "runs": runs})
 
-    few = F.col("different") <= KEY_SEGMENTS
+    few = F.col("size") <= KEY_BYTES
     by_bucket = (
         held.filter(few).select(buckets.alias("bucket"), "key", "content", "weight", "bytes").groupBy("bucket")
         .applyInArrow(expand, f"key long, content long, runs {RUNS}").filter(F.size("runs") > 0)
