@@ -41,7 +41,7 @@ def line_windows(docs: DataFrame, id_col: str, text_col: str, min_words: int) ->
             "doc",
             "pos",
             F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).alias("hash"),
-            (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).cast("long").alias("words"),
+            F.size(F.array_remove(F.split("line", r"\s+"), "")).cast("long").alias("words"),
         )
     )
     in_order = Window.partitionBy("doc").orderBy("pos")

@@ -63,6 +63,12 @@ def test_documents_delivered_twice_count_once(documents):
     assert left == [(1, text), (1, text), (2, "new"), (3, part), (4, part), (4, part), (5, f"{part}\nx")]
 
 
+def test_white_space_is_no_word(documents):
+    wide = "x" + " " * 45 + "\t" * 45 + "y"
+    left = line_dedup.drop_repeated_lines(documents([(1, wide), (2, wide)])).collect()
+    assert {r["text"] for r in left} == {wide} and len(left) == 2
+
+
 def components(prints, bits):
     roots = list(range(len(prints)))
     for _ in prints:
@@ -122,8 +128,9 @@ def test_repeated_strings_go(documents, monkeypatch):
     texts = made_up_texts()
     want = dict(enumerate(left_by_brute_force([t.encode() for t in texts], 40)))
     docs = documents([*enumerate(texts), (None, None)])
-    for most in (20_000, 2):  # with the second, most keys are split further
-        monkeypatch.setattr(substring_dedup, "KEY_SEGMENTS", most)
+    for part, most in ((1_000_000, 2_400_000), (300, 2_400_000), (300, 150)):  # with the last, most keys are split further
+        monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", part)
+        monkeypatch.setattr(substring_dedup, "KEY_BYTES", most)
         left = substring_dedup.with_kept_bytes(docs, length=40).select("row.doc_id", "kept.bytes").collect()
         assert {r["doc_id"]: bytes(r["bytes"]) for r in left} == want | {None: b""}
     assert substring_dedup.with_kept_bytes(docs.limit(0)).count() == 0
