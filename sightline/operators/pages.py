@@ -25,14 +25,37 @@ JSON_OPTIONS = {
 }
 
 
-def page_objects(page: Column, values: str = "string") -> Column:
+#: Numbers that a plain parse would write with an exponent or fewer digits.
+REWRITTEN_NUMBER = r"[:,\[]\s*-?([0-9]+[eE]|[0-9]{8,}\.|[0-9]+\.([0-9]*[eE]|[0-9]{10,})|0\.00)"
+
+
+def parse_page(page: Column, values: str) -> Column:
+    """``page_objects`` with the values read as ``values``.
+
+    The text is parsed as the first of two array elements. The second is named after a hash of
+    the page, so anything that follows the object (a second object, a stray bracket, an array's
+    end with more text behind it) leaves no such element in its place.
+    """
+    end = F.xxhash64(page).cast("string")
+    parsed = F.from_json(
+        F.concat(F.lit("["), page, F.lit(',{"'), end, F.lit('":1}]')), f"array<map<string,{values}>>", JSON_OPTIONS
+    )
+    whole = (F.size(parsed) == 2) & F.map_contains_key(F.get(parsed, F.lit(1)), end)
+    return F.when(whole & F.get(parsed, F.lit(0)).isNotNull(), F.slice(parsed, 1, 1))
+
+
+def page_objects(page: Column) -> Column:
     """The page's object as the one element of an array; NULL unless the page is exactly one JSON object.
 
-    The text is parsed as the first of two array elements, so anything that follows the
-    object (a second object, a stray bracket) gives another number of elements or no array.
+    Strings lose their quotes; all other values are JSON text. A plain parse writes some numbers
+    inside them anew (``12345678.5`` as ``1.23456785E7``), so pages with such numbers are parsed
+    as VARIANT, which keeps decimals (but writes ``4.0`` as 4).
     """
-    parsed = F.from_json(F.concat(F.lit("["), page, F.lit(',{"end":1}]')), f"array<map<string,{values}>>", JSON_OPTIONS)
-    return F.when((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull(), F.slice(parsed, 1, 1))
+    plain = parse_page(page, "string")
+    text = lambda v: F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string")).when(~F.is_variant_null(v), F.to_json(v))
+    exact = F.transform(parse_page(page, "variant"), lambda x: F.transform_values(x, lambda _, v: text(v)))
+    # VARIANT refuses an object that names a member twice; such pages keep the plain parse.
+    return F.when(page.rlike(REWRITTEN_NUMBER), F.coalesce(exact, plain)).otherwise(plain)
 
 
 def page_entries(parsed: Column) -> Column:
@@ -114,27 +137,38 @@ def unpivot_entities(pages: DataFrame, keep: list[str], page_col: str = "page")
     )
 
 
-def json_entities(pages: DataFrame, keep: list[str], page_col: str = "page") -> DataFrame:
-    """``unpivot_entities`` with each payload as JSON text of its own type: strings quoted, null as ``null``.
+def json_entries(parsed: DataFrame, keep: list[str], page_col: str = "page") -> DataFrame:
+    """``keep`` and ``entries``: ``page_entries`` of ``_map`` with each payload as JSON text of its own type.
 
     A parsed page holds strings without their quotes, so ``"12"`` looks like 12 and ``"{x"`` like
-    an object. Only pages where that can matter are parsed again with typed values: those with
-    a value that is no object or array, or with a string that starts like one.
+    an object. Here strings are quoted and null is ``null``. Only pages where that can matter are
+    parsed again with typed values: those with a value that is no object or array, or with a
+    string that starts like one.
     """
     page = F.col(page_col)
     plain = F.exists(F.map_values("_map"), lambda x: x.isNull() | ~(x.startswith("{") | x.startswith("[")))
     unclear = plain | page.rlike(r':\s*"\s*[\[{]')
-    typed = F.when(unclear, F.get(page_objects(page, "variant"), F.lit(0)))
-    entries = valid_pages(pages, page_col).select(*keep, page_entries(F.col("_map")).alias("_all"), typed.alias("_typed"))
+    typed = F.when(unclear, F.get(parse_page(page, "variant"), F.lit(0)))
+    entries = parsed.select(*keep, page_entries(F.col("_map")).alias("_all"), typed.alias("_typed"))
     entries = entries.select(*keep, "_all", page_entries(F.col("_typed")).alias("_typed"))
-    rows = entries.select(*keep, F.explode("_all").alias("_e"), "_typed").select(*keep, "_e.*", "_typed")
-    exact = F.to_json(F.get("_typed", F.col("key_pos"))["payload"])
-    payload = F.col("payload")
-    # Everything but strings keeps the text that the page has.
-    text = F.coalesce(
-        F.when(exact.startswith('"'), exact), F.when(exact.isNotNull(), payload), payload_as_json(payload), F.lit("null")
-    )
-    return rows.select(*keep, "key_pos", "entity_key", text.alias("payload"))
+
+    def as_json(entry: Column, place: Column) -> Column:
+        payload = entry["payload"]
+        exact = F.to_json(F.get("_typed", place)["payload"])
+        # Everything but strings keeps the text that the page has.
+        text = F.coalesce(
+            F.when(exact.startswith('"'), exact), F.when(exact.isNotNull(), payload), payload_as_json(payload), F.lit("null")
+        )
+        return F.struct(entry["key_pos"].alias("key_pos"), entry["entity_key"].alias("entity_key"), text.alias("payload"))
+
+    clear = F.col("_typed").isNull() & ~F.exists("_all", lambda e: e["payload"].isNull() | ~e["payload"].rlike(r"^[\[{]"))
+    return entries.select(*keep, F.when(clear, F.col("_all")).otherwise(F.transform("_all", as_json)).alias("entries"))
+
+
+def json_entities(pages: DataFrame, keep: list[str], page_col: str = "page") -> DataFrame:
+    """``unpivot_entities`` with each payload as JSON text of its own type: strings quoted, null as ``null``."""
+    entries = json_entries(valid_pages(pages, page_col), keep, page_col)
+    return entries.select(*keep, F.explode("entries").alias("_e")).select(*keep, "_e.*")
 
 
 def with_key_parts(entities: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sightline import schemas as S
 from sightline.functions import key_id, parse_coordinate, ref_id
-from sightline.operators.pages import JSON_OPTIONS, page_entries, unpivot_entities, valid_pages, with_parsed
+from sightline.operators.pages import JSON_OPTIONS, json_entries, unpivot_entities, valid_pages, with_parsed
 from sightline.operators.records import PAGE_ID, root_member
 from sightline.operators.typed_json import parse_typed
 from sightline.sources import read_spread
@@ -37,7 +37,7 @@ def reviews_of(pages: DataFrame) -> DataFrame:
 
     A rating that is not a whole number and a text that is not a string are NULL.
     """
-    entries = valid_pages(pages).select(*PAGE_ID, "fetched_at", page_entries(F.col("_map")).alias("entries"))
+    entries = json_entries(valid_pages(pages), [*PAGE_ID, "fetched_at"])
     is_review = lambda e: e["entity_key"].startswith(REVIEW_PREFIX) & e["payload"].startswith("{")
     linked = entries.withColumn("listing_id", linked_listing(F.col("entries")))
     held = linked.select(*PAGE_ID, "fetched_at", "listing_id", F.explode(F.filter("entries", is_review)).alias("e"))
@@ -81,7 +81,7 @@ def missing_listings(pages: DataFrame) -> DataFrame:
 
     Every page gives what it asks for, links to and carries; pages delivered twice count once.
     """
-    entries = with_parsed(pages).select(*PAGE_ID, "fetched_at", "target_id", page_entries(F.col("_map")).alias("entries"))
+    entries = json_entries(with_parsed(pages), [*PAGE_ID, "fetched_at", "target_id"])
     carries = lambda e: e["entity_key"].startswith(S.HOSPITAL_PREFIX) & e["payload"].startswith("{")
     mention = lambda listing_id, kind: F.struct(listing_id.alias("listing_id"), F.lit(kind).alias("kind"))
     carried = F.transform(F.filter("entries", carries), lambda e: mention(key_id(e["entity_key"]), "carried"))

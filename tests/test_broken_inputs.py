@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 from sightline import schemas as S
 from sightline.functions.text import parse_coordinate
 from sightline.operators.pages import quarantine, unpivot_entities
+from sightline.operators.records import hospital_records
 from sightline.operators.typed_json import parse_typed
+from sightline.plans.page_tables import missing_listings, reviews_of
 from sightline.plans.publish import check_target, publish_envelopes, read_chunk_features, write_chunk_features
 from sightline.sources import read_page_dumps, work_dir
 from sightline.sources.tables import checkpoint_root
@@ -20,13 +22,32 @@ from sightline.streaming.ingest import ingest_envelopes, read_ingested
 
 
 def test_only_one_whole_object_is_a_page(spark):
-    texts = ['{"a":1}', ' {"a":{"b":"]"}}\n', "{}", '{"a":1}{"b":2}', '{"a":1} x}', '{"a":1}}', '{"a":1},{"b":2}', "[1]", "5", "", '{"a":', None]
+    texts = ['{"a":1}', ' {"a":{"b":"]"}}\n', "{}", '{"a":1}{"b":2}', '{"a":1} x}', '{"a":1}}', '{"a":1},{"b":2}', '{"a":1},{"b":2}]', '{"a":1},{"end":1}] x', "[1]", "5", "", '{"a":', None]
     pages = spark.createDataFrame([("d", i, None, t) for i, t in enumerate(texts)], "dump_file string, page_pos int, fetched_at timestamp, page string")
     assert sorted(r["page_pos"] for r in quarantine(pages).collect()) == list(range(3, len(texts)))
     entities = unpivot_entities(pages.repartition(2), ["page_pos"])
     assert sorted(r["page_pos"] for r in entities.collect()) == [0, 1]
 
 
+def made_up_pages(spark, pages):
+    rows = [("d", i, None, None, page) for i, page in enumerate(pages)]
+    return spark.createDataFrame(rows, "dump_file string, page_pos int, fetched_at timestamp, target_id string, page string")
+
+
+def test_numbers_keep_their_digits(spark):
+    written = ["12345678.5", "127.10", "0.00012", "1.25e3", "12345678901234567890.125", "12345678901234567890"]
+    texts = [f'{{"HospitalBase:1":{{"name":{x},"phone":"x","description":"{{"}}}}' for x in written]
+    names = {r["page_pos"]: r["name"] for r in hospital_records(made_up_pages(spark, texts)).collect()}
+    assert [names[i] for i in range(6)] == ["12345678.5", "127.1", "0.00012", "1250", "12345678901234567890.125", "12345678901234567890"]
+
+
+def test_strings_that_look_like_objects(spark):
+    root = '"ROOT_QUERY":{"hospital":{"base":{"__ref":"HospitalBase:7"}}}'
+    pages = made_up_pages(spark, [f'{{{root},"HospitalBase:7":"{{x","VisitorReview:1":"{{y","VisitorReview:2":{{"rating":4}}}}', "{", None])
+    assert [(r["review_id"], r["listing_id"], r["rating"]) for r in reviews_of(pages).collect()] == [("2", "7", 4)]
+    assert [(r["listing_id"], r["n_links"]) for r in missing_listings(pages).collect()] == [("7", 1)]
+
+
 def test_a_dump_cut_short_is_quarantined(spark, scratch_dir):
     for name, text in (("good.json", '[{"a":1},{"b":2}]'), ("cut.json", '[{"a":1},{"b"')):
         with open(os.path.join(scratch_dir, name), "w") as f:
