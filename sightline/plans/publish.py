@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -14,6 +16,7 @@ from sightline.plans.chunks import envelope_summary, pack_envelopes
 from sightline.sources import read_spread, stage, work_dir
 from sightline.sources.files import write_replace
 from sightline.sources.tables import checkpoint_root
+from sightline.sources.versions import VersionedTable
 
 
 def write_chunk_features(chunks: DataFrame, out: str, chunk_ids: DataFrame | None = None) -> None:
@@ -102,3 +105,46 @@ def refresh_envelope_store(spark: SparkSession, data_dir: str) -> DataFrame:
     target = work_dir(spark, "envelope-store")
     publish_envelopes(spark, pages, [source], target)
     return envelope_summary(read_envelope_store(spark, target))
+
+
+#: What a published listing record holds, beside its chunk and its position there.
+LISTING_RECORD = ["id", "name", "category", "road_address", "phone", "virtual_phone"]
+
+
+def utc_date(at: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int"))
+
+
+def store_at(deliveries: DataFrame, date: datetime.date) -> DataFrame:
+    """The listing records as of the end of a UTC date: those of each chunk's latest delivery by then.
+
+    A chunk's deliveries are reduced to the latest in each task before they are shuffled.
+    """
+    known = deliveries.filter(utc_date(F.col("arrived_at")) <= F.lit(date))
+    latest = known.groupBy("chunk_id").agg(F.max_by("hospital", "arrived_at").alias("hospital"))
+    records = latest.select("chunk_id", F.posexplode("hospital").alias("record_pos", "record")).filter(F.col("record").isNotNull())
+    return records.select("chunk_id", "record_pos", *(F.col(f"record.{name}").alias(name) for name in LISTING_RECORD))
+
+
+def publish_days(deliveries: DataFrame, table: VersionedTable) -> list[str]:
+    """Publish the listing store for each day of deliveries that has no version yet; returns those days.
+
+    Days whose version would be outdated by the end of the run are passed over. A run after
+    a failure goes on with the day that failed.
+    """
+    days = [r["day"] for r in deliveries.select(utc_date(F.col("arrived_at")).alias("day")).distinct().orderBy(F.desc("day")).limit(table.keep).collect()]
+    return [str(day) for day in reversed(days) if table.publish(str(day), store_at(deliveries, day))]
+
+
+def read_days(table: VersionedTable) -> DataFrame:
+    """All readable versions, told apart by ``version_date``."""
+    parts = [table.read(day).select(F.lit(day).cast("date").alias("version_date"), "*") for day in table.versions()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def publish_listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the listing store for each day of deliveries and read the remaining versions back."""
+    table = VersionedTable(spark, work_dir(spark, "listing-versions"))
+    publish_days(read_spread(spark, data_dir, "chunk_deliveries"), table)
+    return read_days(table)
