@@ -4,7 +4,8 @@ A text is cut into sentences, which are normalised to lower-case words. Known li
 sentences map to identifiers (``SENTENCES``); the sequence of identifiers is then matched
 against licence rules (``RULES``) in their order, so a full text is named by all its
 clauses and a short notice by its one sentence. A rule takes the identifiers that it
-matches, and later rules see only what is left.
+matches, and later rules see only what is left. A licence's own text is known by its title
+(``TITLES``), which also takes the other licences that the text only mentions.
 
 All steps are built-in functions on the row, so the scan reads each text once where it lies.
 """
@@ -18,6 +19,23 @@ from pyspark.sql import functions as F
 
 from sightline.llm.rows import read_documents
 
+#: How the licences' own texts begin, and the sentences about licences that follow in them.
+TITLES = {
+    "AGPL-3.0": ("gnu affero general public license version 3 19 november 2007", "agpl3 gpl3 lgpl"),
+    "Apache-2.0": ("apache license version 2 0 january 2004", "apache2"),
+    "Artistic": ("the artistic license", "noendorse"),
+    "CC0-1.0": ("cc0 1 0 universal|creative commons legal code cc0 1 0 universal", "cc0"),
+    "GFDL-1.2": ("gnu free documentation license version 1 2 november 2002", "gpl2 gpl3"),
+    "GFDL-1.3": ("gnu free documentation license version 1 3 3 november 2008", "gpl2 gpl3 ccbysa"),
+    "GPL-1.0": ("gnu general public license version 1 february 1989", "gpl2 gpl3"),
+    "GPL-2.0": ("gnu general public license version 2 june 1991", "gpl2 lgpl"),
+    "GPL-3.0": ("gnu general public license version 3 29 june 2007", "gpl3 agpl3 lgpl"),
+    "LGPL-2.0": ("gnu library general public license version 2 june 1991", "gpl2 lgpl"),
+    "LGPL-2.1": ("gnu lesser general public license version 2 1 february 1999", "gpl2 lgpl"),
+    "LGPL-3.0": ("gnu lesser general public license version 3 29 june 2007", "gpl3 lgpl"),
+    "MPL-1.1": ("mozilla public license version 1 1", "mpl2"),
+    "MPL-2.0": ("mozilla public license version 2 0", "mpl2 gpl2 gpl3 lgpl agpl3 asis"),
+}
 #: Known sentences: an identifier, and what the normalised sentence contains.
 SENTENCES = {
     "apache2": r"licensed under the apache license version 2",
@@ -79,7 +97,8 @@ def sentence_ids(text: Column) -> Column:
     words = F.transform(lines, lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")))
 
     def named(sentence: Column) -> Column:
-        (first, pattern), *rest = SENTENCES.items()
+        titles = {f"text:{name}": f"^({title})" for name, (title, _) in TITLES.items()}
+        (first, pattern), *rest = (titles | SENTENCES).items()
         return reduce(lambda case, x: case.when(sentence.rlike(x[1]), x[0]), rest, F.when(sentence.rlike(pattern), first))
 
     hinted = F.filter(words, lambda s: s.rlike(HINT))
@@ -89,22 +108,22 @@ def sentence_ids(text: Column) -> Column:
 def with_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``sentences``, the known sentences' identifiers, and ``licenses``, those that rules recognise.
 
-    Both are empty for NULL and empty texts.
+    Both are empty for NULL and empty texts. Columns of these names are replaced.
     """
     none = F.array().cast("array<string>")
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = docs.withColumn("sentences", F.when(text.rlike(HINT), sentence_ids(text)).otherwise(none))
     state = F.struct(F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" ")).alias("left"), none.alias("names"))
-    rules = F.array(
-        *(F.struct(F.lit(name).alias("name"), F.lit("".join(f" {x} .*?" for x in ids)[:-3]).alias("ids")) for name, ids in RULES.items())
-    )
+    texts = [(name, f" text:{name} ( ({held.replace(' ', '|')}) )*") for name, (_, held) in TITLES.items()]
+    clauses = [(name, "".join(f" {x} .*?" for x in ids)[:-3]) for name, ids in RULES.items()]
+    rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(ids).alias("ids")) for name, ids in texts + clauses))
 
     def apply(done: Column, rule: Column) -> Column:
         left, names = done.getField("left"), done.getField("names")
         matches = F.regexp_like(left, rule.getField("ids"))
         return F.struct(
             F.when(matches, F.regexp_replace(left, rule.getField("ids"), F.lit(""))).otherwise(left).alias("left"),
-            F.when(matches, F.array_append(names, rule.getField("name"))).otherwise(names).alias("names"),
+            F.when(matches, F.array_union(names, F.array(rule.getField("name")))).otherwise(names).alias("names"),
         )
 
     named = F.aggregate(rules, state, apply, lambda done: done.getField("names"))

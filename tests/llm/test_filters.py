@@ -141,3 +141,19 @@ def test_retrieval_loses_no_item(data_root, spark):
                 for i in range(len(index.entries))
             ]
             assert {i for i, x in enumerate(scores) if x >= 1 + 1e-9} <= set(index.retrieve(passage))
+
+
+#: A licence's own text, shortened: its title, and a sentence that names others.
+OWN_TEXTS = [
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nUse the GNU Lesser General Public License instead of this License."),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\nUse the GNU Lesser General Public License instead."),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999\n\nIt is the GNU General Public License, version 2, made lesser."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0\n=====\n\n\"Secondary License\" means the GNU General Public License, Version 2.0 or Version 3.0."),
+]
+
+
+def test_a_licences_own_text_gives_only_its_name(documents):
+    rows = [(i, f"# x\n\n{text}\n\n{extra}") for i, (_, text) in enumerate(OWN_TEXTS) for extra in ("", "Released under the MIT License.")]
+    found = {r["text"]: r["licenses"] for r in licenses.with_licenses(documents(rows)).collect()}
+    for i, text in rows:
+        assert found[text] == [OWN_TEXTS[i][0], *["MIT (notice)"] * ("MIT" in text)]
