@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sightline.operators.envelopes import hospital_elements
-from sightline.sources import read_spread
+from sightline.sources import read_spread, stage
 
 TOKEN_GAPS = r"(?U)[^\p{L}\p{N}]+"
 NUM_FEATURES = 1 << 14
@@ -70,14 +70,14 @@ def category_estimator() -> Pipeline:
     )
 
 
-def fit_category_model(records: DataFrame) -> PipelineModel:
-    """Fit the estimator on the listings among ``records`` that carry a category."""
-    return category_estimator().fit(word_counts(records).filter(F.col("category").isNotNull()))
+def fit_category_model(counts: DataFrame) -> PipelineModel:
+    """Fit the estimator on the ``word_counts`` of the listings that carry a category."""
+    return category_estimator().fit(counts.filter(F.col("category").isNotNull()))
 
 
-def predict_categories(model: PipelineModel, records: DataFrame) -> DataFrame:
+def predict_categories(model: PipelineModel, counts: DataFrame) -> DataFrame:
     """Per listing without a category: ``id``, ``predicted_category`` and ``confidence`` (the winning class probability)."""
-    scored = model.transform(word_counts(records).filter(F.col("category").isNull()))
+    scored = model.transform(counts.filter(F.col("category").isNull()))
     labels = model.stages[0].labels
     to_name = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
     named = to_name.transform(scored)
@@ -86,5 +86,6 @@ def predict_categories(model: PipelineModel, records: DataFrame) -> DataFrame:
 
 def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category predictions for every listing id that has no category in any of its records."""
-    records = record_texts(read_spread(spark, data_dir, "listing_chunks"))
-    return predict_categories(fit_category_model(records), records)
+    # Fitting takes two passes over the counts and scoring another, so they are stored once.
+    counts = stage(word_counts(record_texts(read_spread(spark, data_dir, "listing_chunks"))))
+    return predict_categories(fit_category_model(counts), counts)

@@ -55,11 +55,18 @@ def read_page_dumps(spark: SparkSession, path: str) -> DataFrame:
     ``dump_file`` is the file path and ``page_pos`` the 0-based position in the array; each
     page keeps its JSON text. A file is read whole by one task, so very large arrays should
     be converted to JSON lines once (``read_page_lines``), which splits. A file that is not a
-    JSON array (cut short, say) gives one row with its whole text, which the page jobs quarantine.
+    JSON array (cut short, say, or followed by another) gives one row with its whole text, which
+    the page jobs quarantine.
     """
     files = spark.read.option("wholetext", "true").text(path)
-    pages = F.from_json(F.col("value"), "array<string>", {"allowSingleQuotes": "false"})
-    pages = F.coalesce(pages, F.array("value"))
+    # The file's last bracket makes room for one more element; it is only the last of the first
+    # array if that array ends with the file.
+    end = F.xxhash64("value").cast("string")
+    body = F.regexp_extract("value", r"(?s)^(.*)\]\s*$", 1)
+    parsed = F.from_json(F.concat(body, F.lit(',"'), end, F.lit('"]')), "array<string>", {"allowSingleQuotes": "false"})
+    whole = F.when(F.element_at(parsed, -1) == end, F.slice(parsed, 1, F.size(parsed) - 1))
+    none = F.when(F.col("value").rlike(r"^\s*\[\s*\]\s*$"), F.array().cast("array<string>"))
+    pages = F.coalesce(none, whole, F.array("value"))
     return files.select(
         F.col("_metadata.file_path").alias("dump_file"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
@@ -70,11 +77,13 @@ def read_page_dumps(spark: SparkSession, path: str) -> DataFrame:
 def read_page_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw pages as JSON lines ``{page_pos, fetched_at, target_id, page}``, ``dump_file`` from the file.
 
-    JSON lines split across tasks, so this is the layout for large dumps.
+    JSON lines split across tasks, so this is the layout for large dumps. A malformed line
+    becomes a page with the line's text, which the page jobs quarantine.
     """
-    schema = "page_pos int, fetched_at timestamp, target_id string, page string"
+    schema = "page_pos int, fetched_at timestamp, target_id string, page string, _corrupt_record string"
     lines = spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
-    return lines.select(F.col("_metadata.file_path").alias("dump_file"), "page_pos", "fetched_at", "target_id", "page")
+    page = F.coalesce("page", "_corrupt_record").alias("page")
+    return lines.select(F.col("_metadata.file_path").alias("dump_file"), "page_pos", "fetched_at", "target_id", page)
 
 
 def read_csv_parts(

@@ -1,4 +1,4 @@
-"""Shared pieces of the incremental jobs: file streams, batch outputs, latest versions."""
+"""Shared pieces of the incremental jobs: file streams and batch outputs."""
 
 from __future__ import annotations
 
@@ -20,6 +20,7 @@ PAGE_LINE = StructType(
         StructField("fetched_at", TimestampType(), True),
         StructField("target_id", StringType(), True),
         StructField("page", StringType(), True),
+        StructField("_corrupt_record", StringType(), True),
     ]
 )
 
@@ -51,10 +52,15 @@ def page_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
     """Landed page dumps as a stream: dump_file, page_pos, fetched_at, target_id, page.
 
     A line may name its dump; otherwise ``dump_file`` is the path of its file below ``path``.
+    A malformed line becomes a page with the line's text.
     """
     s = file_stream(spark, path, PAGE_LINE, max_files)
     return s.select(
-        F.coalesce("dump_file", relative_path(F.col("_file_path"), path)).alias("dump_file"), "page_pos", "fetched_at", "target_id", "page"
+        F.coalesce("dump_file", relative_path(F.col("_file_path"), path)).alias("dump_file"),
+        "page_pos",
+        "fetched_at",
+        "target_id",
+        F.coalesce("page", "_corrupt_record").alias("page"),
     )
 
 
@@ -82,12 +88,6 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None) -> D
     return df
 
 
-def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """For each key, the row of the highest ``batch_id`` (later updates replace earlier ones)."""
-    best = df.groupBy(*keys).agg(F.max("batch_id").alias("_b"))
-    return df.join(best, keys).filter(F.col("batch_id") == F.col("_b")).drop("_b")
-
-
 def run_available(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
@@ -115,7 +115,6 @@ __all__ = [
     "MAX_FILES",
     "PAGE_LINE",
     "file_stream",
-    "latest_per_key",
     "page_stream",
     "read_batches",
     "relative_path",

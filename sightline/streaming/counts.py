@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from sightline import schemas as S
 from sightline.functions import key_id
 from sightline.operators.pages import valid_pages, with_parsed
-from sightline.streaming.common import MAX_FILES, latest_per_key, page_stream, run_available
+from sightline.streaming.buckets import BUCKETS, current_buckets, upsert_buckets
+from sightline.streaming.common import MAX_FILES, page_stream, run_available
 
 DAY_SECONDS = 86400
-BUCKETS = 64
 
 
 def _sightings(pages: DataFrame) -> DataFrame:
@@ -37,11 +37,6 @@ def _overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
-def entity_bucket(entity_id, buckets: int):
-    """Bucket of an entity id (stable hash), which partitions the per-entity tables."""
-    return F.pmod(F.xxhash64(entity_id), F.lit(buckets)).cast("int")
-
-
 def sighting_count_stream(
     spark: SparkSession,
     src: str,
@@ -53,39 +48,34 @@ def sighting_count_stream(
 ):
     """Keep ``out/entities`` (one row per entity) current as pages stream in.
 
-    The state store is keyed by (entity, dump), so a heavily re-crawled entity spreads over
-    many small entries instead of one that grows with every dump. Each batch's changed
-    (entity, dump) rows go to ``out/changes`` (per bucket and batch); the buckets they touch
-    are then recomputed from their changes and replaced in ``out/entities``.
+    Spark's checkpointed state is keyed by (entity, dump), so a heavily re-crawled entity spreads
+    over many small entries instead of one that grows with every dump. Each batch's changed
+    entries are merged into ``out/dumps``, in buckets by entity, and the entities of the buckets
+    that they touch are summed anew. What earlier batches wrote is not read again.
     """
     agg = _sightings(page_stream(spark, src, max_files)).groupBy("entity_id", "dump_file").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min("fetched_at").alias("first_fetched"),
         F.max("fetched_at").alias("last_fetched"),
     )
-    changes_path, entities_path = f"{out}/changes", f"{out}/entities"
+
+    def latest(old: DataFrame, new: DataFrame) -> DataFrame:
+        # An entry's count only grows and its times only spread, so the later state is the wider one.
+        return old.unionByName(new).groupBy("entity_id", "dump_file").agg(
+            F.max("n_rows").alias("n_rows"), F.min("first_fetched").alias("first_fetched"), F.max("last_fetched").alias("last_fetched")
+        )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("bucket", entity_bucket(F.col("entity_id"), buckets)).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
-        ).cache()
-        try:
-            _overwrite(changed, changes_path, ["bucket", "batch_id"])
-            # At most ``buckets`` values, so this list is bounded.
-            touched = [r.bucket for r in changed.select("bucket").distinct().collect()]
-        finally:
-            changed.unpersist()
+        touched = upsert_buckets(spark, f"{out}/dumps", batch, "entity_id", latest, batch_id, buckets)
         if not touched:
             return
-        history = spark.read.parquet(changes_path).filter(F.col("bucket").isin(touched) & (F.col("batch_id") <= batch_id))
-        current = latest_per_key(history, ["entity_id", "dump_file"])
-        per_entity = current.groupBy("bucket", "entity_id").agg(
+        per_entity = current_buckets(spark, f"{out}/dumps", touched).groupBy("bucket", "entity_id").agg(
             F.sum("n_rows").cast("bigint").alias("n_rows"),
             F.count(F.lit(1)).alias("n_dumps"),
             F.min("first_fetched").alias("first_fetched"),
             F.max("last_fetched").alias("last_fetched"),
         )
-        _overwrite(per_entity, entities_path, ["bucket"])
+        _overwrite(per_entity, f"{out}/entities", ["bucket"])
 
     return run_available(agg, handle, checkpoint, output_mode="update", every=every)
 

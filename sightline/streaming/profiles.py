@@ -5,11 +5,7 @@ The merge state is kept as ``{order, value}`` per entity and field (see
 field that is still NULL takes the batch's first value and a filled field never changes
 (earlier pages win).
 
-The state is split into buckets by a hash of the entity key. A batch rewrites only the
-buckets it touches, each as a new version under ``bucket=<b>/batch_id=<n>``, and a small
-manifest (one row per bucket) records which version of each bucket is current. Older
-versions stay until they are no longer referenced, so a batch that fails half-way leaves
-the previous state readable, and a replayed batch rebuilds the same versions.
+The state is kept in buckets (see ``streaming.buckets``), of which a batch rewrites those that it touches.
 """
 
 from __future__ import annotations
@@ -28,57 +24,8 @@ from sightline.operators.profiles import (
     panorama_firsts,
     unwrap_firsts,
 )
-from sightline.sources import stage
-from sightline.streaming.common import MAX_FILES, page_stream, read_batches, run_available, write_batch
-from sightline.streaming.counts import entity_bucket
-
-BUCKETS = 64
-
-
-def _manifest(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    """The current version of each bucket (``bucket``, ``version``) as of the last batch before ``before``."""
-    versions = read_batches(spark, f"{path}/manifest", before=before)
-    if versions is None:
-        return None
-    last = versions.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return versions.filter(F.col("batch_id") == last).select("bucket", F.col("version"))
-
-
-def _current_state(spark: SparkSession, path: str, manifest: DataFrame) -> DataFrame:
-    """The state rows of the current version of every bucket in ``manifest``."""
-    state = spark.read.parquet(f"{path}/state")
-    # The manifest holds one row per bucket, so broadcasting it is bounded.
-    pairs = F.broadcast(manifest.withColumnRenamed("version", "batch_id"))
-    return state.join(pairs, ["bucket", "batch_id"], "left_semi").drop("batch_id")
-
-
-def upsert_buckets(
-    spark: SparkSession, path: str, new: DataFrame, key: str, fields: list[str], batch_id: int, buckets: int
-) -> None:
-    """Merge ``new`` (``field_firsts`` rows) into the bucketed state under ``path``."""
-    new = new.withColumn("bucket", entity_bucket(F.col(key), buckets)).cache()
-    try:
-        # At most ``buckets`` values.
-        touched = sorted(r.bucket for r in new.select("bucket").distinct().collect())
-        manifest = _manifest(spark, path, batch_id)
-        merged = new
-        if manifest is not None and touched:
-            old = _current_state(spark, path, manifest.filter(F.col("bucket").isin(touched)))
-            merged = combine_firsts(old.drop("bucket"), new.drop("bucket"), key, fields)
-            # Staged, since the new versions are written under the folder the old ones are read from.
-            merged = stage(merged.withColumn("bucket", entity_bucket(F.col(key), buckets)))
-        if touched:
-            write_batch(merged, f"{path}/state", batch_id, partition_by=["bucket"])
-        current = [] if manifest is None else [(r.bucket, r.version) for r in manifest.collect()]
-        kept = [(b, v) for b, v in current if b not in touched]
-        rows = kept + [(b, batch_id) for b in touched]
-        entries = spark.createDataFrame(rows, "bucket int, version bigint")
-        write_batch(entries, f"{path}/manifest", batch_id)
-    finally:
-        new.unpersist()
-
+from sightline.streaming.buckets import BUCKETS, current_buckets, upsert_buckets
+from sightline.streaming.common import MAX_FILES, page_stream, run_available
 
 def upsert_profile_stream(
     spark: SparkSession,
@@ -96,21 +43,19 @@ def upsert_profile_stream(
         try:
             entities = page_entities_ordered(pages)
             new_ents = field_firsts(listing_sightings(entities), "entity_id", PROFILE_MERGE_FIELDS)
-            upsert_buckets(spark, f"{out}/entities", new_ents, "entity_id", PROFILE_MERGE_FIELDS, batch_id, buckets)
+            merge = lambda a, b: combine_firsts(a, b, "entity_id", PROFILE_MERGE_FIELDS)
+            upsert_buckets(spark, f"{out}/entities", new_ents, "entity_id", merge, batch_id, buckets)
             new_panos = panorama_firsts(entities)
-            upsert_buckets(spark, f"{out}/panoramas", new_panos, "entity_key", ["payload"], batch_id, buckets)
+            merge_panos = lambda a, b: combine_firsts(a, b, "entity_key", ["payload"])
+            upsert_buckets(spark, f"{out}/panoramas", new_panos, "entity_key", merge_panos, batch_id, buckets)
         finally:
             pages.unpersist()
 
     return run_available(page_stream(spark, src, max_files), handle, checkpoint, every=every)
 
 
-def _read_state(spark: SparkSession, path: str) -> DataFrame:
-    return _current_state(spark, path, _manifest(spark, path, 1 << 62)).drop("bucket")
-
-
 def read_profiles(spark: SparkSession, out: str) -> DataFrame:
     """The profile table from the current state."""
-    merged = unwrap_firsts(_read_state(spark, f"{out}/entities"), "entity_id", PROFILE_MERGE_FIELDS)
-    panos = _read_state(spark, f"{out}/panoramas")
+    merged = unwrap_firsts(current_buckets(spark, f"{out}/entities"), "entity_id", PROFILE_MERGE_FIELDS)
+    panos = current_buckets(spark, f"{out}/panoramas")
     return build_profiles(merged, panorama_coordinates(panos))

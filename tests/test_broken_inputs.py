@@ -16,7 +16,7 @@ from sightline.operators.records import hospital_records
 from sightline.operators.typed_json import parse_typed
 from sightline.plans.page_tables import missing_listings, reviews_of
 from sightline.plans.publish import check_target, publish_envelopes, read_chunk_features, write_chunk_features
-from sightline.sources import read_page_dumps, work_dir
+from sightline.sources import read_page_dumps, read_page_lines, work_dir
 from sightline.sources.tables import checkpoint_root
 from sightline.streaming.ingest import ingest_envelopes, read_ingested
 
@@ -49,12 +49,19 @@ def test_strings_that_look_like_objects(spark):
 
 
 def test_a_dump_cut_short_is_quarantined(spark, scratch_dir):
-    for name, text in (("good.json", '[{"a":1},{"b":2}]'), ("cut.json", '[{"a":1},{"b"')):
+    texts = {"good": '[{"a":1},{"b":2}]\n', "none": " [ ] ", "cut": '[{"a":1},{"b"', "two": '[{"a":1}][{"b":2}]'}
+    for name, text in texts.items():
         with open(os.path.join(scratch_dir, name), "w") as f:
             f.write(text)
     pages = read_page_dumps(spark, scratch_dir)
-    assert pages.count() == 3
-    assert [os.path.basename(r["dump_file"]) for r in quarantine(pages).collect()] == ["cut.json"]
+    assert sorted(r["page"] for r in pages.collect()) == sorted(['{"a":1}', '{"b":2}', texts["cut"], texts["two"]])
+    assert sorted(os.path.basename(r["dump_file"]) for r in quarantine(pages).collect()) == ["cut", "two"]
+
+
+def test_a_malformed_line_is_quarantined_with_its_text(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "pages.json"), "w") as f:
+        f.write('{"page_pos":1,"page":"{}"}\n{"page_pos":2,"pa\n')
+    assert [r["page"] for r in quarantine(read_page_lines(spark, scratch_dir)).collect()] == ['{"page_pos":2,"pa']
 
 
 def test_a_good_redelivery_follows_a_malformed_envelope(spark, scratch_dir):
