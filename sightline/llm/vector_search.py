@@ -107,8 +107,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
     total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     across, down = -(-total // CELL_VECTORS) or 1, -(-asking // CELL_QUERIES) or 1
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    held = rows.select("*", F.pmod("n", F.lit(across)).cast("int").alias("x"), every(down).alias("y"))
-    asked = rows.filter("asks").select("*", every(across).alias("x"), F.pmod("n", F.lit(down)).cast("int").alias("y"))
+    held = rows.select("*", F.pmod(F.xxhash64("n"), F.lit(across)).cast("int").alias("x"), every(down).alias("y"))
+    asked = rows.filter("asks").select("*", every(across).alias("x"), F.pmod(F.xxhash64("n"), F.lit(down)).cast("int").alias("y"))
 
     def search(queries: pa.Table, others: pa.Table) -> pa.Table:
         found = []
