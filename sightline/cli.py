@@ -20,12 +20,18 @@ from sightline.plans import (
     chunk_reports,
     chunks,
     exports,
+    history,
     linked,
     listing,
     listing_reports,
+    page_tables,
     pages,
+    places,
     profiles,
     publish,
+    review_drivers,
+    search,
+    unified,
 )
 from sightline.sources import read_csv_parts, read_page_dumps, read_page_lines
 from sightline.sources.files import CSV_WRITE
@@ -90,6 +96,18 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_description_length_quantiles": listing_reports.approx_description_length_quantiles,
     "listing_clusters_shared_contacts": linked.listing_clusters_shared_contacts,
     "normalized_name_duplicates": linked.normalized_name_duplicates,
+    "consolidate_duplicate_listings": linked.consolidate_duplicate_listings,
+    "listing_history": history.listing_history,
+    "nearest_same_category": places.nearest_same_category,
+    "locate_listings": places.locate_listings,
+    "listing_search_index": search.listing_search_index,
+    "review_count_drivers": review_drivers.review_count_drivers,
+    "entity_links": page_tables.entity_links,
+    "first_complete_sightings": page_tables.first_complete_sightings,
+    "panorama_locations": page_tables.panorama_locations,
+    "recrawl_queue": page_tables.recrawl_queue,
+    "visitor_reviews": page_tables.visitor_reviews,
+    "unify_listing_tables": unified.unify_listing_tables,
     "predict_missing_category": category_model.predict_missing_category,
     "merge_listing_exports": exports.merge_listing_exports,
     "convert_exports_parquet": exports.convert_exports_parquet,

@@ -1,4 +1,4 @@
-"""Tables of what pages carry beside listings: reviews, panoramas, and listings still to fetch.
+"""Tables read off the pages: reviews, panoramas, links, complete sightings, and listings still to fetch.
 
 Pages are parsed once. Where several pages carry one key, the first page in
 (dump_file, page_pos) order supplies the whole row; that is a ``min`` per key, so a key
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from sightline import schemas as S
 from sightline.functions import key_id, parse_coordinate, ref_id
+from sightline.operators.links import links_of
 from sightline.operators.pages import JSON_OPTIONS, json_entries, unpivot_entities, valid_pages, with_parsed
-from sightline.operators.records import PAGE_ID, root_member
+from sightline.operators.records import PAGE_ID, hospital_records, root_member
 from sightline.operators.typed_json import parse_typed
 from sightline.sources import read_spread
 
@@ -109,3 +110,34 @@ def missing_listings(pages: DataFrame) -> DataFrame:
 def recrawl_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that the crawler must fetch again."""
     return missing_listings(read_spread(spark, data_dir, "place_pages"))
+
+
+def entity_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every link between entities of the pages, at any depth, and whether its target was delivered."""
+    return links_of(read_spread(spark, data_dir, "place_pages"))
+
+
+def complete_sightings(pages: DataFrame) -> DataFrame:
+    """Per listing, its first sighting that states name, category, road address and position by itself.
+
+    All columns come from that one sighting. A listing on very many pages is reduced to one row
+    per task before the shuffle.
+    """
+    stated = ["name", "category", "road_address"]
+    others = ["phone", "virtual_phone", "description"]
+    seen = hospital_records(pages, with_key_pos=True, fields=[*stated, *others, "coordinate"])
+    complete = F.col("coordinate.x").isNotNull() & F.col("coordinate.y").isNotNull()
+    for field in stated:
+        complete &= F.col(field).rlike(r"(?U)\S")
+    row = F.struct(
+        *PAGE_ID, *stated, F.col("coordinate.x").alias("lon"), F.col("coordinate.y").alias("lat"), *others
+    )
+    first = seen.filter(complete).groupBy(key_id(F.col("entity_key")).alias("entity_id")).agg(
+        F.min_by(row, F.struct(*PAGE_ID, "key_pos")).alias("first")
+    )
+    return first.select("entity_id", "first.*")
+
+
+def first_complete_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A record per listing that never mixes pages: its first complete sighting."""
+    return complete_sightings(read_spread(spark, data_dir, "place_pages"))
