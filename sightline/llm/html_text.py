@@ -4,14 +4,18 @@ A tree builder turns the page's tags into properly nested elements: it adds the
 HTML lets authors leave out and ignores those that close nothing. Elements that a browser does
 not show are nested by the same rules and left out with all they hold. The renderer follows the elements: blocks begin on a new
 line, paragraphs and headings stand apart by an empty line, list items carry a marker and
-hang by its width, and table cells are padded to the width of their column. All other
-visible text is kept, navigation and footers included.
+hang by its width, and table cells are padded to the width of their column, also beside
+merged cells. All other visible text is kept, navigation and footers included.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from html.parser import HTMLParser
+from itertools import accumulate
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +58,10 @@ ENDS = {
 #: Declarations that can hide an element; property names count whole, so not ``backface-visibility``.
 SHOWING = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([\w-]+)")
 SPACE = re.compile(r"[ \t\n\r\f]+")
+#: Lists and quotations nested deeper than this many columns move no further to the right.
+MAX_INDENT = 80
+#: The most columns and rows that a merged cell can cover, as HTML has it.
+MAX_COLSPAN, MAX_ROWSPAN = 1000, 65534
 
 
 def hides(style: str) -> bool:
@@ -62,6 +70,23 @@ def hides(style: str) -> bool:
     return found.get("display") == "none" or found.get("visibility") == "hidden"
 
 
+class Cell(NamedTuple):
+    """A table cell: its lines and how many columns and rows it covers."""
+
+    lines: list[str]
+    columns: int = 1
+    rows: int = 1
+
+
+def span(value: str | None, most: int, zero: int) -> int:
+    """The number that a ``colspan`` or ``rowspan`` states; 1 unless it is one, ``zero`` for 0."""
+    digits = re.match(r"[ \t\n\r\f]*\+?([0-9]+)", value or "")
+    if not digits:
+        return 1
+    number = digits[1].lstrip("0")
+    return min(int(number[:6]), most) if number else zero
+
+
 class Flow:
     """Text laid out in lines: of the page, or of one table cell."""
 
@@ -69,7 +94,8 @@ class Flow:
         self.lines: list[str] = []
         self.line: list[str] = []
         self.gap = False
-        self.hang: list[int] = []
+        #: For each open list item or quotation, how far its text stands to the right.
+        self.hang: list[int] = [0]
         self.marker = ""
 
     def write(self, text: str) -> None:
@@ -88,11 +114,15 @@ class Flow:
             self.put(text)
         self.gap = self.gap or apart
 
+    def hang_by(self, width: int) -> None:
+        """Let the lines that follow stand further to the right."""
+        self.hang.append(self.hang[-1] + width)
+
     def put(self, text: str) -> None:
         """Add one finished line."""
         if self.gap and self.lines:
             self.lines.append("")
-        width = sum(self.hang) - len(self.marker)
+        width = min(self.hang[-1] - len(self.marker), MAX_INDENT)
         self.lines.append((" " * width + self.marker + text).rstrip(" "))
         self.gap, self.marker = False, ""
 
@@ -103,9 +133,13 @@ class Renderer(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
+        #: Where in ``open`` the elements of each name are, so that deep pages need no search.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.flows = [Flow()]
         self.lists: list[int | None] = []
-        self.tables: list[list[list[list[str]]]] = []
+        self.tables: list[list[list[Cell]]] = []
+        #: Columns and rows of the open cells.
+        self.spans: list[tuple[int, int]] = []
         #: How many elements are open around the outermost unseen one.
         self.unseen: int | None = None
 
@@ -113,14 +147,14 @@ class Renderer(HTMLParser):
         if self.open and self.open[-1] in RAW:
             self.handle_data(self.get_starttag_text())
             return
-        if tag in ("tr", "td", "th") and "table" not in self.open:
+        if tag in ("tr", "td", "th") and not self.places["table"]:
             return
         if self.open[-1:] == ["head"] and tag not in IN_HEAD:
             self.end(1)
         block = tag in BLOCKS or tag in APART
         if tag in ENDS:
             self.end_to(*ENDS[tag])
-        if block and tag not in IN_P and "p" in self.open:
+        if block and tag not in IN_P and self.places["p"]:
             self.end_to({"p"}, {"td", "th", "table", "li", "blockquote", "div"})
         found = dict(attrs)
         if self.unseen is None and tag not in VOID:
@@ -128,7 +162,7 @@ class Renderer(HTMLParser):
                 self.unseen = len(self.open)
         if self.unseen is not None:
             if tag not in VOID:
-                self.open.append(tag)
+                self.nest(tag)
             return
         if tag == "br":
             self.flows[-1].end_line(always=True)
@@ -136,6 +170,9 @@ class Renderer(HTMLParser):
             return
         if tag in ("td", "th") and self.open[-1] != "tr":
             self.begin("tr")
+        if tag in ("td", "th"):
+            columns = span(found.get("colspan"), MAX_COLSPAN, zero=1)
+            self.spans.append((columns, span(found.get("rowspan"), MAX_ROWSPAN, zero=MAX_ROWSPAN)))
         self.begin(tag)
         if tag == "hr":
             self.end(1)
@@ -149,7 +186,7 @@ class Renderer(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if self.open and self.open[-1] in RAW and tag != self.open[-1]:
             self.handle_data(f"</{tag}>")
-        elif tag in self.open:
+        elif self.places[tag]:
             self.end_to({tag}, set() if tag == "table" or tag in UNSEEN else {"table"})
 
     def handle_data(self, data: str) -> None:
@@ -158,7 +195,7 @@ class Renderer(HTMLParser):
         if self.unseen is not None:
             return
         flow = self.flows[-1]
-        if "pre" in self.open or "textarea" in self.open:
+        if self.places["pre"] or self.places["textarea"]:
             first, *rest = data.replace("\r\n", "\n").split("\n")
             flow.line.append(first)
             for line in rest:
@@ -168,21 +205,25 @@ class Renderer(HTMLParser):
             flow.write(data)
 
     def end_to(self, tags: set[str], beyond: set[str]) -> None:
-        """End the outermost open element of ``tags`` that isn't beyond an element of ``beyond``."""
-        upto = 0
-        for depth, name in enumerate(reversed(self.open), 1):
-            if name in tags:
-                upto = depth
-                if len(tags) == 1:
-                    break
-            elif name in beyond or name in SEALED:
-                break
-        self.end(upto)
+        """End the outermost open element of ``tags`` (of one name, the innermost) that isn't beyond one of ``beyond``."""
+        stop = max((self.places[t][-1] for t in (beyond | SEALED) - tags if self.places[t]), default=-1)
+        if len(tags) == 1:
+            (only,) = tags
+            found = self.places[only][-1:]
+        else:
+            found = [places[i] for t in tags if (i := bisect_right(places := self.places[t], stop)) < len(places)]
+        if found and min(found) > stop:
+            self.end(len(self.open) - min(found))
+
+    def nest(self, tag: str) -> None:
+        """Add an open element."""
+        self.places[tag].append(len(self.open))
+        self.open.append(tag)
 
     def begin(self, tag: str) -> None:
         flow = self.flows[-1]
         flow.end_line(tag in APART and not (tag in ("ul", "ol", "menu") and self.lists))
-        self.open.append(tag)
+        self.nest(tag)
         if tag in ("ul", "ol", "menu"):
             self.lists.append(0 if tag == "ol" else None)
         elif tag == "li":
@@ -190,9 +231,9 @@ class Renderer(HTMLParser):
             if number is not None:
                 self.lists[-1] = number = number + 1
             flow.marker = "- " if number is None else f"{number}. "
-            flow.hang.append(len(flow.marker))
+            flow.hang_by(len(flow.marker))
         elif tag in ("blockquote", "dd"):
-            flow.hang.append(2)
+            flow.hang_by(2)
         elif tag == "table":
             self.tables.append([])
         elif tag == "tr":
@@ -204,6 +245,7 @@ class Renderer(HTMLParser):
         """End the innermost ``depth`` elements."""
         for _ in range(depth):
             tag = self.open.pop()
+            self.places[tag].pop()
             if self.unseen is not None:
                 if self.unseen == len(self.open):
                     self.unseen = None
@@ -216,7 +258,7 @@ class Renderer(HTMLParser):
                 flow.hang.pop()
                 flow.marker = ""
             elif tag in ("td", "th"):
-                self.tables[-1][-1].append(self.flows.pop().lines)
+                self.tables[-1][-1].append(Cell(self.flows.pop().lines, *self.spans.pop()))
             elif tag == "table":
                 for line in aligned(self.tables.pop()):
                     flow.put(line)
@@ -230,18 +272,45 @@ class Renderer(HTMLParser):
         return "\n".join(self.flows[0].lines).strip("\n")
 
 
-def aligned(rows: list[list[list[str]]]) -> list[str]:
-    """The lines of a table whose cells are padded to the width of their column."""
-    widths: list[int] = []
-    for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], *map(len, cell), 0)
+def placed(rows: list[list[Cell]]) -> list[list[tuple[int, int, Cell]]]:
+    """The cells with their first column and the one after their last, past cells that reach down from above.
+
+    Columns in which no cell begins are left out.
+    """
+    table, reaching = [], []
+    for number, row in enumerate(rows):
+        reaching = sorted(r for r in reaching if r[2] > number) if row else reaching
+        column, passed, cells = 0, 0, []
+        for cell in row:
+            while passed < len(reaching) and reaching[passed][0] <= column:
+                column = max(column, reaching[passed][1])
+                passed += 1
+            cells.append((column, column + cell.columns, cell))
+            column += cell.columns
+        reaching = reaching + [(start, end, number + cell.rows) for start, end, cell in cells if cell.rows > 1]
+        table.append(cells)
+    begins = sorted({start for cells in table for start, _, _ in cells})
+    return [[(bisect_left(begins, start), bisect_left(begins, end), cell) for start, end, cell in cells] for cells in table]
+
+
+def aligned(rows: list[list[Cell]]) -> list[str]:
+    """The lines of a table whose cells are padded to the width of their columns, two spaces apart."""
+    table = placed(rows)
+    widths = [0] * max((end for cells in table for _, end, _ in cells), default=0)
+    # A merged cell widens its last column, where its columns together are too narrow.
+    for start, end, cell in sorted((c for cells in table for c in cells), key=lambda c: c[1] - c[0]):
+        before = sum(widths[start : end - 1]) + 2 * (end - 1 - start)
+        widths[end - 1] = max(widths[end - 1], max(map(len, cell.lines), default=0) - before)
+    offsets = list(accumulate((width + 2 for width in widths), initial=0))
     lines = []
-    for row in rows:
-        for n in range(max(map(len, row), default=0)):
-            cells = [(cell[n] if n < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
-            lines.append("  ".join(cells).rstrip(" "))
+    for cells in table:
+        for n in range(max((len(cell.lines) for _, _, cell in cells), default=0)):
+            parts, length = [], 0
+            for start, _, cell in cells:
+                if n < len(cell.lines) and cell.lines[n]:
+                    parts += [" " * (offsets[start] - length), cell.lines[n]]
+                    length = max(offsets[start], length) + len(cell.lines[n])
+            lines.append("".join(parts).rstrip(" "))
     return lines
 
 
