@@ -148,7 +148,7 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--data", required=True, help="folder holding <table>.parquet")
     r.add_argument("--out", required=True)
     r.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
-    r.add_argument("--mode", choices=["errorifexists", "overwrite", "append"], default="errorifexists")
+    r.add_argument("--mode", choices=["errorifexists", "append"], default="errorifexists")
     lf = sub.add_parser("listing-features", help="envelope JSON files to the listing table, appended as CSV")
     lf.add_argument("--envelopes", required=True)
     lf.add_argument("--out", required=True)

@@ -20,7 +20,6 @@ from sightline.operators.ordinal import chunk_of, ordinal_starts
 from sightline.operators.pages import quarantine, unpivot_entities
 from sightline.operators.records import hospital_columns, hospital_payload, root_member
 from sightline.sources import read_spread, stage, write_csv_append, write_json_partitioned, write_parquet
-from sightline.sources.files import write_replace
 
 PAGE_KEY = ["dump_file", "page_pos"]
 
@@ -192,8 +191,9 @@ def run_normalize_pages(spark: SparkSession, pages: DataFrame, out: str, size: i
 
     ``out/quarantine`` gets the bad pages (Parquet); ``out/hospital`` and ``out/root`` get one
     JSON-lines file set per ``chunk_id=<n>`` folder, NULL fields kept, non-ASCII unescaped.
+    Fails if ``out`` holds an earlier run's output.
     """
-    write_replace(quarantine(pages), f"{out}/quarantine", "parquet")
+    write_parquet(quarantine(pages), f"{out}/quarantine")
     chunked = chunk_pages(pages, size)
     hosp = chunked.hospital.select("chunk_id", "dump_file", "page_pos", "entity_key", "record.*")
     write_json_partitioned(hosp, f"{out}/hospital", "chunk_id")

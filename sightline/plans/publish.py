@@ -1,4 +1,8 @@
-"""Output maintenance jobs: replacing chosen chunks, and full refreshes of an envelope store."""
+"""Output maintenance jobs: replacing chosen chunks, and full refreshes of an envelope store.
+
+Nothing is overwritten. New output is written beside the old and shown when it is complete, so a run
+that fails half-way leaves the old output readable (see ``sources.versions``).
+"""
 
 from __future__ import annotations
 
@@ -13,14 +17,18 @@ from pyspark.sql.types import StructField, StructType
 from sightline import schemas as S
 from sightline.operators.listing import listing_features_from_envelopes
 from sightline.plans.chunks import envelope_summary, pack_envelopes
-from sightline.sources import read_spread, stage, work_dir
-from sightline.sources.files import write_replace
+from sightline.sources import read_spread, work_dir
 from sightline.sources.tables import checkpoint_root
 from sightline.sources.versions import VersionedTable
 
 
+def chunk_runs(spark: SparkSession, out: str) -> VersionedTable:
+    """The per-chunk listing output under ``out``: one version for each run that wrote some chunks."""
+    return VersionedTable(spark, out, keep=None)
+
+
 def write_chunk_features(chunks: DataFrame, out: str, chunk_ids: DataFrame | None = None) -> None:
-    """Listing rows of ``chunks`` under ``chunk_id=<n>``, replacing only the output of ``chunk_ids``.
+    """Listing rows of ``chunks``, which take the place of the output of ``chunk_ids`` only.
 
     By default those are the ids of ``chunks``. Every chunk gets one more row that is no listing,
     so that a chunk without listings replaces its earlier output too.
@@ -28,12 +36,17 @@ def write_chunk_features(chunks: DataFrame, out: str, chunk_ids: DataFrame | Non
     ids = (chunks if chunk_ids is None else chunk_ids).select("chunk_id").distinct()
     listings = listing_features_from_envelopes(chunks, ["chunk_id"]).withColumn("is_listing", F.lit(True))
     rows = listings.unionByName(ids.withColumn("is_listing", F.lit(False)), allowMissingColumns=True)
-    write_replace(rows, out, "parquet", partition_by=["chunk_id"], dynamic=True)
+    runs = chunk_runs(chunks.sparkSession, out)
+    run = runs.next_number()
+    runs.publish(run, rows.withColumn("run", F.lit(run)))
 
 
 def read_chunk_features(spark: SparkSession, out: str) -> DataFrame:
-    """The per-chunk listing output: ``chunk_id`` then the 41 listing columns."""
-    return spark.read.parquet(out).filter("is_listing").select("chunk_id", *S.LISTING_NAMES)
+    """The per-chunk listing output: ``chunk_id`` then the 41 listing columns, each chunk from its latest run."""
+    runs = chunk_runs(spark, out)
+    rows = runs.read(*runs.versions())
+    latest = rows.filter(~F.col("is_listing")).groupBy("chunk_id").agg(F.max("run").alias("run"))
+    return rows.filter("is_listing").join(latest, ["chunk_id", "run"]).select("chunk_id", *S.LISTING_NAMES)
 
 
 def rerun_chunks(chunks: DataFrame, chunk_ids: DataFrame, out: str) -> None:
@@ -81,21 +94,27 @@ def check_target(target: str, sources: list[str]) -> None:
             raise ValueError(f"target {target} contains the source {s}")
 
 
+def envelope_store(spark: SparkSession, target: str) -> VersionedTable:
+    """The envelope store under ``target``: JSON, one envelope per line, of which readers see the last refresh."""
+    return VersionedTable(spark, target, keep=1, fmt="json")
+
+
 def publish_envelopes(spark: SparkSession, pages: DataFrame, sources: list[str], target: str) -> None:
-    """Full refresh: the envelopes of ``pages`` replace everything under ``target``.
+    """Full refresh: the envelopes of ``pages`` take the place of all that was published under ``target``.
 
-    The envelopes are materialised to the checkpoint folder first, so the input has been
-    read before the old output is removed. Neither may lie under the target.
+    Neither the sources nor the working folder may lie under the target, since its owner may remove
+    what ``envelope_store(...).unneeded()`` lists.
     """
     check_target(target, [*sources, checkpoint_root(spark)])
-    envelopes = stage(pack_envelopes(pages).select("chunk_id", "n_pages", "root", "hospital"))
-    write_replace(envelopes, target, "json")
+    store = envelope_store(spark, target)
+    store.publish(store.next_number(), pack_envelopes(pages).select("chunk_id", "n_pages", "root", "hospital"))
 
 
 def read_envelope_store(spark: SparkSession, target: str) -> DataFrame:
     """The published envelopes, one per line."""
     schema = StructType([StructField("chunk_id", S.L), StructField("n_pages", S.L), *S.ENVELOPE.fields])
-    return spark.read.schema(schema).json(target)
+    store = envelope_store(spark, target)
+    return store.read(*store.versions(), schema=schema)
 
 
 def refresh_envelope_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from sightline.sources.files import (
     write_csv_single,
     write_json_partitioned,
     write_parquet,
-    write_replace,
 )
 from sightline.sources.tables import read_spread, read_table, spread, stage, work_dir
 
@@ -27,5 +26,4 @@ __all__ = [
     "write_csv_single",
     "write_json_partitioned",
     "write_parquet",
-    "write_replace",
 ]

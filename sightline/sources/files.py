@@ -117,11 +117,11 @@ def write_csv_single(df: DataFrame, path: str) -> None:
     df.repartition(1).write.mode("errorifexists").options(**CSV_WRITE).csv(path)
 
 
-def write_json_partitioned(df: DataFrame, path: str, partition_by: str, mode: str = "overwrite") -> None:
-    """One JSON-lines file set per partition value, NULL fields kept, non-ASCII unescaped."""
+def write_json_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
+    """One JSON-lines file set per partition value, NULL fields kept, non-ASCII unescaped; fails if ``path`` exists."""
     (
         df.repartition(partition_by)
-        .write.mode(mode)
+        .write.mode("errorifexists")
         .partitionBy(partition_by)
         .option("ignoreNullFields", "false")
         .option("encoding", "UTF-8")
@@ -135,13 +135,3 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-
-
-def write_replace(df: DataFrame, path: str, fmt: str, partition_by: list[str] | None = None, dynamic: bool = False) -> None:
-    """Overwrite ``path``: everything under it is replaced, or with ``dynamic`` only the partitions written."""
-    w = df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-    if fmt == "json":
-        w = w.option("ignoreNullFields", "false")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.save(path)

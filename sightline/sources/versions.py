@@ -12,13 +12,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class VersionedTable:
-    """The versions of one table under ``root``; ``keep`` of them stay. One writer at a time."""
+    """The versions of one table under ``root``; ``keep`` of them stay, or all. One writer at a time."""
 
-    def __init__(self, spark: SparkSession, root: str, keep: int = 3):
-        self.spark, self.root, self.keep = spark, root.rstrip("/"), keep
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = 3, fmt: str = "parquet"):
+        self.spark, self.root, self.keep, self.fmt = spark, root.rstrip("/"), keep, fmt
         self.made: set[str] = set()
 
     def versions(self) -> dict[str, str]:
@@ -32,23 +33,29 @@ class VersionedTable:
         last = manifests.agg(F.max("turn")).first()[0]
         return {r["name"]: r["folder"] for r in manifests.filter(F.col("turn") == last).orderBy("name").collect()}
 
+    def next_number(self) -> str:
+        """The name of the next version of a table whose versions are numbered."""
+        return f"{1 + int(max(self.versions(), default='0')):012d}"
+
     def publish(self, name: str, rows: DataFrame) -> bool:
         """Write a version and show it when it is complete; False if this or a later one was published before."""
         current = self.versions()
         if current and name <= max(current):
             return False
         folder = f"{name}-{uuid.uuid4().hex[:12]}"
-        rows.write.mode("errorifexists").parquet(f"{self.root}/data/{folder}")
+        rows.write.format(self.fmt).option("ignoreNullFields", "false").save(f"{self.root}/data/{folder}")
         self.made.add(folder)
-        names = sorted([*current, name])[-self.keep :]
+        names = sorted([*current, name])[-(self.keep or 0) :]
         self._show({x: (current | {name: folder})[x] for x in names})
         for old in [x for x in self.made if x not in self.versions().values()]:
             self._remove_made(old)
         return True
 
-    def read(self, name: str) -> DataFrame:
-        """One version."""
-        return self.spark.read.parquet(f"{self.root}/data/{self.versions()[name]}")
+    def read(self, *names: str, schema: StructType | None = None) -> DataFrame:
+        """The rows of one or more versions."""
+        folders = self.versions()
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.format(self.fmt).load([f"{self.root}/data/{folders[name]}" for name in names])
 
     def unneeded(self) -> list[str]:
         """Folders that no readable version needs: left by failed writes, or versions of earlier runs.

@@ -6,6 +6,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from sightline import schemas as S
 from sightline.plans.chunks import features_from_pages, pack_envelopes, write_envelopes
@@ -75,15 +76,21 @@ def test_rerun_replaces_only_the_chosen_chunks(spark, data_dir, scratch_dir):
     assert_same_rows(rows_of(read_chunk_features(spark, out)), before, "after reruns")
 
 
-def test_refresh_removes_old_objects_and_guards_the_source(spark, data_dir, scratch_dir):
+def test_refresh_shows_only_the_last_store_and_guards_the_source(spark, data_dir, scratch_dir):
     pages = spark.read.parquet(os.path.join(data_dir, "place_pages.parquet"))
     target = os.path.join(scratch_dir, "store")
     os.makedirs(target)
     stale = os.path.join(target, "stale.json")
     with open(stale, "w") as f:
         f.write('{"chunk_id": 999}\n')
+    publish_envelopes(spark, pages.limit(1), [data_dir], target)
+    first = rows_of(read_envelope_store(spark, target))
+    with pytest.raises(Exception, match="broken"):
+        publish_envelopes(spark, pages.withColumn("page", F.raise_error(F.lit("broken"))), [data_dir], target)
+    assert rows_of(read_envelope_store(spark, target)) == first
     publish_envelopes(spark, pages, [data_dir], target)
-    assert not os.path.exists(stale)
+    # What others put there is neither read nor removed.
+    assert os.path.exists(stale)
     ids = sorted(r.chunk_id for r in read_envelope_store(spark, target).collect())
     assert ids == sorted(r.chunk_id for r in pack_envelopes(pages).collect())
     with pytest.raises(ValueError):
@@ -167,8 +174,6 @@ def test_default_dialect_reads_plain_csv(spark, scratch_dir):
 
 
 def test_profiles_with_length(spark, data_dir):
-    from pyspark.sql import functions as F
-
     from sightline.operators.profiles import build_profiles, first_panoramas, listing_sightings, merge_sightings
     from sightline.plans.profiles import profile_entities
 
