@@ -111,8 +111,9 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFra
         .filter(F.col("n") > 1)
     )
     pairs = sizes.filter((F.col("n") == 2) & (F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_bits))
+    # Spark takes the entries for as few as the fingerprints, and would send them all to the driver to broadcast them.
     lists = (
-        entries.join(sizes.filter(F.col("n") > 2).select("at", "bytes"), ["at", "bytes"])
+        entries.join(sizes.filter(F.col("n") > 2).select("at", "bytes").hint("merge"), ["at", "bytes"])
         .groupBy("at", "bytes")
         .agg(F.collect_list("print").alias("members"))
         .select("members")

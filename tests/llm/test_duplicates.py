@@ -102,6 +102,14 @@ def test_large_lists_look_up_neighbours(monkeypatch):
     assert simhash.nearest_roots(members, 2).tolist() == compared.tolist()
 
 
+def test_entries_of_fingerprints_are_not_broadcast(spark):
+    prints = spark.createDataFrame([(i,) for i in range(0, 1 << 12, 5)], "print long")
+    links = simhash.similar_fingerprints(prints)
+    links.collect()
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_of_each_group_stays(documents):
     text = long_line(1)
     docs = documents([(3, text), (2, text), (2, text), (9, text.upper()), (10, long_line(2)), *ODD])
