@@ -175,6 +175,6 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     prints = stage(read_documents(spark, data_dir).select("doc_id", fingerprints(F.col("text")).alias("print")))
     rooted = with_root(prints, MAX_BITS)
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rooted.join(smallest, "root").select(
+    return rooted.join(smallest.hint("merge"), "root").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )

@@ -110,6 +110,13 @@ def test_entries_of_fingerprints_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_documents_are_not_broadcast_to_find_their_group(spark, data_dir):
+    groups = simhash.near_duplicate_groups(spark, data_dir)
+    groups.collect()
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [root" in plan and "BroadcastHashJoin [root" not in plan
+
+
 def test_one_of_each_group_stays(documents):
     text = long_line(1)
     docs = documents([(3, text), (2, text), (2, text), (9, text.upper()), (10, long_line(2)), *ODD])
