@@ -5,12 +5,12 @@ at both. Equal strings are found on a suffix array, but no task can hold the cor
 places where such strings may start are first brought together:
 
 1. Each string of ``length`` bytes is represented by its smallest hash of ``GRAM`` bytes. Equal
-   strings have equal keys. Neighbouring starts with the same smallest hash form a segment.
+   strings have equal keys; texts that share only a phrase shorter than that have none in common. Neighbouring starts with the same smallest hash form a segment.
 2. Equal segments count as one with a weight. Keys of a single occurrence are dropped.
 3. The segments of a key go to one bucket, which is worked off in parts of a bounded size. There, the Burrows-Wheeler transform of
    their bytes tells where neighbouring suffixes differ: intervals of suffixes with a common
    prefix are extended backwards by one byte, breadth first, so common prefixes are derived by
-   increasing length. The expansion stops at ``length``; suffixes not told apart by then start
+   increasing length. Near copies have long runs of equal bytes there, each extended at once. The expansion stops at ``length``; suffixes not told apart by then start
    with equal strings.
 4. The starts found go back to all documents that have the segment, and covered bytes go.
 
@@ -33,9 +33,10 @@ from sightline.sources.tables import stage
 
 #: Bytes of a repeated string.
 LENGTH = 400
-GRAM = 32
+#: Bytes of a string's representative, half of the string at most.
+GRAM = 64
 #: Bytes that are sorted together, unless one key has more, and bytes of a key's segments at most.
-BUCKET_BYTES, KEY_BYTES = 1_000_000, 2_400_000
+BUCKET_BYTES, KEY_BYTES = 400_000, 2_400_000
 
 RANDOM = np.random.default_rng(1).integers(1, 2**63, 257, np.uint64)
 BASE = RANDOM[256] | np.uint64(1)
@@ -60,11 +61,12 @@ def segments(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Key, first start, last start and hash of each segment of a text."""
     if len(text) < length:
         return (np.zeros(0, np.int64),) * 4
+    gram = min(GRAM, length // 2)
     values = RANDOM[np.frombuffer(text, np.uint8)]
-    grams = mixed(joined(values, GRAM, lambda a, b, n: a + b * power(n)))
-    smallest = joined(grams, length - GRAM + 1, lambda a, b, _: np.minimum(a, b))
+    grams = mixed(joined(values, gram, lambda a, b, n: a + b * power(n)))
+    smallest = joined(grams, length - gram + 1, lambda a, b, _: np.minimum(a, b))
     # A segment ends where the hash changes or occurs again, so it holds no string twice.
-    first = np.flatnonzero((np.diff(smallest, prepend=~smallest[:1]) != 0) | (grams[length - GRAM :] == smallest))
+    first = np.flatnonzero((np.diff(smallest, prepend=~smallest[:1]) != 0) | (grams[length - gram :] == smallest))
     last = np.append(first[1:], len(smallest)) - 1
     powers = np.cumprod(np.full(len(text), BASE))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers)])
@@ -78,27 +80,33 @@ def power(n: int) -> np.uint64:
     return np.uint64(pow(int(BASE), n, 2**64))
 
 
-def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes sorted by their first ``depth`` bytes or more, and the group of equal first eight of each."""
-    padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
-    key = sum(padded[i : i + len(text)] << np.uint64(56 - 8 * i) for i in range(8))
-    order = np.argsort(key, kind="stable")
-    new = np.diff(key[order], prepend=~key[order[:1]]) != 0
-    eight, known = np.cumsum(new) - 1, 8
-    parts = 3 if len(text) + 1 < 1 << 21 else 2  # ranks that fit into one integer
-    while known < depth and not new.all():
-        rank = np.full(len(text) + 2 * known, -1)
-        rank[order] = np.maximum.accumulate(np.where(new, np.arange(len(text)), 0))
-        tied = np.flatnonzero(~(new & np.append(new[1:], True)))
+def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+    """Suffixes sorted by their first ``depth`` bytes or more; the text goes on at its start.
+
+    Also the place of the first suffix equal to each position's, and for each sorted suffix the
+    bits in which its first eight bytes differ from those of the one before.
+    """
+    size = len(text)
+    key = joined(np.resize(text, size + 7).astype(np.uint64), 8, lambda a, b, n: a << np.uint64(8 * n) | b)
+    order = np.argsort(key)
+    key = key[order]
+    differing = np.append(~np.uint64(0), key[1:] ^ key[:-1])
+    tied, at, new, known = np.arange(size), order, differing != 0, 8
+    rank = np.empty(size, np.int64)
+    parts = 3 if size < 1 << 21 else 2  # ranks that fit into one integer
+    while True:
+        rank[at] = np.maximum.accumulate(np.where(new, tied, 0))
+        tied = tied[~(new & np.append(new[1:], True))]
+        if known >= depth or not len(tied):
+            return order, rank, differing
         at = order[tied]
         joint = rank[at]
         for i in range(1, parts):
-            joint = joint * (len(text) + 1) + rank[at + i * known] + 1
-        turn = np.argsort(joint, kind="stable")
-        order[tied] = at[turn]
-        new[tied] = np.diff(joint[turn], prepend=-1) != 0
+            joint = joint * size + rank.take(at + i * known, mode="wrap")
+        turn = np.argsort(joint)
+        order[tied] = at = at[turn]
+        new = np.diff(joint[turn], prepend=-1) != 0
         known *= parts
-    return order, eight
 
 
 def equal_starts(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,36 +115,39 @@ def equal_starts(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
     ``told`` marks suffixes known to differ from the one before within the current length.
     Backward extension of an interval of suffixes gives one interval for each byte
     before them; if its end isn't marked yet, it is now, and the interval is extended next.
+    Suffixes in a run of the same byte before them stay together, so a run is extended as one.
     """
-    order, eight = suffix_order(text, length)
+    order, rank, differing = suffix_order(text, length)
     size = len(text)
-    told = np.append(np.diff(eight, prepend=-1) != 0, True)
-    place = np.empty(size, np.int64)
-    place[order] = np.arange(size)
-    before = text[order - 1].astype(np.int64)  # the transform
-    extended = place[order - 1]
+    told = np.append(differing != 0, True)
+    before = text[order - 1]  # the transform
+    extended = rank[order - 1]
+    equal = np.bincount(rank, minlength=size)  # suffixes that share a rank
+    cuts = np.flatnonzero(before[1:] != before[:-1]) + 1
+    run_low, run_high = np.append(0, cuts), np.append(cuts, size) - 1
+    run_byte = before[run_low].astype(np.int64)
+    run = np.repeat(np.arange(len(run_low)), run_high - run_low + 1)
     low = np.flatnonzero(told[:-1])
     high = np.append(low[1:], size) - 1
+    # Ends that an earlier byte than the eighth tells have been extended already.
+    latest = np.append(differing[low[1:]] < 256, False)
+    low, high = low[latest], high[latest]
     for _ in range(8, length):
         if not len(low):
             break
-        sizes = high - low + 1
-        owner = np.repeat(np.arange(len(low)), sizes)
-        inside = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(low, sizes)
-        # A suffix told from both neighbours is an interval by itself, which marks nothing new.
-        target = extended[inside]
-        open_ended = (order[inside] > 0) & ~(told[target] & told[target + 1])
-        inside, owner, target = inside[open_ended], owner[open_ended], target[open_ended]
-        group = owner << 8 | before[inside]
+        runs = run[high] - run[low] + 1
+        owner = np.repeat(np.arange(len(low)), runs)
+        inside = np.arange(len(owner)) + np.repeat(run[low] - np.cumsum(runs) + runs, runs)
+        first = extended[np.maximum(run_low[inside], low[owner])]
+        last = extended[np.minimum(run_high[inside], high[owner])]
+        last += equal[last] - 1
+        group = owner << 8 | run_byte[inside]
         turn = np.argsort(group, kind="stable")
         starts = np.flatnonzero(np.diff(group[turn], prepend=-1))
-        if not len(starts):
-            break
-        target = target[turn]
-        low, high = np.minimum.reduceat(target, starts), np.maximum.reduceat(target, starts)
-        new = ~told[high + 1] | ~told[low]
+        low, high = np.minimum.reduceat(first[turn], starts), np.maximum.reduceat(last[turn], starts)
+        new = ~told[high + 1]
         low, high = low[new], high[new]
-        told[high + 1] = told[low] = True
+        told[high + 1] = True
     return order, ~told[:-1]
 
 
@@ -146,11 +157,11 @@ def repeated_starts(texts: list[bytes], weights: np.ndarray, length: int = LENGT
     ends = np.cumsum(sizes)
     text = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
     order, same = equal_starts(text, length)
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    fits = (np.arange(len(text)) + length < np.repeat(ends, sizes))[order]
-    run = np.cumsum(~same)
-    total = np.bincount(run, weights=np.where(fits, weights[owner[order]], 0))
-    found = np.sort(order[fits & (total[run] > 1)])
+    fits = np.arange(len(text)) + length < np.repeat(ends, sizes)
+    weight = np.where(fits, np.repeat(weights, sizes), 0)[order]
+    firsts = np.flatnonzero(~same)
+    total = np.repeat(np.add.reduceat(weight, firsts), np.diff(firsts, append=len(text)))
+    found = np.sort(order[(weight > 0) & (total > 1)])
     parts = np.searchsorted(found, ends)
     return [found[i:j] - (end - size) for i, j, end, size in zip([0, *parts[:-1]], parts, ends, sizes)]
 

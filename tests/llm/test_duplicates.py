@@ -149,3 +149,27 @@ def test_repeated_strings_go(documents, monkeypatch):
         left = substring_dedup.with_kept_bytes(docs, length=40).select("row.doc_id", "kept.bytes").collect()
         assert {r["doc_id"]: bytes(r["bytes"]) for r in left} == want | {None: b""}
     assert substring_dedup.with_kept_bytes(docs.limit(0)).count() == 0
+
+
+def test_texts_that_share_only_phrases_are_not_compared():
+    rng = random.Random(7)
+    phrase = rng.randbytes(50)
+    keys = [set(substring_dedup.segments(b"".join(rng.randbytes(60) + phrase for _ in range(40)))[0]) for _ in range(2)]
+    assert all(keys) and not keys[0] & keys[1]
+
+
+def test_repeated_starts_of_any_bytes():
+    rng = random.Random(8)
+    for length in (9, 20, 40) * 60:
+        # Made-up bytes, among them those that stand between and after texts when they are sorted.
+        letters = rng.choice([b"\0", b"\0\1", b"\0\xff", b"ab\0", bytes(range(256))])
+        parts = [bytes(rng.choices(letters, k=rng.randint(1, 30))) for _ in range(5)]
+        texts = {b"".join(rng.choices(parts, k=rng.randint(1, 8))) for _ in range(8)} | {bytes(length)}
+        texts = sorted(t for t in texts if len(t) >= length)
+        weights = np.array([rng.choice((1, 1, 2)) for _ in texts])
+        seen = Counter()
+        for text, weight in zip(texts, weights.tolist()):
+            for i in range(len(text) - length + 1):
+                seen[text[i : i + length]] += weight
+        want = [[i for i in range(len(t) - length + 1) if seen[t[i : i + length]] > 1] for t in texts]
+        assert [x.tolist() for x in substring_dedup.repeated_starts(texts, weights, length)] == want
