Profile upserts parse each page once

Symptom: upsert_profiles_incremental parsed every landed page twice, once for listings and once for street panoramas.
Evidence: the cache held the raw page text, so both merges of a batch ran the JSON parse on top of it.
Fix: cache the parsed listing and panorama entities that the merges use, instead of the pages.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2703 -> 1530 s, shuffle 2.74 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 18.96 -> 16.70 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 240 -> 240 MB; at 6 GB of input CPU 8329 -> 5348 s, shuffle 16.52 -> 22.34 GB, spill 3.01 -> 0.00 GB, read 108.52 -> 99.66 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 445 -> 307 MB; with hot keys, at 1 GB of input CPU 2526 -> 1442 s, shuffle 2.74 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 19.05 -> 16.54 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 240 -> 240 MB.

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline import schemas as S
 from sightline.operators.profiles import (
     PROFILE_MERGE_FIELDS,
     build_profiles,
@@ -39,9 +40,10 @@ def upsert_profile_stream(
     """Merge every landed dump into the entity and panorama state under ``out``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.cache()
+        # Both merges read these, so what is kept is the parsed entities that they use, not the pages.
+        listing_or_panorama = F.col("entity_key").contains(S.HOSPITAL_TYPE) | F.col("entity_key").startswith(S.PANORAMA_PREFIX)
+        entities = page_entities_ordered(batch).filter(listing_or_panorama).drop("key_pos").cache()
         try:
-            entities = page_entities_ordered(pages)
             new_ents = field_firsts(listing_sightings(entities), "entity_id", PROFILE_MERGE_FIELDS)
             merge = lambda a, b: combine_firsts(a, b, "entity_id", PROFILE_MERGE_FIELDS)
             upsert_buckets(spark, f"{out}/entities", new_ents, "entity_id", merge, batch_id, buckets)
@@ -49,7 +51,7 @@ def upsert_profile_stream(
             merge_panos = lambda a, b: combine_firsts(a, b, "entity_key", ["payload"])
             upsert_buckets(spark, f"{out}/panoramas", new_panos, "entity_key", merge_panos, batch_id, buckets)
         finally:
-            pages.unpersist()
+            entities.unpersist()
 
     return run_available(page_stream(spark, src, max_files), handle, checkpoint, every=every)
 

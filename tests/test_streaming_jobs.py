@@ -8,6 +8,7 @@ import os
 from sightline.operators.records import hospital_records
 from sightline.plans.profiles import profile_entities, profiles_from_entities
 from sightline.plans.pages import sighting_counts
+from sightline.streaming import profiles
 from sightline.streaming.counts import pages_per_day_stream, read_pages_per_day, read_sighting_counts, sighting_count_stream
 from sightline.streaming.distinct import distinct_page_stream, read_distinct_pages
 from sightline.streaming.ingest import ingest_envelopes, read_ingested
@@ -142,3 +143,31 @@ def test_continuous_run_reaches_the_same_counts(spark, scratch_dir):
         q.stop()
     got = sorted((str(r.day), r.n_rows) for r in read_pages_per_day(spark, out).collect())
     assert got == [("2026-03-02", 1), ("2026-03-10", 3), ("2026-03-12", 2)]
+
+
+def _plan_after_cache(df):
+    """The optimized plan above what is cached."""
+    return df._jdf.queryExecution().withCachedData().toString().split("InMemoryRelation")[0]
+
+
+# Made up: a page with a repeated key, one without entities, an empty text and one that is no object.
+ODD_DUMP = [
+    {"page_pos": 0, "fetched_at": "2026-03-10T01:00:00Z",
+     "page": '{"Other:1": {"a": 1}, "HospitalBase:7": {"id": "7", "name": "old"}, "HospitalBase:7": {"id": "7", "name": "new"}, "ROOT_QUERY": {"hospital": null}}'},
+    {"page_pos": 1, "fetched_at": "2026-03-10T01:00:00Z", "page": "{}"},
+    {"page_pos": 2, "fetched_at": "2026-03-10T01:00:00Z", "page": ""},
+    {"page_pos": 3, "fetched_at": "2026-03-10T01:00:00Z", "page": '[{"HospitalBase:8": {"id": "8"}}]'},
+    {"page_pos": 4, "fetched_at": "2026-03-10T01:00:00Z", "page": '{"HospitalBase: ": {"id": "9"}, "HospitalBase:": null, "Panorama:q": null}'},
+]
+
+
+def test_profile_upserts_parse_pages_once(spark, scratch_dir, monkeypatch):
+    plans, upsert = [], profiles.upsert_buckets
+    monkeypatch.setattr(profiles, "upsert_buckets", lambda s, p, new, *a: (plans.append(_plan_after_cache(new)), upsert(s, p, new, *a)))
+    land, out = f"{scratch_dir}/land", f"{scratch_dir}/out"
+    _write(f"{land}/dumps/odd.json", ODD_DUMP, 1_000)
+    upsert_profile_stream(spark, land, out, f"{scratch_dir}/ckpt")
+    assert len(plans) == 2
+    # Pages are unpivoted by an explode, which belongs below the cache.
+    assert not any("Generate" in plan for plan in plans)
+    assert [(r.id, r.name) for r in read_profiles(spark, out).collect()] == [("7", "new")]
