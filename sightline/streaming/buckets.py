@@ -8,6 +8,7 @@ previous state readable, and a replayed batch rebuilds the same versions from th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,23 +25,30 @@ def entity_bucket(entity_id, buckets: int):
     return F.pmod(F.xxhash64(entity_id), F.lit(buckets)).cast("int")
 
 
-def bucket_versions(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    """The current version of each bucket (``bucket``, ``version``) as of the last batch before ``before``."""
+def by_bucket(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Deal ``rows`` by their bucket, so that a bucket is written as few files, not as one per task.
+
+    With many shuffle partitions a bucket is shared by several tasks: there are about four shares
+    per partition or more, which keeps tasks even however large the buckets get.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = math.ceil(4 * partitions / buckets)
+    return rows.repartition("bucket", F.pmod(F.hash(key), F.lit(shares)))
+
+
+def bucket_versions(spark: SparkSession, path: str, before: int) -> dict[int, int]:
+    """The current version of each bucket as of the last batch before ``before``."""
     versions = read_batches(spark, f"{path}/manifest", before=before)
     if versions is None:
-        return None
-    last = versions.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return versions.filter(F.col("batch_id") == last).select("bucket", F.col("version"))
+        return {}
+    # Every manifest names all buckets so far, and versions only grow.
+    return {r.bucket: r.version for r in versions.groupBy("bucket").agg(F.max("version").alias("version")).collect()}
 
 
-def rows_of_versions(spark: SparkSession, path: str, manifest: DataFrame) -> DataFrame:
-    """The state rows of the current version of every bucket in ``manifest``."""
-    state = spark.read.parquet(f"{path}/state")
-    # The manifest holds one row per bucket, so broadcasting it is bounded.
-    pairs = F.broadcast(manifest.withColumnRenamed("version", "batch_id"))
-    return state.join(pairs, ["bucket", "batch_id"], "left_semi").drop("batch_id")
+def rows_of_versions(spark: SparkSession, path: str, versions: dict[int, int]) -> DataFrame:
+    """The state rows of these versions of buckets. Folders of other versions are not even listed."""
+    folders = [f"{path}/state/bucket={bucket}/batch_id={version}" for bucket, version in sorted(versions.items())]
+    return spark.read.option("basePath", f"{path}/state").parquet(*folders).drop("batch_id")
 
 
 def upsert_buckets(
@@ -54,20 +62,19 @@ def upsert_buckets(
     try:
         # At most ``buckets`` values.
         touched = sorted(r.bucket for r in new.select("bucket").distinct().collect())
-        manifest = bucket_versions(spark, path, batch_id)
+        current = bucket_versions(spark, path, batch_id)
+        known = {bucket: version for bucket, version in current.items() if bucket in touched}
         merged = new
-        if manifest is not None and touched:
-            old = rows_of_versions(spark, path, manifest.filter(F.col("bucket").isin(touched)))
+        if known:
+            old = rows_of_versions(spark, path, known)
             merged = combine(old.drop("bucket"), new.drop("bucket"))
             # Staged, since the new versions are written under the folder the old ones are read from.
             merged = stage(merged.withColumn("bucket", entity_bucket(F.col(key), buckets)))
         if touched:
-            write_batch(merged, f"{path}/state", batch_id, partition_by=["bucket"])
-        current = [] if manifest is None else [(r.bucket, r.version) for r in manifest.collect()]
-        kept = [(b, v) for b, v in current if b not in touched]
-        rows = kept + [(b, batch_id) for b in touched]
-        entries = spark.createDataFrame(rows, "bucket int, version bigint")
-        write_batch(entries, f"{path}/manifest", batch_id)
+            write_batch(by_bucket(merged, key, buckets), f"{path}/state", batch_id, partition_by=["bucket"])
+        rows = sorted((current | dict.fromkeys(touched, batch_id)).items())
+        # One small file, since all later batches read it.
+        write_batch(spark.createDataFrame(rows, "bucket int, version bigint").coalesce(1), f"{path}/manifest", batch_id)
         return touched
     finally:
         new.unpersist()
@@ -76,4 +83,4 @@ def upsert_buckets(
 def current_buckets(spark: SparkSession, path: str, touched: list[int] | None = None) -> DataFrame:
     """The current rows of all buckets, or of the ``touched`` ones."""
     versions = bucket_versions(spark, path, 1 << 62)
-    return rows_of_versions(spark, path, versions if touched is None else versions.filter(F.col("bucket").isin(touched)))
+    return rows_of_versions(spark, path, {b: v for b, v in versions.items() if touched is None or b in touched})

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import json
 import os
+from glob import glob
+
+from pyspark.sql import functions as F
 
 from sightline.operators.records import hospital_records
 from sightline.plans.profiles import profile_entities, profiles_from_entities
 from sightline.plans.pages import sighting_counts
 from sightline.streaming import profiles
+from sightline.streaming.buckets import current_buckets, upsert_buckets
 from sightline.streaming.counts import pages_per_day_stream, read_pages_per_day, read_sighting_counts, sighting_count_stream
 from sightline.streaming.distinct import distinct_page_stream, read_distinct_pages
 from sightline.streaming.ingest import ingest_envelopes, read_ingested
@@ -171,3 +175,19 @@ def test_profile_upserts_parse_pages_once(spark, scratch_dir, monkeypatch):
     # Pages are unpivoted by an explode, which belongs below the cache.
     assert not any("Generate" in plan for plan in plans)
     assert [(r.id, r.name) for r in read_profiles(spark, out).collect()] == [("7", "new")]
+
+
+def test_buckets_are_written_as_one_file_each(spark, scratch_dir):
+    path = f"{scratch_dir}/state"
+    most = lambda a, b: a.unionByName(b).groupBy("k").agg(F.max("n").alias("n"))
+    keyed = lambda first, last, n: spark.range(first, last, 1, 8).select(F.when(F.col("id") > 0, F.col("id").cast("string")).alias("k"), F.lit(n).alias("n"))
+    state = lambda: {r.k: r.n for r in current_buckets(spark, path).collect()}
+
+    upsert_buckets(spark, path, keyed(0, 1000, 1), "k", most, 0, 64)
+    assert len(glob(f"{path}/state/bucket=*/batch_id=0/*.parquet")) == 64
+    for _ in range(2):  # the second time as a replay
+        touched = upsert_buckets(spark, path, keyed(0, 3, 2), "k", most, 1, 64)
+        assert len(glob(f"{path}/state/bucket=*/batch_id=1/*.parquet")) == len(touched) == 3
+        assert state() == {str(k) if k else None: 2 if k < 3 else 1 for k in range(1000)}
+    assert upsert_buckets(spark, path, keyed(0, 0, 3), "k", most, 2, 64) == []
+    assert len(state()) == 1000
