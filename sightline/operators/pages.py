Normalisation stream parses each page once

Symptom: stream_page_normalization parsed every landed page three times, once for each of its outputs.
Evidence: the cache held the raw page text, and the quarantine, the listing records and the root records each parsed it again.
Fix: cache the parsed pages with only the keys that the outputs use; the page operators read them where they are there.
Effect: at 1 GB of input CPU 1596 -> 837 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.51 -> 13.55 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8728 -> 4071 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 86.43 -> 82.03 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1530 -> 964 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.57 -> 13.67 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,6 +11,8 @@ Everything here is a per-row expression: parsing and unpivoting never shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,9 +98,29 @@ def key_occurrences(parsed: Column) -> Column:
     )
 
 
+#: Column of pages that ``keep_parsed`` has parsed.
+OBJECTS = "_objects"
+
+
+def keep_parsed(pages: DataFrame, wanted: Callable[[Column], Column], page_col: str = "page") -> DataFrame:
+    """Pages with their ``page_objects`` in a column, for several uses of pages that are then cached.
+
+    ``with_parsed`` and ``valid_pages`` read that column instead of parsing again. To hold no more
+    than the pages did, it has only the keys that are ``wanted`` (positions count only these), and
+    the text is kept only of pages that are no valid object.
+    """
+    objects = F.transform(page_objects(F.col(page_col)), lambda page: F.map_filter(page, lambda key, _: wanted(key)))
+    parsed = pages.withColumn(OBJECTS, objects)
+    return parsed.withColumn(page_col, F.when(F.col(OBJECTS).isNull(), F.col(page_col)))
+
+
+def _objects(pages: DataFrame, page_col: str) -> Column:
+    return F.col(OBJECTS) if OBJECTS in pages.columns else page_objects(F.col(page_col))
+
+
 def with_parsed(pages: DataFrame, page_col: str = "page") -> DataFrame:
     """Add ``_map`` (parsed page) and ``_valid`` (one valid JSON object) columns."""
-    parsed = F.get(page_objects(F.col(page_col)), F.lit(0))
+    parsed = F.get(_objects(pages, page_col), F.lit(0))
     return pages.withColumn("_map", parsed).withColumn("_valid", F.col("_map").isNotNull())
 
 
@@ -108,7 +130,7 @@ def valid_pages(pages: DataFrame, page_col: str = "page") -> DataFrame:
     Invalid pages fall out because they have nothing to explode. A filter would be pushed
     below a shuffle of the pages and parse them a second time.
     """
-    return pages.select("*", F.explode(page_objects(F.col(page_col))).alias("_map"))
+    return pages.select("*", F.explode(_objects(pages, page_col)).alias("_map"))
 
 
 def invalid_pages(pages: DataFrame, page_col: str = "page") -> DataFrame:

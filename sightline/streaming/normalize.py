@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.operators.pages import quarantine
+from sightline import schemas as S
+from sightline.operators.pages import keep_parsed, quarantine
 from sightline.operators.records import hospital_records, root_records
 from sightline.streaming.common import MAX_FILES, page_stream, read_batches, run_available, write_batch
 
@@ -20,7 +21,7 @@ def normalize_page_stream(
     """Normalise every landed dump under ``src`` into ``out/{hospital,root,quarantine}``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.cache()
+        pages = keep_parsed(batch, lambda key: key.startswith(S.HOSPITAL_PREFIX) | (key == S.ROOT_KEY)).cache()
         try:
             write_batch(quarantine(pages), f"{out}/quarantine", batch_id)
             write_batch(hospital_records(pages), f"{out}/hospital", batch_id)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sightline.operators.records import hospital_records
 from sightline.plans.profiles import profile_entities, profiles_from_entities
 from sightline.plans.pages import sighting_counts
-from sightline.streaming import profiles
+from sightline.streaming import normalize, profiles
 from sightline.streaming.buckets import current_buckets, upsert_buckets
 from sightline.streaming.counts import pages_per_day_stream, read_pages_per_day, read_sighting_counts, sighting_count_stream
 from sightline.streaming.distinct import distinct_page_stream, read_distinct_pages
@@ -165,6 +165,23 @@ ODD_DUMP = [
 ]
 
 
+def test_normalisation_parses_pages_once(spark, scratch_dir, monkeypatch):
+    plans, write = [], normalize.write_batch
+    monkeypatch.setattr(normalize, "write_batch", lambda df, *a: (plans.append(_plan_after_cache(df)), write(df, *a)))
+    land, out = f"{scratch_dir}/land", f"{scratch_dir}/out"
+    _write(f"{land}/dumps/odd.json", ODD_DUMP, 1_000)
+    normalize_page_stream(spark, land, out, f"{scratch_dir}/ckpt")
+    assert len(plans) == 3
+    # The parse of a whole page, which belongs below the cache.
+    assert not any("from_json(ArrayType(MapType" in plan for plan in plans)
+    assert [(r.page_pos, r.id, r.name) for r in read_normalized(spark, out).orderBy("page_pos", "id").collect()] == [
+        (0, "7", "new"), (4, None, None), (4, "9", None),
+    ]
+    assert [r.page_pos for r in read_normalized(spark, out, "root").collect()] == [0]
+    bad = sorted((r.page_pos, r.reason, r.page) for r in read_normalized(spark, out, "quarantine").collect())
+    assert bad == [(2, "invalid", ""), (3, "invalid", ODD_DUMP[3]["page"])]
+
+
 def test_profile_upserts_parse_pages_once(spark, scratch_dir, monkeypatch):
     plans, upsert = [], profiles.upsert_buckets
     monkeypatch.setattr(profiles, "upsert_buckets", lambda s, p, new, *a: (plans.append(_plan_after_cache(new)), upsert(s, p, new, *a)))
